@@ -100,3 +100,15 @@ def popularity_label(freq: Column) -> Column:
 
 def lit_array(values: Iterable[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
+
+
+def empty_strings() -> Column:
+    return F.array().cast("array<string>")
+
+
+def empty_counts() -> Column:
+    return F.create_map().cast("map<string,bigint>")
+
+
+def empty_pairs() -> Column:
+    return F.array().cast("array<struct<value:string,n:bigint>>")

@@ -67,7 +67,9 @@ def mode_value(counts: DataFrame, group: Sequence[str], out: str, nulls_last: bo
 def join_on_group(left: DataFrame, right: DataFrame, group: Sequence[str], how: str = "left") -> DataFrame:
     """Join report pieces on the group key, treating NULL keys as equal."""
     if not group:
-        return left.crossJoin(right)
+        # Both sides are one-row aggregates: join them on a constant key.
+        return (left.withColumn("_one", F.lit(1))
+                .join(right.withColumn("_one", F.lit(1)), "_one", how).drop("_one"))
     cond = None
     renamed = right
     for g in group:
