@@ -17,3 +17,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def runtime_sized(df: DataFrame) -> DataFrame:
+    """A join side whose strategy is left to adaptive execution.
+
+    Dimensions derived from the data have no size bound known in advance.
+    With AQE the join is re-planned after the dimension is computed: it is
+    broadcast only when its measured size is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and shuffled otherwise.
+    """
+    return df

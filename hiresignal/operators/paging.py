@@ -10,38 +10,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiresignal.session import checkpoint_dir
 
 PAGE_SIZE = 100
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Fix the partitioning so both uses below see identical partitions.
-
-    Uses a reliable checkpoint in the cluster's checkpoint folder when one
-    is configured; otherwise a persisted copy.
-    """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.count()
-    return persisted
-
-
-def with_position(df: DataFrame, order: Sequence[Column], page_size: int = PAGE_SIZE) -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], page_size: int = PAGE_SIZE,
+                  num_partitions: int | None = None) -> DataFrame:
     """Add ``position`` (1..n in ``order``), ``page`` and ``total_count``.
 
     ``order`` must be a total order (end it with a unique key) for the
     positions to be deterministic.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = _materialize(ordered.select(
-        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")))
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit partition count keeps AQE from coalescing this exchange, so
+    # partition ids are the same for the size table and the rows.  Range
+    # bounds are sampled deterministically and the exchange is reused by both
+    # consumers, so no materialization is needed.
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = ordered.select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",

@@ -197,3 +197,68 @@ def list_trends_of(silver: DataFrame, keyword: str | None = "java", country_code
 def list_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of 'java' rows for Germany in 2024, newest first."""
     return list_trends_of(trends_load(spark, data_dir))
+
+
+# Silver trends in DuckDB SQL: the highest-arrival point per key.
+_SILVER_TRENDS_SQL = """
+WITH silver AS (
+  SELECT keyword, country AS country_code, date,
+         CAST(arg_max(search_frequency, arrival) AS INTEGER) AS search_frequency,
+         90 AS data_quality_score
+  FROM search_interest
+  WHERE search_frequency IS NOT NULL
+  GROUP BY keyword, country, date
+)
+"""
+
+TRENDS_SUMMARY_SQL = _SILVER_TRENDS_SQL + """
+SELECT count(*) AS total_records,
+       count(DISTINCT keyword) AS unique_keywords,
+       count(DISTINCT country_code) AS unique_countries,
+       round_even(avg(search_frequency), 2) AS avg_frequency,
+       max(search_frequency) AS max_frequency,
+       min(search_frequency) AS min_frequency,
+       round_even(avg(data_quality_score), 2) AS avg_quality,
+       min(date) AS date_from, max(date) AS date_to
+FROM silver
+"""
+
+TRENDS_TIME_SERIES_SQL = _SILVER_TRENDS_SQL + """
+SELECT date, country_code, round_even(avg(search_frequency), 2) AS avg_frequency,
+       count(*) AS data_points
+FROM silver
+WHERE lower(strip_accents(keyword)) = 'python'
+GROUP BY date, country_code
+ORDER BY date, country_code
+"""
+
+TRENDS_KEYWORD_ANALYSIS_SQL = _SILVER_TRENDS_SQL + """
+, stats AS (
+  SELECT keyword, count(*) AS data_points, count(DISTINCT country_code) AS countries,
+         avg(search_frequency) AS raw_avg, max(search_frequency) AS peak_frequency,
+         avg(data_quality_score) AS raw_quality
+  FROM silver GROUP BY keyword
+), peaks AS (
+  SELECT s.keyword, min(s.date) AS peak_date
+  FROM silver s JOIN stats t ON s.keyword IS NOT DISTINCT FROM t.keyword
+   AND s.search_frequency = t.peak_frequency
+  GROUP BY s.keyword
+), split AS (
+  SELECT s.keyword,
+         avg(CASE WHEN s.date >= p.peak_date THEN s.search_frequency END) AS r,
+         avg(CASE WHEN s.date < p.peak_date THEN s.search_frequency END) AS o
+  FROM silver s JOIN peaks p ON s.keyword IS NOT DISTINCT FROM p.keyword
+  GROUP BY s.keyword
+)
+SELECT t.keyword, t.data_points, t.countries, round_even(t.raw_avg, 2) AS avg_frequency,
+       t.peak_frequency, p.peak_date, round_even(t.raw_quality, 2) AS avg_quality,
+       CASE WHEN x.r IS NULL OR x.o IS NULL OR x.r = 0 OR x.o = 0 THEN 'unknown'
+            WHEN x.r > 1.1 * x.o THEN 'growing'
+            WHEN x.r < 0.9 * x.o THEN 'declining'
+            ELSE 'stable' END AS trend_direction
+FROM stats t
+JOIN peaks p ON t.keyword IS NOT DISTINCT FROM p.keyword
+JOIN split x ON t.keyword IS NOT DISTINCT FROM x.keyword
+ORDER BY t.raw_avg DESC, t.keyword ASC NULLS LAST
+LIMIT 20
+"""
