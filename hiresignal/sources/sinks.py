@@ -131,7 +131,7 @@ def insert_if_absent(existing: DataFrame | None, incoming: DataFrame, keys: Sequ
         return incoming
     existing = existing.select(*incoming.columns)
     fresh = incoming.join(existing.select(*keys), list(keys), "left_anti")
-    return existing.unionByName(fresh)
+    return existing.unionByName(fresh.select(*incoming.columns))
 
 
 def replace_partitions(existing: DataFrame | None, incoming: DataFrame, partition_col: str) -> DataFrame:
@@ -140,7 +140,7 @@ def replace_partitions(existing: DataFrame | None, incoming: DataFrame, partitio
         return incoming
     existing = existing.select(*incoming.columns)
     kept = existing.join(incoming.select(partition_col).distinct(), partition_col, "left_anti")
-    return kept.unionByName(incoming)
+    return kept.select(*incoming.columns).unionByName(incoming)
 
 
 def upsert_table(table: VersionedTable, incoming: DataFrame, keys: Sequence[str],
