@@ -31,7 +31,9 @@ def distinct_locations(postings: DataFrame) -> DataFrame:
 def build_postings(postings: DataFrame, lookup: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Silver postings: the lowest-arrival scrape per URL, cleaned and scored."""
     first = keep_earliest(postings, ["url"], ["arrival"])
-    codes = resolve_locations(distinct_locations(first), lookup)
+    # The code is a function of the location text alone, so the mapping can be
+    # built from all scraped rows without waiting for the de-duplication.
+    codes = resolve_locations(distinct_locations(postings), lookup)
     title = strip_or_unknown("job_title")
     techs = fp.normalize_tech_list(F.col("technologies"))
     base = first.select(

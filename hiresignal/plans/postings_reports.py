@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hiresignal.functions.common import empty_counts, empty_pairs, empty_strings, half_even_mean
 from hiresignal.operators.filters import filter_by_params
 from hiresignal.operators.paging import with_position
+from hiresignal.operators.staging import stage
 from hiresignal.operators.ranking import (
     distribution, join_on_group, mode_value, top_values, value_counts)
 from hiresignal.plans.postings import postings_load
@@ -41,7 +42,7 @@ def summary_of(silver: DataFrame) -> DataFrame:
 
 def postings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting count, quality and stack statistics, spread, job types and top countries."""
-    return summary_of(postings_load(spark, data_dir))
+    return summary_of(stage(postings_load(spark, data_dir), "silver_postings"))
 
 
 def country_stats_of(silver: DataFrame, limit: int = 20) -> DataFrame:
@@ -64,7 +65,7 @@ def country_stats_of(silver: DataFrame, limit: int = 20) -> DataFrame:
 
 def postings_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 posting countries with quality, spread, top technology and job type."""
-    return country_stats_of(postings_load(spark, data_dir))
+    return country_stats_of(stage(postings_load(spark, data_dir), "silver_postings"))
 
 
 def technology_stats_of(silver: DataFrame, limit: int = 20) -> DataFrame:
@@ -86,7 +87,7 @@ def technology_stats_of(silver: DataFrame, limit: int = 20) -> DataFrame:
 
 def postings_technology_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 primary technologies by postings with job types and top countries."""
-    return technology_stats_of(postings_load(spark, data_dir))
+    return technology_stats_of(stage(postings_load(spark, data_dir), "silver_postings"))
 
 
 def job_type_analysis_of(silver: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def job_type_analysis_of(silver: DataFrame) -> DataFrame:
 
 def postings_job_type_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings compared by job type: counts, quality, spread and top technologies."""
-    return job_type_analysis_of(postings_load(spark, data_dir))
+    return job_type_analysis_of(stage(postings_load(spark, data_dir), "silver_postings"))
 
 
 def time_series_of(silver: DataFrame, group_by: str = "month") -> DataFrame:
@@ -122,7 +123,7 @@ def time_series_of(silver: DataFrame, group_by: str = "month") -> DataFrame:
 
 def postings_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting counts, quality and spread per processing month."""
-    return time_series_of(postings_load(spark, data_dir))
+    return time_series_of(stage(postings_load(spark, data_dir), "silver_postings"))
 
 
 _COMPANY_SORTS = {"job_count": "job_count", "quality": "_avg_quality", "tech_diversity": "unique_technologies"}
@@ -156,7 +157,7 @@ def company_analysis_of(silver: DataFrame, limit: int = 20, sort_by: str = "job_
 
 def postings_company_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 hiring companies with their technologies and job types by frequency."""
-    return company_analysis_of(postings_load(spark, data_dir))
+    return company_analysis_of(stage(postings_load(spark, data_dir), "silver_postings"))
 
 
 def list_postings_of(silver: DataFrame, country_code: str | None = "DE", technology: str | None = "python",
@@ -181,4 +182,4 @@ def list_postings_of(silver: DataFrame, country_code: str | None = "DE", technol
 
 def list_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of German postings mentioning Python with 2-5 technologies."""
-    return list_postings_of(postings_load(spark, data_dir))
+    return list_postings_of(stage(postings_load(spark, data_dir), "silver_postings"))

@@ -12,6 +12,7 @@ from hiresignal.functions import remote as fm
 from hiresignal.functions.common import empty_counts, empty_pairs, empty_strings, half_even_mean, null_if_zero, quality_label
 from hiresignal.operators.filters import filter_by_params
 from hiresignal.operators.paging import with_position
+from hiresignal.operators.staging import stage
 from hiresignal.operators.ranking import (
     distribution, join_on_group, mode_value, top_values, value_counts)
 from hiresignal.plans.remote import remote_jobs_load
@@ -52,7 +53,7 @@ def summary_of(silver: DataFrame) -> DataFrame:
 
 def remote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remote-job counts, spread, salary coverage and level/type distributions."""
-    return summary_of(remote_jobs_load(spark, data_dir))
+    return summary_of(stage(remote_jobs_load(spark, data_dir), "silver_remote"))
 
 
 def by_country_of(silver: DataFrame, limit: int = 10) -> DataFrame:
@@ -76,7 +77,7 @@ def by_country_of(silver: DataFrame, limit: int = 10) -> DataFrame:
 
 def remote_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 remote-job countries with spread, salary and most common title/company."""
-    return by_country_of(remote_jobs_load(spark, data_dir))
+    return by_country_of(stage(remote_jobs_load(spark, data_dir), "silver_remote"))
 
 
 def job_analysis_of(silver: DataFrame, limit: int = 10) -> DataFrame:
@@ -104,7 +105,7 @@ def job_analysis_of(silver: DataFrame, limit: int = 10) -> DataFrame:
 
 def remote_job_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 remote job titles with spread, salary range and top countries/companies."""
-    return job_analysis_of(remote_jobs_load(spark, data_dir))
+    return job_analysis_of(stage(remote_jobs_load(spark, data_dir), "silver_remote"))
 
 
 def company_analysis_of(silver: DataFrame, limit: int = 10) -> DataFrame:
@@ -130,7 +131,7 @@ def company_analysis_of(silver: DataFrame, limit: int = 10) -> DataFrame:
 
 def remote_company_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 remote-hiring companies with spread, salary, common title and levels."""
-    return company_analysis_of(remote_jobs_load(spark, data_dir))
+    return company_analysis_of(stage(remote_jobs_load(spark, data_dir), "silver_remote"))
 
 
 SALARY_BANDS = [(0, 30000, "0-30000"), (30000, 50000, "30000-50000"), (50000, 70000, "50000-70000"),
@@ -194,7 +195,7 @@ def salary_analysis_of(silver: DataFrame, limit: int = 10) -> DataFrame:
 
 def remote_salary_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary figures of remote jobs: overall, per midpoint band, best-paid titles/countries."""
-    return salary_analysis_of(remote_jobs_load(spark, data_dir))
+    return salary_analysis_of(stage(remote_jobs_load(spark, data_dir), "silver_remote"))
 
 
 def time_series_of(silver: DataFrame, group_by: str = "day") -> DataFrame:
@@ -211,7 +212,7 @@ def time_series_of(silver: DataFrame, group_by: str = "day") -> DataFrame:
 
 def remote_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remote-job counts, spread, salary coverage and quality per processing day."""
-    return time_series_of(remote_jobs_load(spark, data_dir))
+    return time_series_of(stage(remote_jobs_load(spark, data_dir), "silver_remote"))
 
 
 def list_remote_of(silver: DataFrame, has_salary: bool | None = True, salary_min: float | None = 40000,
@@ -240,4 +241,4 @@ def list_remote_of(silver: DataFrame, has_salary: bool | None = True, salary_min
 
 def list_remote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of remote jobs with salary information and a minimum of 40,000."""
-    return list_remote_of(remote_jobs_load(spark, data_dir))
+    return list_remote_of(stage(remote_jobs_load(spark, data_dir), "silver_remote"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hiresignal.functions.common import empty_counts, empty_pairs, empty_strings, half_even_mean
 from hiresignal.operators.filters import filter_by_params
 from hiresignal.operators.paging import with_position
+from hiresignal.operators.staging import stage
 from hiresignal.operators.ranking import distribution, join_on_group, value_counts
 from hiresignal.plans.repos import repo_search_load
 
@@ -34,7 +35,7 @@ def summary_of(silver: DataFrame) -> DataFrame:
 
 def repos_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository count, star/fork/popularity means and activity-level counts."""
-    return summary_of(repo_search_load(spark, data_dir))
+    return summary_of(stage(repo_search_load(spark, data_dir), "silver_repos"))
 
 
 def technology_stats_of(silver: DataFrame, limit: int = 20) -> DataFrame:
@@ -54,7 +55,7 @@ def technology_stats_of(silver: DataFrame, limit: int = 20) -> DataFrame:
 
 def repos_technology_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 technologies by repository count with star statistics and levels."""
-    return technology_stats_of(repo_search_load(spark, data_dir))
+    return technology_stats_of(stage(repo_search_load(spark, data_dir), "silver_repos"))
 
 
 def activity_analysis_of(silver: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def activity_analysis_of(silver: DataFrame) -> DataFrame:
 
 def repos_activity_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and means per activity level, in low/medium/high order."""
-    return activity_analysis_of(repo_search_load(spark, data_dir))
+    return activity_analysis_of(stage(repo_search_load(spark, data_dir), "silver_repos"))
 
 
 def time_series_of(silver: DataFrame, group_by: str = "month", technology: str | None = None) -> DataFrame:
@@ -91,7 +92,7 @@ def time_series_of(silver: DataFrame, group_by: str = "month", technology: str |
 
 def repos_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository counts and mean stars and popularity per creation month."""
-    return time_series_of(repo_search_load(spark, data_dir))
+    return time_series_of(stage(repo_search_load(spark, data_dir), "silver_repos"))
 
 
 _SORTS = {"popularity": "popularity_score", "stars": "stars_count", "forks": "forks_count"}
@@ -108,7 +109,7 @@ def popular_of(silver: DataFrame, limit: int = 20, sort_by: str = "popularity")
 
 def repos_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most popular repositories."""
-    return popular_of(repo_search_load(spark, data_dir))
+    return popular_of(stage(repo_search_load(spark, data_dir), "silver_repos"))
 
 
 LOOKUP_COLUMNS = [
@@ -152,4 +153,4 @@ def list_repos_of(silver: DataFrame, technology: str | None = "py", activity_lev
 
 def list_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of highly active repositories of 'py' technologies with 100+ stars."""
-    return list_repos_of(repo_search_load(spark, data_dir))
+    return list_repos_of(stage(repo_search_load(spark, data_dir), "silver_repos"))

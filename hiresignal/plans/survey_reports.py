@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hiresignal.functions.common import empty_counts, empty_pairs, empty_strings, half_even_mean
 from hiresignal.operators.filters import filter_by_params
 from hiresignal.operators.paging import with_position
+from hiresignal.operators.staging import stage
 from hiresignal.operators.ranking import join_on_group, top_values, value_counts
 from hiresignal.plans.survey import survey_load
 
@@ -48,7 +49,7 @@ def summary_of(silver: DataFrame) -> DataFrame:
 
 def survey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses, years, mean and median salary, spread and quality."""
-    return summary_of(survey_load(spark, data_dir))
+    return summary_of(stage(survey_load(spark, data_dir), "silver_survey"))
 
 
 def role_stats_of(silver: DataFrame, limit: int = 20) -> DataFrame:
@@ -70,7 +71,7 @@ def role_stats_of(silver: DataFrame, limit: int = 20) -> DataFrame:
 
 def survey_role_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 roles by responses with salary, technologies and countries."""
-    return role_stats_of(survey_load(spark, data_dir))
+    return role_stats_of(stage(survey_load(spark, data_dir), "silver_survey"))
 
 
 def technology_stats_of(silver: DataFrame, limit: int = 30) -> DataFrame:
@@ -103,7 +104,7 @@ def technology_stats_of(silver: DataFrame, limit: int = 30) -> DataFrame:
 
 def survey_technology_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 30 technologies by usage with share, salary, roles and countries."""
-    return technology_stats_of(survey_load(spark, data_dir))
+    return technology_stats_of(stage(survey_load(spark, data_dir), "silver_survey"))
 
 
 def salary_analysis_of(silver: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def salary_analysis_of(silver: DataFrame) -> DataFrame:
 
 def survey_salary_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses per salary band with share, stack size, technologies and roles."""
-    return salary_analysis_of(survey_load(spark, data_dir))
+    return salary_analysis_of(stage(survey_load(spark, data_dir), "silver_survey"))
 
 
 def country_stats_of(silver: DataFrame, limit: int = 20) -> DataFrame:
@@ -151,7 +152,7 @@ def country_stats_of(silver: DataFrame, limit: int = 20) -> DataFrame:
 
 def survey_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 countries by responses with salary, roles, technologies and languages."""
-    return country_stats_of(survey_load(spark, data_dir))
+    return country_stats_of(stage(survey_load(spark, data_dir), "silver_survey"))
 
 
 def list_survey_of(silver: DataFrame, years: tuple | None = (2022, 2024), language: str | None = "python",
@@ -177,4 +178,4 @@ def list_survey_of(silver: DataFrame, years: tuple | None = (2022, 2024), langua
 
 def list_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of 2022-2024 Python responses earning 50,000-150,000."""
-    return list_survey_of(survey_load(spark, data_dir))
+    return list_survey_of(stage(survey_load(spark, data_dir), "silver_survey"))

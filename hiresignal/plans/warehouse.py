@@ -13,7 +13,7 @@ is left to a shuffle join (AQE may still broadcast it at run time).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from hiresignal import rules
 from hiresignal.functions.common import map_lookup, stable_id, strip
 from hiresignal.operators.joins import runtime_sized
+from hiresignal.operators.staging import stage
 from hiresignal.session import AS_OF
 
 COLLATION = "UNICODE_CI_AI"
@@ -31,34 +32,56 @@ def member_key(c: str | Column) -> Column:
     return F.collate(c, COLLATION)
 
 
-@dataclass
 class SilverTables:
-    trends: DataFrame
-    salary: DataFrame
-    repos: DataFrame
-    survey: DataFrame
-    postings: DataFrame
+    """The five silver tables feeding the warehouse.
+
+    Each may be given as a DataFrame or as a zero-argument function; a
+    function is called (and its result staged) only when a table is first
+    used, so a query touching two tables never builds the other three.
+    """
+
+    NAMES = ("trends", "salary", "repos", "survey", "postings")
+
+    def __init__(self, **tables):
+        missing = set(self.NAMES) - set(tables)
+        if missing:
+            raise TypeError(f"missing silver tables: {sorted(missing)}")
+        self._sources = tables
+        self._ready: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SilverTables.NAMES:
+            raise AttributeError(name)
+        if name not in self._ready:
+            source = self._sources[name]
+            self._ready[name] = source() if callable(source) else source
+        return self._ready[name]
 
 
 def silver_from_raw(spark: SparkSession, data_dir: str) -> SilverTables:
-    """Silver tables computed from the raw inputs (lazily, one plan each)."""
+    """Silver tables computed from the raw inputs, each staged on first use."""
     from hiresignal.plans.postings import postings_load
     from hiresignal.plans.repos import repo_search_load
     from hiresignal.plans.salary import salary_history_load
     from hiresignal.plans.survey import survey_load
     from hiresignal.plans.trends import trends_load
 
-    return SilverTables(trends_load(spark, data_dir), salary_history_load(spark, data_dir),
-                        repo_search_load(spark, data_dir), survey_load(spark, data_dir),
-                        postings_load(spark, data_dir))
+    def staged(load, name):
+        return lambda: stage(load(spark, data_dir), name)
+
+    return SilverTables(trends=staged(trends_load, "silver_trends"),
+                        salary=staged(salary_history_load, "silver_salary"),
+                        repos=staged(repo_search_load, "silver_repos"),
+                        survey=staged(survey_load, "silver_survey"),
+                        postings=staged(postings_load, "silver_postings"))
 
 
 def _members(names: DataFrame, out: str) -> DataFrame:
     """Distinct non-empty names grouped ignoring case and accents."""
     usable = names.where(F.col("name").isNotNull() & (F.col("name") != ""))
-    grouped = usable.groupBy(member_key("name").alias("_member")).agg(
-        F.min(F.col("name").cast("binary")).alias("_bin"))
-    return grouped.select(F.col("_bin").cast("string").alias(out))
+    # min() of a plain string compares UTF-8 bytes: the smallest binary spelling.
+    grouped = usable.groupBy(member_key("name").alias("_member")).agg(F.min("name").alias(out))
+    return grouped.select(out)
 
 
 def _names(*frames: tuple[DataFrame, str]) -> DataFrame:
@@ -151,19 +174,60 @@ def dim_calendar(silver: SilverTables) -> DataFrame:
         dow.isin(1, 7).alias("is_weekend"))
 
 
-@dataclass
 class Warehouse:
-    dim_calendar: DataFrame
-    dim_country: DataFrame
-    dim_company: DataFrame
-    dim_technology: DataFrame
-    dim_data_source: DataFrame
-    dim_job_role: DataFrame
-    search_activity: DataFrame
-    repo_activity: DataFrame
-    job_count_activity: DataFrame
-    job_details: DataFrame
-    bridge: DataFrame
+    """The warehouse tables of one build, each built (and staged) on first use.
+
+    Dimensions and job facts are staged because every fact and report joins
+    them again; facts used once stay lazy plans.
+    """
+
+    def __init__(self, spark: SparkSession, silver: SilverTables, as_of: dt.datetime = AS_OF):
+        self.spark, self.silver, self.as_of = spark, silver, as_of
+
+    @cached_property
+    def dim_calendar(self) -> DataFrame:
+        return dim_calendar(self.silver)
+
+    @cached_property
+    def dim_country(self) -> DataFrame:
+        return stage(dim_country(self.silver), "dim_country")
+
+    @cached_property
+    def dim_company(self) -> DataFrame:
+        return stage(dim_company(self.silver), "dim_company")
+
+    @cached_property
+    def dim_technology(self) -> DataFrame:
+        return stage(dim_technology(self.silver), "dim_technology")
+
+    @cached_property
+    def dim_data_source(self) -> DataFrame:
+        return dim_data_source(self.spark)
+
+    @cached_property
+    def dim_job_role(self) -> DataFrame:
+        return stage(dim_job_role(self.silver), "dim_job_role")
+
+    @cached_property
+    def search_activity(self) -> DataFrame:
+        return search_activity(self.silver, self.dim_country, self.dim_technology, self.as_of)
+
+    @cached_property
+    def repo_activity(self) -> DataFrame:
+        return repo_activity(self.silver, self.dim_technology, self.as_of)
+
+    @cached_property
+    def job_details(self) -> DataFrame:
+        return stage(job_details(self.silver, self.dim_country, self.dim_company, self.dim_job_role,
+                                 self.as_of), "job_details")
+
+    @cached_property
+    def bridge(self) -> DataFrame:
+        return stage(bridge(self.job_details, self.dim_technology), "bridge")
+
+    @cached_property
+    def job_count_activity(self) -> DataFrame:
+        return job_count_activity(self.job_details, self.bridge, self.dim_country, self.as_of)
 
     def activity(self) -> DataFrame:
         """All activity-fact rows (search, repository and job-count rows)."""
@@ -301,17 +365,7 @@ def job_count_activity(jobs: DataFrame, links: DataFrame, countries: DataFrame,
 
 
 def build_warehouse(spark: SparkSession, silver: SilverTables, as_of: dt.datetime = AS_OF) -> Warehouse:
-    countries, techs = dim_country(silver), dim_technology(silver)
-    companies, roles = dim_company(silver), dim_job_role(silver)
-    jobs = job_details(silver, countries, companies, roles, as_of)
-    links = bridge(jobs, techs)
-    return Warehouse(
-        dim_calendar=dim_calendar(silver), dim_country=countries, dim_company=companies,
-        dim_technology=techs, dim_data_source=dim_data_source(spark), dim_job_role=roles,
-        search_activity=search_activity(silver, countries, techs, as_of),
-        repo_activity=repo_activity(silver, techs, as_of),
-        job_count_activity=job_count_activity(jobs, links, countries, as_of),
-        job_details=jobs, bridge=links)
+    return Warehouse(spark, silver, as_of)
 
 
 def warehouse_from_raw(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> Warehouse:
