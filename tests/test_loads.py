@@ -177,3 +177,15 @@ def test_reruns_leave_tables_unchanged(spark, small_dir, scratch_dir):
     postings.run_postings_load(spark, small_dir, scratch_dir)
     survey.run_survey_load(spark, small_dir, scratch_dir)
     assert {n: snapshot(n) for n in ("trends", "postings", "survey")} == first
+
+
+def test_location_codes_examples(spark, small_dir):
+    from hiresignal.functions.country import location_country_codes
+
+    locations = spark.createDataFrame(
+        [("Germany, France",), ("Kyiv, Ukraine",), ("Belfast, Northern Ireland",), ("Dublin, Irland",),
+         ("Hamburg",), ("UNKNOWN",), ("Paris, fra",)], "location string")
+    got = {r.location: r.country_code for r in
+           location_country_codes(locations, read_table(spark, small_dir, "country_lookup")).collect()}
+    assert got == {"Germany, France": "DE", "Kyiv, Ukraine": "GB", "Belfast, Northern Ireland": "IE",
+                   "Dublin, Irland": "IE", "Hamburg": "unknown", "UNKNOWN": "unknown", "Paris, fra": "FR"}
