@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiresignal.operators.staging import stage, staging_dir
+
 
 PAGE_SIZE = 100
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -26,14 +28,17 @@ def with_position(df: DataFrame, order: Sequence[Column], page_size: int = PAGE_
     positions to be deterministic.
     """
     spark = df.sparkSession
+    if staging_dir(spark) is None:
+        return _with_position_single_task(df, order, page_size)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps AQE from coalescing this exchange, so
-    # partition ids are the same for the size table and the rows.  Range
-    # bounds are sampled deterministically and the exchange is reused by both
-    # consumers, so no materialization is needed.
+    # An explicit partition count keeps AQE from coalescing this exchange.
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ordered.select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    # Both uses below read the same staged files, so partition ids and row
+    # numbers agree by construction (a recomputed range exchange could sample
+    # different bounds).
+    tagged = stage(tagged, "positions")
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
@@ -48,3 +53,15 @@ def with_position(df: DataFrame, order: Sequence[Column], page_size: int = PAGE_
             .withColumn("page", F.ceil(F.col("position") / F.lit(page_size)).cast("int"))
             .withColumn("total_count", F.col("total_count").cast("bigint"))
             .drop("_pid", "_mid", "_off"))
+
+
+def _with_position_single_task(df: DataFrame, order: Sequence[Column], page_size: int) -> DataFrame:
+    """Exact fallback when no shared folder is configured: one ordered window.
+
+    Correct but single-task; set ``spark.checkpoint.dir`` (or the staging
+    setting) on a cluster so the distributed path is used.
+    """
+    w = Window.orderBy(*order)
+    return (df.withColumn("position", F.row_number().over(w).cast("bigint"))
+            .withColumn("page", F.ceil(F.col("position") / F.lit(page_size)).cast("int"))
+            .withColumn("total_count", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))).cast("bigint")))

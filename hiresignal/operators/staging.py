@@ -6,7 +6,8 @@ it once as Parquet into the shared staging folder and reads it back, which
 also cuts its lineage: a lost executor recomputes from the staged files, not
 from the raw inputs.
 
-The folder is ``spark.hiresignal.staging.dir`` when set, else a folder under
+The folder is ``spark.hiresignal.staging.dir`` when set ('off' disables
+staging), else a folder under
 the cluster's ``spark.checkpoint.dir``.  A local-mode session with neither
 uses one temporary folder per process; elsewhere staging is skipped and the
 plan stays whole.
@@ -27,6 +28,8 @@ _local_fallback: dict[str, str] = {}
 
 def staging_dir(spark: SparkSession) -> str | None:
     configured = spark.conf.get(STAGING_SETTING, None)
+    if configured == "off":
+        return None
     if configured:
         return configured.rstrip("/")
     shared = checkpoint_dir(spark)

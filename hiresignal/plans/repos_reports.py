@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hiresignal.functions.common import empty_counts, empty_pairs, empty_strings, half_even_mean
+from hiresignal.functions.common import empty_counts, half_even_mean
 from hiresignal.operators.filters import filter_by_params
 from hiresignal.operators.paging import with_position
 from hiresignal.operators.staging import stage

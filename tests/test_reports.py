@@ -78,10 +78,18 @@ def test_upper_median(spark):
     assert df.agg(upper_median("x")).collect()[0][0] == 5
 
 
-def test_with_position_matches_row_number(spark):
-    df = spark.range(0, 5000).select(F.col("id"), (F.col("id") * 7919 % 97).alias("k"))
+@pytest.mark.parametrize("staging", ["on", "off"])
+def test_with_position_matches_row_number(spark, staging):
+    df = spark.range(0, 5000).select(F.col("id"), (F.col("id") * 7919 % 97).alias("k"),
+                                     F.create_map(F.lit("a"), F.col("id")).alias("m"))
     order = [F.col("k").desc(), F.col("id").asc()]
-    got = {r.id: (r.position, r.page, r.total_count) for r in with_position(df, order, num_partitions=7).collect()}
+    if staging == "off":
+        spark.conf.set("spark.hiresignal.staging.dir", "off")
+    try:
+        got = {r.id: (r.position, r.page, r.total_count)
+               for r in with_position(df, order, num_partitions=7).collect()}
+    finally:
+        spark.conf.unset("spark.hiresignal.staging.dir")
     brute = df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()
     assert got == {r.id: (r.rn, math.ceil(r.rn / 100), 5000) for r in brute}
 
