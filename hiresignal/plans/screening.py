@@ -24,9 +24,9 @@ def run_response_screening(spark: SparkSession, data_dir: str, warehouse_dir: st
     return table.commit(insert_if_absent(table.read(rejects.schema), rejects, ["response_id"]))
 
 
-# The same screening in DuckDB SQL over the raw api_responses table.
-RESPONSE_SCREENING_SQL = """
-SELECT response_id, source,
+# Screening in DuckDB SQL: every api_responses row with its reject_reason.
+SCREENED_RESPONSES_SQL = """
+SELECT *,
   CASE WHEN status <> 200 THEN 'status'
        WHEN contains(lower(content_type), 'html') THEN 'html'
        WHEN body IS NULL OR NOT json_valid(body) THEN 'bad_json'
@@ -40,3 +40,8 @@ SELECT response_id, source,
   END AS reject_reason
 FROM api_responses
 """
+
+# The screening query in DuckDB SQL over the raw api_responses table.
+RESPONSE_SCREENING_SQL = f"""
+SELECT response_id, source, reject_reason FROM ({SCREENED_RESPONSES_SQL}) screened
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hiresignal.operators.paging import with_position
-from hiresignal.plans import run_log, screening, trends_reports
+from hiresignal.plans import run_log, salary_reports, screening, trends_reports
 from hiresignal.plans import warehouse as W
 from hiresignal.plans.survey_reports import upper_median
 
@@ -48,6 +48,10 @@ def same_rows(spark_rows, duck_rows):
     (trends_reports.trends_keyword_analysis, trends_reports.TRENDS_KEYWORD_ANALYSIS_SQL),
     (run_log.run_log_stats, run_log.RUN_LOG_STATS_SQL),
     (run_log.run_log_recent, run_log.RUN_LOG_RECENT_SQL),
+    (salary_reports.salary_summary, salary_reports.SALARY_SUMMARY_SQL),
+    (salary_reports.salary_by_title, salary_reports.SALARY_BY_TITLE_SQL),
+    (salary_reports.salary_time_series, salary_reports.SALARY_TIME_SERIES_SQL),
+    (salary_reports.list_salary, salary_reports.LIST_SALARY_SQL),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_matches_sql(spark, small_dir, odd_dir, which, query, sql):
