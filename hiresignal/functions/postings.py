@@ -10,14 +10,16 @@ from hiresignal.functions.common import (
     col_, last_regex_match, lit_array, map_lookup, strip, strip_or_unknown)
 
 
-def tag_technologies(text: str | Column) -> Column:
+def tag_technologies(text: str | Column, lowered: bool = False) -> Column:
     """Vocabulary terms occurring as substrings of the lower-cased text.
 
     Plain substring tests, so 'go' matches 'good' and 'java' matches
-    'javascript'; terms come out in vocabulary order.
+    'javascript'; terms come out in vocabulary order.  Pass a column that
+    is already lower-cased with ``lowered=True`` to fold long texts once
+    rather than once per term.
     """
-    lowered = F.lower(col_(text))
-    return F.filter(lit_array(rules.TECH_VOCABULARY), lambda t: F.contains(lowered, t))
+    folded = col_(text) if lowered else F.lower(col_(text))
+    return F.filter(lit_array(rules.TECH_VOCABULARY), lambda t: F.contains(folded, t))
 
 
 def seniority_from_title(title: str | Column) -> Column:

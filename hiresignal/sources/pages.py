@@ -194,13 +194,14 @@ def resolve_link(page_url: str, href: str) -> str:
 def _container_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         texts = [container_text(h) for h in pdf["html"]]
-        yield pd.DataFrame({"page_id": pdf["page_id"], "text": texts})
+        yield pd.DataFrame({"page_id": pdf["page_id"], "url": pdf["url"], "category": pdf["category"],
+                            "fetched_at": pdf["fetched_at"], "text": texts})
 
 
 def _link_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out_ids, out_urls = [], []
-        for page_id, url, html in zip(pdf["page_id"], pdf["url"], pdf["html"]):
+        out_ids, out_cats, out_urls = [], [], []
+        for page_id, url, category, html in zip(pdf["page_id"], pdf["url"], pdf["category"], pdf["html"]):
             seen = set()
             for href in anchor_hrefs(html):
                 if JOB_LINK_MARK not in href:
@@ -209,8 +210,10 @@ def _link_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if link not in seen:
                     seen.add(link)
                     out_ids.append(page_id)
+                    out_cats.append(category)
                     out_urls.append(link)
         yield pd.DataFrame({"page_id": pd.Series(out_ids, dtype="int64"),
+                            "category": pd.Series(out_cats, dtype="object"),
                             "job_url": pd.Series(out_urls, dtype="object")})
 
 
@@ -240,14 +243,18 @@ def _line(i: int) -> F.Column:
 def job_page_rows(pages: DataFrame) -> DataFrame:
     """Bronze posting rows from job pages (status 200, '/job_display/' URLs)."""
     job_pages = pages.where((F.col("status") == 200) & F.col("url").contains(JOB_LINK_MARK))
-    texts = job_pages.select("page_id", "html").mapInPandas(_container_batches, "page_id long, text string")
+    # Small page columns ride along with the text, so no join back to the pages.
+    texts = job_pages.select("page_id", "url", "category", "fetched_at", "html").mapInPandas(
+        _container_batches,
+        "page_id long, url string, category string, fetched_at timestamp_ntz, text string")
     lines = F.filter(F.transform(F.split(F.col("text"), r"\r\n|\r|\n|\u000b|\f|\u001c|\u001d|\u001e|\u0085| | "),
                                  lambda x: strip(x)), lambda x: x != "")
-    parsed = texts.where(F.col("text").isNotNull()).withColumn("lines", lines).where(F.size("lines") > 0)
-    rows = parsed.join(job_pages.select("page_id", "url", "category", "fetched_at"), "page_id")
-    return rows.select(
+    parsed = (texts.where(F.col("text").isNotNull())
+              .withColumns({"lines": lines, "_folded": F.lower(F.col("text"))})
+              .where(F.size("lines") > 0))
+    return parsed.select(
         "page_id", _line(0).alias("job_title"), _line(1).alias("company"), _line(2).alias("location"),
-        F.array_join(tag_technologies(F.col("text")), ",").alias("technologies"),
+        F.array_join(tag_technologies(F.col("_folded"), lowered=True), ",").alias("technologies"),
         seniority_from_title(_line(0)).alias("job_type"),
         "url", "category", F.col("fetched_at").alias("scraped_at"))
 
@@ -255,8 +262,8 @@ def job_page_rows(pages: DataFrame) -> DataFrame:
 def job_links(pages: DataFrame) -> DataFrame:
     """Distinct absolute job links per listing page."""
     listings = pages.where((F.col("status") == 200) & ~F.col("url").contains(JOB_LINK_MARK))
-    links = listings.select("page_id", "url", "html").mapInPandas(_link_batches, "page_id long, job_url string")
-    return links.join(listings.select("page_id", "category"), "page_id").select("page_id", "category", "job_url")
+    return listings.select("page_id", "url", "category", "html").mapInPandas(
+        _link_batches, "page_id long, category string, job_url string")
 
 
 def categories(pages: DataFrame) -> DataFrame:
