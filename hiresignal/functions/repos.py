@@ -15,7 +15,7 @@ DEFAULT_CREATED = dt.datetime(2008, 1, 1)
 def clean_repo_name(name: str | Column) -> Column:
     """Stripped, lower-cased, only Unicode letters, digits, '_', '-' and '.'."""
     return F.coalesce(
-        F.regexp_replace(F.lower(strip(name)), r"(?U)[^\w.-]", ""), F.lit("unknown"))
+        F.regexp_replace(F.lower(strip(name)), r"[^\p{L}\p{Nd}_.-]", ""), F.lit("unknown"))
 
 
 def clean_technology(tech: str | Column) -> Column:

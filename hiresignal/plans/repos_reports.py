@@ -154,3 +154,112 @@ def list_repos_of(silver: DataFrame, technology: str | None = "py", activity_lev
 def list_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of highly active repositories of 'py' technologies with 100+ stars."""
     return list_repos_of(stage(repo_search_load(spark, data_dir), "silver_repos"))
+
+
+def _silver_repos_sql() -> str:
+    from hiresignal.plans.screening import SCREENED_RESPONSES_SQL
+
+    counts = ",\n".join(
+        f"    CASE WHEN json_extract(item, '$.{src}') IS NULL THEN 0\n"
+        f"         ELSE TRY_CAST(json_extract_string(item, '$.{src}') AS BIGINT) END AS {out}"
+        for out, src in [("stars_count", "stargazers_count"), ("forks_count", "forks_count"),
+                         ("watchers_count", "watchers_count"), ("open_issues_count", "open_issues_count")])
+    return f"""
+WITH accepted AS (
+  SELECT * FROM ({SCREENED_RESPONSES_SQL}) s WHERE source = 'repo_search' AND reject_reason IS NULL
+), items AS (
+  SELECT r.response_id, r.fetched_at AS collected_at, r.request['technology'] AS technology,
+         r.request['search_type'] AS search_type, CAST(e.key AS INTEGER) AS position, e.value AS item
+  FROM accepted r, json_each(r.body, '$.items') e
+), sightings AS (
+  SELECT response_id, position, collected_at, technology, search_type,
+    TRY_CAST(json_extract_string(item, '$.id') AS BIGINT) AS id,
+    json_extract_string(item, '$.name') AS name,
+{counts},
+    json_extract_string(item, '$.created_at') AS created_at
+  FROM items
+), latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, response_id DESC,
+                                 position DESC) AS rn
+    FROM sightings WHERE id IS NOT NULL) WHERE rn = 1
+), base AS (
+  SELECT id, coalesce(name, 'unknown') AS name,
+    coalesce(regexp_replace(lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')),
+                            '[^\\p{{L}}\\p{{Nd}}_.-]', '', 'g'), 'unknown') AS name_cleaned,
+    coalesce(lower(regexp_replace(technology, '^\\s+|\\s+$', '', 'g')), 'unknown') AS technology_normalized,
+    coalesce(search_type, 'unknown') AS search_type,
+    CAST(greatest(coalesce(stars_count, 0), 0) AS INTEGER) AS stars_count,
+    CAST(greatest(coalesce(forks_count, 0), 0) AS INTEGER) AS forks_count,
+    CAST(greatest(coalesce(watchers_count, 0), 0) AS INTEGER) AS watchers_count,
+    CAST(greatest(coalesce(open_issues_count, 0), 0) AS INTEGER) AS open_issues_count,
+    coalesce(CAST(try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP),
+             TIMESTAMP '2008-01-01 00:00:00') AS created_at_cleaned,
+    collected_at AS collected_at_cleaned
+  FROM latest
+), scored AS (
+  SELECT *,
+    CAST(greatest(floor((epoch(TIMESTAMP '2025-07-01 00:00:00') - epoch(created_at_cleaned)) / 86400), 0)
+         AS INTEGER) AS days_since_creation,
+    CAST(stars_count + 2 * forks_count + 0.5 * watchers_count AS DECIMAL(15,2)) AS popularity_score
+  FROM base
+), silver AS (
+  SELECT *,
+    CAST(greatest(popularity_score - 0.05 * greatest(days_since_creation - 365, 0), 0) AS DECIMAL(15,2))
+      AS activity_score
+  FROM scored
+), repos AS (
+  SELECT *,
+    CASE WHEN activity_score <= 100 THEN 'low' WHEN activity_score <= 1000 THEN 'medium' ELSE 'high' END
+      AS activity_level,
+    CAST(100 - 10 * (days_since_creation > 3650)::INT - 20 * (popularity_score = 0)::INT
+         - 15 * regexp_matches(name_cleaned, 'test|tmp|temp')::INT AS INTEGER) AS data_quality_score
+  FROM silver
+)
+"""
+
+
+# Silver repositories in DuckDB SQL (screening and JSON decoding included) and
+# the reports over them.
+SILVER_REPOS_SQL = _silver_repos_sql()
+
+REPO_LOOKUP_BY_ID_SQL = SILVER_REPOS_SQL + """
+SELECT id, name, name_cleaned, technology_normalized, search_type, stars_count, forks_count,
+       watchers_count, open_issues_count, created_at_cleaned, days_since_creation, popularity_score,
+       activity_score, activity_level, data_quality_score
+FROM repos
+"""
+
+REPOS_ACTIVITY_ANALYSIS_SQL = SILVER_REPOS_SQL + """
+SELECT activity_level,
+       CAST(CASE activity_level WHEN 'low' THEN 1 WHEN 'medium' THEN 2 ELSE 3 END AS INTEGER) AS level_order,
+       count(*) AS repo_count, round_even(avg(stars_count), 2) AS avg_stars,
+       round_even(avg(forks_count), 2) AS avg_forks, round_even(avg(popularity_score), 2) AS avg_popularity,
+       round_even(avg(days_since_creation), 2) AS avg_age_days,
+       round_even(avg(data_quality_score), 2) AS avg_quality
+FROM repos GROUP BY activity_level ORDER BY level_order
+"""
+
+REPOS_TIME_SERIES_SQL = SILVER_REPOS_SQL + """
+SELECT strftime(created_at_cleaned, '%Y-%m') AS period, 'all' AS technology, count(*) AS repo_count,
+       round_even(avg(stars_count), 2) AS avg_stars, round_even(avg(popularity_score), 2) AS avg_popularity
+FROM repos GROUP BY 1 ORDER BY 1
+"""
+
+REPOS_POPULAR_SQL = SILVER_REPOS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY popularity_score DESC, id) AS INTEGER) AS rank, id, name,
+       technology_normalized, stars_count, forks_count, popularity_score, activity_level, created_at_cleaned
+FROM repos ORDER BY popularity_score DESC, id LIMIT 20
+"""
+
+LIST_REPOS_SQL = SILVER_REPOS_SQL + """
+, matched AS (
+  SELECT * FROM repos
+  WHERE contains(lower(technology_normalized), 'py') AND lower(activity_level) = 'high' AND stars_count >= 100
+)
+SELECT row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 100) AS INTEGER) AS page,
+       count(*) OVER () AS total_count, id, name, technology_normalized, search_type, stars_count,
+       forks_count, popularity_score, activity_level, created_at_cleaned, data_quality_score
+FROM matched
+WINDOW w AS (ORDER BY popularity_score DESC, id)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hiresignal.operators.paging import with_position
-from hiresignal.plans import run_log, salary_reports, screening, trends_reports
+from hiresignal.plans import repos_reports, run_log, salary_reports, screening, trends_reports
 from hiresignal.plans import warehouse as W
 from hiresignal.plans.survey_reports import upper_median
 
@@ -52,6 +52,11 @@ def same_rows(spark_rows, duck_rows):
     (salary_reports.salary_by_title, salary_reports.SALARY_BY_TITLE_SQL),
     (salary_reports.salary_time_series, salary_reports.SALARY_TIME_SERIES_SQL),
     (salary_reports.list_salary, salary_reports.LIST_SALARY_SQL),
+    (repos_reports.repo_lookup_by_id, repos_reports.REPO_LOOKUP_BY_ID_SQL),
+    (repos_reports.repos_activity_analysis, repos_reports.REPOS_ACTIVITY_ANALYSIS_SQL),
+    (repos_reports.repos_time_series, repos_reports.REPOS_TIME_SERIES_SQL),
+    (repos_reports.repos_popular, repos_reports.REPOS_POPULAR_SQL),
+    (repos_reports.list_repos, repos_reports.LIST_REPOS_SQL),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_matches_sql(spark, small_dir, odd_dir, which, query, sql):
