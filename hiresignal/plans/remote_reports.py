@@ -242,3 +242,101 @@ def list_remote_of(silver: DataFrame, has_salary: bool | None = True, salary_min
 def list_remote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of remote jobs with salary information and a minimum of 40,000."""
     return list_remote_of(stage(remote_jobs_load(spark, data_dir), "silver_remote"))
+
+
+def _silver_remote_sql() -> str:
+    from hiresignal import rules
+    from hiresignal.plans.screening import SCREENED_RESPONSES_SQL
+
+    exact = " ".join(f"WHEN loc = '{name}' THEN '{code}'" for name, code in rules.REMOTE_COUNTRY_NAMES)
+    contained = " ".join(f"WHEN contains(loc, '{name}') THEN '{code}'" for name, code in rules.REMOTE_COUNTRY_NAMES)
+
+    def first_hit(col: str, pairs: list[tuple[str, str]]) -> str:
+        arms = " ".join(f"WHEN contains(lower({col}), '{k}') THEN '{v}'" for k, v in pairs)
+        return f"CASE {arms} ELSE 'Not specified' END"
+
+    def text_or_joined(path: str) -> str:
+        return (f"CASE WHEN json_type(json_extract(job, '{path}')) = 'ARRAY' "
+                f"THEN array_to_string(from_json(json_extract(job, '{path}'), '[\"VARCHAR\"]'), ', ') "
+                f"ELSE json_extract_string(job, '{path}') END")
+
+    return f"""
+WITH accepted AS (
+  SELECT * FROM ({SCREENED_RESPONSES_SQL}) s WHERE source = 'remote_jobs' AND reject_reason IS NULL
+), jobs AS (
+  SELECT r.response_id, r.fetched_at, CAST(e.key AS INTEGER) AS position, e.value AS job
+  FROM accepted r, json_each(r.body, '$.jobs') e
+), listings AS (
+  SELECT response_id, fetched_at, position,
+    TRY_CAST(json_extract_string(job, '$.id') AS BIGINT) AS id,
+    json_extract_string(job, '$.jobTitle') AS job_title_raw,
+    json_extract_string(job, '$.companyName') AS company_raw,
+    json_extract_string(job, '$.jobGeo') AS geo,
+    json_extract_string(job, '$.jobLevel') AS job_level,
+    {text_or_joined('$.jobType')} AS job_type,
+    json_extract_string(job, '$.salaryCurrency') AS salary_currency,
+    from_json(json_extract(job, '$.tags'), '["VARCHAR"]') AS tags,
+    CAST(TRY_CAST(json_extract_string(job, '$.annualSalaryMin') AS DOUBLE) AS DECIMAL(15,2)) AS salary_min,
+    CAST(TRY_CAST(json_extract_string(job, '$.annualSalaryMax') AS DOUBLE) AS DECIMAL(15,2)) AS salary_max
+  FROM jobs
+), latest AS (
+  SELECT *, lower(regexp_replace(geo, '^\\s+|\\s+$', '', 'g')) AS loc FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC,
+                                 position DESC) AS rn
+    FROM listings WHERE id IS NOT NULL) WHERE rn = 1
+), remote AS (
+  SELECT CAST(id AS VARCHAR) AS job_id, trim(job_title_raw, ' ') AS job_title,
+    trim(company_raw, ' ') AS company_name, trim(geo, ' ') AS job_location,
+    CASE WHEN loc IS NULL OR loc = '' OR loc = 'unknown' THEN 'unknown' {exact} {contained}
+         ELSE 'unknown' END AS country_code,
+    {first_hit('job_level', [('senior', 'Senior'), ('junior', 'Junior'), ('mid', 'Mid-level'), ('entry', 'Entry-level')])}
+      AS job_level_standardized,
+    {first_hit('job_type', [('full', 'Full-time'), ('part', 'Part-time'), ('contract', 'Contract'), ('freelance', 'Freelance')])}
+      AS job_type_standardized,
+    salary_currency, salary_min, salary_max,
+    CASE WHEN salary_min IS NOT NULL AND salary_max IS NOT NULL
+         THEN CAST((salary_min + salary_max) / 2 AS DECIMAL(15,2)) END AS salary_avg,
+    CAST(coalesce(len(tags), 0) AS INTEGER) AS tags_count,
+    salary_min IS NOT NULL OR salary_max IS NOT NULL AS has_salary_info,
+    TIMESTAMP '2025-07-01 00:00:00' AS processed_date, 100 AS data_quality_score
+  FROM latest
+)
+"""
+
+
+# Silver remote jobs in DuckDB SQL (screening and JSON decoding included) and
+# reports over them.
+SILVER_REMOTE_SQL = _silver_remote_sql()
+
+REMOTE_TIME_SERIES_SQL = SILVER_REMOTE_SQL + """
+SELECT CAST(processed_date AS DATE) AS period, count(*) AS job_count,
+       count(DISTINCT job_title) AS unique_titles, count(DISTINCT company_name) AS unique_companies,
+       count(DISTINCT country_code) AS unique_countries, round_even(avg(salary_avg), 2) AS avg_salary,
+       count(*) FILTER (WHERE has_salary_info) AS jobs_with_salary,
+       round_even(avg(data_quality_score), 2) AS avg_quality
+FROM remote GROUP BY 1
+"""
+
+LIST_REMOTE_SQL = SILVER_REMOTE_SQL + """
+, matched AS (SELECT * FROM remote WHERE has_salary_info AND salary_min >= 40000)
+SELECT row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 100) AS INTEGER) AS page,
+       count(*) OVER () AS total_count, job_id, job_title, company_name, job_location, country_code,
+       CASE WHEN salary_min IS NOT NULL AND salary_max IS NOT NULL AND salary_min <> 0 AND salary_max <> 0
+              THEN coalesce(nullif(salary_currency, ''), 'USD') || ' '
+                   || format('{:,}', CAST(round_even(salary_min, 0) AS BIGINT)) || ' - '
+                   || format('{:,}', CAST(round_even(salary_max, 0) AS BIGINT))
+            WHEN salary_avg IS NOT NULL AND salary_avg <> 0
+              THEN coalesce(nullif(salary_currency, ''), 'USD') || ' '
+                   || format('{:,}', CAST(round_even(salary_avg, 0) AS BIGINT)) || ' (avg)'
+            ELSE 'Not specified' END AS salary_range_text,
+       has_salary_info AS has_salary_data,
+       CASE WHEN data_quality_score >= 80 THEN 'high' WHEN data_quality_score >= 60 THEN 'medium'
+            ELSE 'low' END AS quality_level,
+       CASE WHEN coalesce(job_level_standardized, '') = '' THEN 'Not specified'
+            ELSE job_level_standardized END AS experience_level,
+       CASE WHEN coalesce(job_type_standardized, '') = '' THEN 'Not specified'
+            ELSE job_type_standardized END AS employment_type,
+       processed_date
+FROM matched
+WINDOW w AS (ORDER BY processed_date DESC, job_id)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hiresignal.operators.paging import with_position
-from hiresignal.plans import repos_reports, run_log, salary_reports, screening, trends_reports
+from hiresignal.plans import remote_reports, repos_reports, run_log, salary_reports, screening, trends_reports
 from hiresignal.plans import warehouse as W
 from hiresignal.plans.survey_reports import upper_median
 
@@ -57,6 +57,8 @@ def same_rows(spark_rows, duck_rows):
     (repos_reports.repos_time_series, repos_reports.REPOS_TIME_SERIES_SQL),
     (repos_reports.repos_popular, repos_reports.REPOS_POPULAR_SQL),
     (repos_reports.list_repos, repos_reports.LIST_REPOS_SQL),
+    (remote_reports.remote_time_series, remote_reports.REMOTE_TIME_SERIES_SQL),
+    (remote_reports.list_remote, remote_reports.LIST_REMOTE_SQL),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_matches_sql(spark, small_dir, odd_dir, which, query, sql):
