@@ -179,3 +179,135 @@ def list_survey_of(silver: DataFrame, years: tuple | None = (2022, 2024), langua
 def list_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of 2022-2024 Python responses earning 50,000-150,000."""
     return list_survey_of(stage(survey_load(spark, data_dir), "silver_survey"))
+
+
+def _silver_survey_sql() -> str:
+    from hiresignal import rules
+
+    roles = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in rules.SURVEY_ROLE_ALIASES.items())
+    countries = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in rules.SURVEY_COUNTRY_ALIASES.items())
+    education = " ".join(f"WHEN regexp_matches(coalesce(education_level, ''), '{p}', 'i') THEN '{label}'"
+                         for p, label in reversed(rules.EDUCATION_PATTERNS))
+
+    def strip(x: str) -> str:
+        return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+    def items(field: str) -> str:
+        return (f"CASE WHEN {field} IS NULL OR lower({field}) = 'nan' THEN []::VARCHAR[] ELSE "
+                f"list_filter(list_transform(string_split({field}, ';'), lambda x: {strip('x')}), lambda x: x <> '') END")
+
+    stack = " || ".join(items(f) for f in ["languages_worked", "databases_worked", "platforms_worked",
+                                           "webframes_worked", "tools_tech_worked"])
+    nan = "CASE WHEN lower({0}) = 'nan' THEN NULL ELSE {0} END"
+    return f"""
+WITH newest AS (
+  SELECT s.* FROM survey_responses s
+  JOIN (SELECT survey_year, max(collected_at) AS m FROM survey_responses GROUP BY survey_year) n
+    ON s.survey_year = n.survey_year AND s.collected_at = n.m
+), kept AS (
+  SELECT DISTINCT * FROM newest
+), valued AS (
+  SELECT *, CASE WHEN salary_usd IS NOT NULL AND NOT isnan(salary_usd)
+                  AND salary_usd BETWEEN 1000 AND 1000000 THEN salary_usd END AS valid_salary
+  FROM kept
+), base AS (
+  SELECT survey_year,
+    coalesce({strip('country')}, 'unknown') AS country0,
+    coalesce({strip("split_part(developer_type, ';', 1)")}, 'unknown') AS role0,
+    CASE {education} ELSE 'other' END AS education_normalized,
+    CAST(coalesce(valid_salary, avg(valid_salary) OVER ()) AS DECIMAL(15,2)) AS salary_usd_cleaned,
+    {stack} AS stack,
+    coalesce({strip("split_part(languages_worked, ';', 1)")}, 'unknown') AS primary_language0,
+    valid_salary IS NULL AS salary_imputed
+  FROM valued
+), named AS (
+  SELECT *,
+    coalesce(CASE country0 {countries} END, country0) AS country_normalized,
+    coalesce(CASE role0 {roles} END, role0) AS primary_role,
+    CASE WHEN len(stack) > 0 THEN stack END AS technologies_used0,
+    CASE WHEN salary_usd_cleaned IS NULL THEN 'unknown' WHEN salary_usd_cleaned < 50000 THEN 'under_50k'
+         WHEN salary_usd_cleaned < 80000 THEN '50k_80k' WHEN salary_usd_cleaned < 120000 THEN '80k_120k'
+         WHEN salary_usd_cleaned < 180000 THEN '120k_180k' ELSE 'over_180k' END AS salary_range0
+  FROM base
+), survey AS (
+  SELECT survey_year,
+    {nan.format('country_normalized')} AS country_normalized,
+    {nan.format('primary_role')} AS primary_role,
+    {nan.format('education_normalized')} AS education_normalized,
+    salary_usd_cleaned,
+    {nan.format('salary_range0')} AS salary_range,
+    CASE WHEN len(technologies_used0) = 1 AND lower(technologies_used0[1]) = 'nan' THEN NULL
+         ELSE technologies_used0 END AS technologies_used,
+    {nan.format('primary_language0')} AS primary_language,
+    salary_imputed,
+    CAST(least(greatest(100 - 10 * (salary_usd_cleaned IS NULL)::INT - 20 * (technologies_used0 IS NULL)::INT
+         - 10 * (country_normalized = 'unknown')::INT - 15 * (primary_role = 'unknown')::INT
+         + 10 * (technologies_used0 IS NOT NULL)::INT, 0), 100) AS INTEGER) AS data_quality_score
+  FROM named
+)
+"""
+
+
+# Silver survey in DuckDB SQL and reports over it.
+SILVER_SURVEY_SQL = _silver_survey_sql()
+
+SURVEY_SUMMARY_SQL = SILVER_SURVEY_SQL + """
+SELECT count(*) AS total_responses,
+       list_sort(list(DISTINCT survey_year)) AS survey_years,
+       round_even(avg(salary_usd_cleaned), 2) AS avg_salary,
+       list_sort(list(salary_usd_cleaned) FILTER (WHERE salary_usd_cleaned IS NOT NULL))
+         [count(salary_usd_cleaned) // 2 + 1] AS median_salary,
+       count(DISTINCT country_normalized) + max((country_normalized IS NULL)::INT) AS unique_countries,
+       count(DISTINCT primary_role) + max((primary_role IS NULL)::INT) AS unique_roles,
+       (SELECT count(DISTINCT t) FROM (SELECT unnest(technologies_used) AS t FROM survey)) AS unique_technologies,
+       round_even(avg(data_quality_score), 2) AS avg_quality
+FROM survey
+"""
+
+SURVEY_SALARY_ANALYSIS_SQL = SILVER_SURVEY_SQL + """
+, bands AS (
+  SELECT salary_range, count(*) AS response_count,
+         round_even(avg(CASE WHEN len(technologies_used) > 0 THEN len(technologies_used) END), 2) AS avg_stack_size
+  FROM survey GROUP BY salary_range
+), techs AS (
+  SELECT salary_range, value, count(*) AS n
+  FROM (SELECT salary_range, unnest(technologies_used) AS value FROM survey) GROUP BY ALL
+), roles AS (
+  SELECT salary_range, primary_role AS value, count(*) AS n
+  FROM survey WHERE primary_role IS NOT NULL GROUP BY ALL
+)
+SELECT b.salary_range, b.response_count,
+       round_even(b.response_count * 100.0 / (SELECT count(*) FROM survey), 2) AS percentage,
+       b.avg_stack_size,
+       coalesce((SELECT list(value ORDER BY n DESC, value)[1:5] FROM techs t
+                 WHERE t.salary_range IS NOT DISTINCT FROM b.salary_range), []) AS top_technologies,
+       coalesce((SELECT list(value ORDER BY n DESC, value)[1:5] FROM roles r
+                 WHERE r.salary_range IS NOT DISTINCT FROM b.salary_range), []) AS top_roles
+FROM bands b ORDER BY b.salary_range
+"""
+
+SURVEY_COUNTRY_STATS_SQL = SILVER_SURVEY_SQL + """
+, rows_ AS (SELECT * FROM survey WHERE country_normalized IS NOT NULL)
+, top AS (
+  SELECT country_normalized, count(*) AS response_count,
+         round_even(avg(salary_usd_cleaned), 2) AS avg_salary
+  FROM rows_ GROUP BY 1 ORDER BY response_count DESC, country_normalized LIMIT 20
+), roles AS (
+  SELECT country_normalized, primary_role AS value, count(*) AS n FROM rows_
+  WHERE primary_role IS NOT NULL GROUP BY ALL
+), techs AS (
+  SELECT country_normalized, value, count(*) AS n
+  FROM (SELECT country_normalized, unnest(technologies_used) AS value FROM rows_) GROUP BY ALL
+), langs AS (
+  SELECT country_normalized, primary_language AS value, count(*) AS n FROM rows_
+  WHERE primary_language IS NOT NULL GROUP BY ALL
+)
+SELECT t.country_normalized, t.response_count, t.avg_salary,
+  coalesce((SELECT list(value ORDER BY n DESC, value)[1:5] FROM roles x
+            WHERE x.country_normalized = t.country_normalized), []) AS top_roles,
+  coalesce((SELECT list(value ORDER BY n DESC, value)[1:5] FROM techs x
+            WHERE x.country_normalized = t.country_normalized), []) AS top_technologies,
+  coalesce((SELECT list(value ORDER BY n DESC, value)[1:5] FROM langs x
+            WHERE x.country_normalized = t.country_normalized), []) AS top_languages
+FROM top t
+"""

@@ -13,11 +13,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hiresignal.operators.paging import with_position
-from hiresignal.plans import remote_reports, repos_reports, run_log, salary_reports, screening, trends_reports
+from hiresignal.plans import (
+    remote_reports, repos_reports, run_log, salary_reports, screening, survey_reports, trends_reports)
 from hiresignal.plans import warehouse as W
 from hiresignal.plans.survey_reports import upper_median
 
-TABLES = ["search_interest", "api_responses", "run_log"]
+TABLES = ["search_interest", "api_responses", "run_log", "survey_responses"]
 
 
 def duck(folder: str, sql: str) -> list[tuple]:
@@ -28,6 +29,8 @@ def duck(folder: str, sql: str) -> list[tuple]:
 
 
 def norm(value):
+    if isinstance(value, list):
+        return tuple(norm(v) for v in value)
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, Decimal):
@@ -59,6 +62,9 @@ def same_rows(spark_rows, duck_rows):
     (repos_reports.list_repos, repos_reports.LIST_REPOS_SQL),
     (remote_reports.remote_time_series, remote_reports.REMOTE_TIME_SERIES_SQL),
     (remote_reports.list_remote, remote_reports.LIST_REMOTE_SQL),
+    (survey_reports.survey_summary, survey_reports.SURVEY_SUMMARY_SQL),
+    (survey_reports.survey_salary_analysis, survey_reports.SURVEY_SALARY_ANALYSIS_SQL),
+    (survey_reports.survey_country_stats, survey_reports.SURVEY_COUNTRY_STATS_SQL),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_matches_sql(spark, small_dir, odd_dir, which, query, sql):
