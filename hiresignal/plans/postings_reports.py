@@ -183,3 +183,134 @@ def list_postings_of(silver: DataFrame, country_code: str | None = "DE", technol
 def list_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of German postings mentioning Python with 2-5 technologies."""
     return list_postings_of(stage(postings_load(spark, data_dir), "silver_postings"))
+
+
+def _silver_postings_sql() -> str:
+    from hiresignal import rules
+
+    def strip(x: str) -> str:
+        return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+    by_name = " ".join(f"WHEN contains(lower(location), '{n}') THEN '{c}'" for n, c in rules.POSTING_COUNTRY_NAMES)
+    categories = " ".join(f"WHEN regexp_matches(job_title, '{p}', 'i') THEN '{label}'"
+                          for p, label in reversed(rules.TITLE_CATEGORIES))
+    suffixes = "|".join(s.rstrip(".").replace(".", "\\.") for s in rules.COMPANY_SUFFIXES)
+    aliases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in rules.TECH_ALIASES.items())
+    priority = " ".join(f"WHEN list_contains(technologies, '{t}') THEN '{t}'" for t in rules.PRIMARY_TECH_PRIORITY)
+    seniority = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in rules.SENIORITY_ALIASES.items())
+    lookup_parts = " UNION ALL ".join(
+        f"SELECT alpha_2, {i} AS priority, lower({c}) AS name_lc FROM country_lookup"
+        for i, c in enumerate(["alpha_2", "alpha_3", "name", "official_name", "common_name"]))
+    nan = "CASE WHEN lower({0}) = 'nan' THEN NULL ELSE {0} END"
+    text_cols = ["job_title", "job_title_category", "company", "location", "country_code",
+                 "primary_technology", "job_type", "category"]
+    finished = ", ".join(nan.format(c) + f" AS {c}" for c in text_cols)
+    return f"""
+WITH lookup_names AS (
+  SELECT * FROM ({lookup_parts}) WHERE name_lc IS NOT NULL AND name_lc <> ''
+), locs AS (
+  SELECT DISTINCT coalesce({strip('location')}, 'unknown') AS location FROM job_postings
+), staged AS (
+  SELECT location,
+    CASE WHEN lower(location) = 'unknown' THEN 'unknown' {by_name} END AS by_name,
+    lower({strip("string_split(location, ',')[-1]")}) AS tail
+  FROM locs
+), exact AS (
+  SELECT s.location, arg_min(n.alpha_2, n.priority * 1000 + 0) AS code
+  FROM staged s JOIN lookup_names n ON s.tail = n.name_lc
+  WHERE s.by_name IS NULL GROUP BY s.location
+), near AS (
+  SELECT location, arg_min(alpha_2, d * 100000 + rank_code) AS code FROM (
+    SELECT s.location, n.alpha_2, levenshtein(s.tail, n.name_lc) AS d,
+           dense_rank() OVER (ORDER BY n.alpha_2) AS rank_code
+    FROM staged s JOIN lookup_names n ON n.priority >= 2
+    WHERE s.by_name IS NULL)
+  WHERE d <= 2 GROUP BY location
+), codes AS (
+  SELECT s.location, coalesce(s.by_name, upper(e.code), upper(f.code), 'unknown') AS country_code
+  FROM staged s LEFT JOIN exact e USING (location) LEFT JOIN near f USING (location)
+), first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY arrival) AS rn FROM job_postings)
+  WHERE rn = 1
+), cleaned AS (
+  SELECT url,
+    coalesce({strip('job_title')}, 'unknown') AS job_title,
+    regexp_replace(coalesce({strip('company')}, 'unknown'), '\\s+(?:{suffixes})\\.?$', '', 'i') AS company,
+    coalesce({strip('location')}, 'unknown') AS location,
+    list_transform(
+      list_filter(list_transform(string_split(coalesce(technologies, ''), ','), lambda x: lower({strip('x')})),
+                  lambda x: x <> ''),
+      lambda x: coalesce(CASE x {aliases} END, x)) AS raw_techs,
+    coalesce(CASE coalesce(lower({strip('job_type')}), 'mid_level') {seniority} END,
+             coalesce(lower({strip('job_type')}), 'mid_level')) AS job_type,
+    lower(replace(coalesce({strip('category')}, 'unknown'), ' ', '_')) AS category
+  FROM first
+), shaped AS (
+  SELECT c.*, k.country_code,
+    CASE {categories} ELSE c.job_title END AS job_title_category,
+    list_filter(raw_techs, lambda x, i: list_position(raw_techs, x) = i) AS technologies
+  FROM cleaned c LEFT JOIN codes k USING (location)
+), scored AS (
+  SELECT *, CAST(len(technologies) AS INTEGER) AS tech_count,
+    CASE {priority} ELSE coalesce(technologies[1], 'unknown') END AS primary_technology,
+    CAST(least(greatest(100 - 20 * (job_title = 'unknown')::INT - 15 * (company = 'unknown')::INT
+         - 10 * (country_code = 'unknown')::INT - 25 * (len(technologies) = 0)::INT
+         + 10 * (job_title <> 'unknown' AND company <> 'unknown' AND country_code <> 'unknown'
+                 AND len(technologies) > 0)::INT, 0), 100) AS INTEGER) AS data_quality_score,
+    TIMESTAMP '2025-07-01 00:00:00' AS processed_at
+  FROM shaped
+), postings AS (
+  SELECT url, technologies, tech_count, data_quality_score, processed_at, {finished} FROM scored
+)
+"""
+
+
+# Silver postings in DuckDB SQL and reports over it.
+SILVER_POSTINGS_SQL = _silver_postings_sql()
+
+LOCATION_COUNTRY_CODES_SQL = SILVER_POSTINGS_SQL + """
+SELECT location, country_code FROM codes
+"""
+
+POSTINGS_TIME_SERIES_SQL = SILVER_POSTINGS_SQL + """
+SELECT strftime(processed_at, '%Y-%m') AS period, count(*) AS job_count,
+       round_even(avg(data_quality_score), 2) AS avg_quality,
+       count(DISTINCT primary_technology) AS unique_technologies, count(DISTINCT country_code) AS unique_countries
+FROM postings GROUP BY 1
+"""
+
+LIST_POSTINGS_SQL = SILVER_POSTINGS_SQL + """
+, matched AS (
+  SELECT * FROM postings
+  WHERE lower(country_code) = 'de' AND contains(lower(array_to_string(technologies, ', ')), 'python')
+    AND tech_count BETWEEN 2 AND 5 AND data_quality_score >= 60
+)
+SELECT row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 100) AS INTEGER) AS page,
+       count(*) OVER () AS total_count, url, job_title, job_title_category, company, location, country_code,
+       technologies, tech_count, primary_technology, job_type, category, data_quality_score
+FROM matched
+WINDOW w AS (ORDER BY data_quality_score DESC, processed_at DESC, url)
+"""
+
+POSTINGS_COMPANY_ANALYSIS_SQL = SILVER_POSTINGS_SQL + """
+, top AS (
+  SELECT company, count(*) AS job_count, avg(data_quality_score) AS raw_quality,
+         count(DISTINCT country_code) AS unique_countries,
+         list_sort(list(DISTINCT country_code) FILTER (WHERE country_code IS NOT NULL)) AS countries
+  FROM postings GROUP BY company ORDER BY job_count DESC, company NULLS LAST LIMIT 20
+), techs AS (
+  SELECT company, value, count(*) AS n
+  FROM (SELECT company, unnest(technologies) AS value FROM postings) GROUP BY ALL
+), types AS (
+  SELECT company, job_type AS value, count(*) AS n FROM postings WHERE job_type IS NOT NULL GROUP BY ALL
+)
+SELECT t.company, t.job_count, round_even(t.raw_quality, 2) AS avg_quality,
+  (SELECT count(*) FROM techs x WHERE x.company IS NOT DISTINCT FROM t.company) AS unique_technologies,
+  t.unique_countries,
+  coalesce((SELECT list(value ORDER BY n DESC, value) FROM techs x
+            WHERE x.company IS NOT DISTINCT FROM t.company), []) AS technologies,
+  coalesce((SELECT list(value ORDER BY n DESC, value) FROM types x
+            WHERE x.company IS NOT DISTINCT FROM t.company), []) AS job_types,
+  coalesce(t.countries, []) AS countries
+FROM top t
+"""

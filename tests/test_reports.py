@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from hiresignal.operators.paging import with_position
 from hiresignal.plans import (
-    remote_reports, repos_reports, run_log, salary_reports, screening, survey_reports, trends_reports)
+    postings, postings_reports, remote_reports, repos_reports, run_log, salary_reports, screening,
+    survey_reports, trends_reports)
 from hiresignal.plans import warehouse as W
 from hiresignal.plans.survey_reports import upper_median
 
-TABLES = ["search_interest", "api_responses", "run_log", "survey_responses"]
+TABLES = ["search_interest", "api_responses", "run_log", "survey_responses", "job_postings",
+          "country_lookup"]
 
 
 def duck(folder: str, sql: str) -> list[tuple]:
@@ -65,6 +67,10 @@ def same_rows(spark_rows, duck_rows):
     (survey_reports.survey_summary, survey_reports.SURVEY_SUMMARY_SQL),
     (survey_reports.survey_salary_analysis, survey_reports.SURVEY_SALARY_ANALYSIS_SQL),
     (survey_reports.survey_country_stats, survey_reports.SURVEY_COUNTRY_STATS_SQL),
+    (postings.location_country_codes, postings_reports.LOCATION_COUNTRY_CODES_SQL),
+    (postings_reports.postings_time_series, postings_reports.POSTINGS_TIME_SERIES_SQL),
+    (postings_reports.list_postings, postings_reports.LIST_POSTINGS_SQL),
+    (postings_reports.postings_company_analysis, postings_reports.POSTINGS_COMPANY_ANALYSIS_SQL),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_matches_sql(spark, small_dir, odd_dir, which, query, sql):
