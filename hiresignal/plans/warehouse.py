@@ -13,6 +13,8 @@ is left to a shuffle join (AQE may still broadcast it at run time).
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,15 +50,29 @@ class SilverTables:
             raise TypeError(f"missing silver tables: {sorted(missing)}")
         self._sources = tables
         self._ready: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SilverTables.NAMES:
             raise AttributeError(name)
         if name not in self._ready:
             source = self._sources[name]
-            self._ready[name] = source() if callable(source) else source
+            built = source() if callable(source) else source
+            with self._lock:
+                self._ready.setdefault(name, built)
         return self._ready[name]
 
+    def prepare(self, names: tuple[str, ...] = NAMES) -> SilverTables:
+        """Build (and stage) several tables at once: their jobs run concurrently."""
+        pending = [n for n in names if n not in self._ready]
+        if len(pending) > 1:
+            with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+                list(pool.map(lambda n: getattr(self, n), pending))
+        else:
+            for n in pending:
+                getattr(self, n)
+        return self
+
 
 def silver_from_raw(spark: SparkSession, data_dir: str) -> SilverTables:
     """Silver tables computed from the raw inputs, each staged on first use."""
@@ -184,6 +200,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, silver: SilverTables, as_of: dt.datetime = AS_OF):
         self.spark, self.silver, self.as_of = spark, silver, as_of
 
+    def prepare_dimensions(self) -> Warehouse:
+        """Stage the four data-derived dimensions concurrently."""
+        self.silver.prepare()
+        names = ["dim_country", "dim_technology", "dim_company", "dim_job_role"]
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            list(pool.map(lambda n: getattr(self, n), names))
+        return self
+
     @cached_property
     def dim_calendar(self) -> DataFrame:
         return dim_calendar(self.silver)
@@ -369,7 +393,8 @@ def build_warehouse(spark: SparkSession, silver: SilverTables, as_of: dt.datetim
 
 
 def warehouse_from_raw(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> Warehouse:
-    return build_warehouse(spark, silver_from_raw(spark, data_dir), as_of)
+    """A warehouse over silver tables built from raw inputs, dimensions staged."""
+    return build_warehouse(spark, silver_from_raw(spark, data_dir), as_of).prepare_dimensions()
 
 
 def warehouse_counts_of(wh: Warehouse) -> DataFrame:
