@@ -20,17 +20,17 @@ from hiresignal.plans import warehouse as W
 
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar rows for every date observed in the silver tables."""
-    return W.dim_calendar(silver_from_raw(spark, data_dir))
+    return W.dim_calendar(silver_from_raw(spark, data_dir).prepare())
 
 
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country members of silver trends, salary and postings."""
-    return W.dim_country(silver_from_raw(spark, data_dir))
+    return W.dim_country(silver_from_raw(spark, data_dir).prepare(("trends", "salary", "postings")))
 
 
 def dim_technology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Technology members with category and type."""
-    return W.dim_technology(silver_from_raw(spark, data_dir))
+    return W.dim_technology(silver_from_raw(spark, data_dir).prepare(("trends", "repos", "postings", "survey")))
 
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_job_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job-role members of survey roles and posting title categories."""
-    return W.dim_job_role(silver_from_raw(spark, data_dir))
+    return W.dim_job_role(silver_from_raw(spark, data_dir).prepare(("survey", "postings")))
 
 
 def dim_data_source(spark: SparkSession, data_dir: str) -> DataFrame:
