@@ -262,3 +262,49 @@ JOIN split x ON t.keyword IS NOT DISTINCT FROM x.keyword
 ORDER BY t.raw_avg DESC, t.keyword ASC NULLS LAST
 LIMIT 20
 """
+
+TRENDS_COUNTRY_ANALYSIS_SQL = _SILVER_TRENDS_SQL + """
+, stats AS (
+  SELECT country_code, avg(search_frequency) AS raw_avg, count(DISTINCT keyword) AS unique_keywords,
+         avg(data_quality_score) AS raw_quality
+  FROM silver GROUP BY country_code ORDER BY raw_avg DESC, country_code NULLS LAST LIMIT 10
+), per_keyword AS (
+  SELECT country_code, keyword, avg(search_frequency) AS a
+  FROM silver WHERE keyword IS NOT NULL GROUP BY country_code, keyword
+), tops AS (
+  SELECT s.*, coalesce((SELECT list(keyword ORDER BY a DESC, keyword)[1:5] FROM per_keyword k
+                        WHERE k.country_code IS NOT DISTINCT FROM s.country_code), []) AS top_keywords
+  FROM stats s
+)
+SELECT country_code, round_even(raw_avg, 2) AS avg_frequency, unique_keywords,
+       round_even(raw_quality, 2) AS avg_quality, top_keywords[1] AS top_keyword, top_keywords
+FROM tops
+"""
+
+
+def _tech_analysis_sql() -> str:
+    listed = ", ".join(f"'{k}'" for names in rules.TRENDS_TECH_CATEGORIES.values() for k in names)
+    category = " ".join(f"WHEN '{k}' THEN '{c}'" for c, names in rules.TRENDS_TECH_CATEGORIES.items()
+                        for k in names)
+    return _SILVER_TRENDS_SQL + f"""
+, listed AS (SELECT * FROM silver WHERE lower(keyword) IN ({listed}))
+, stats AS (
+  SELECT keyword, avg(search_frequency) AS raw_avg, sum(search_frequency) AS s, count(search_frequency) AS c,
+         list_sort(list(DISTINCT country_code) FILTER (WHERE country_code IS NOT NULL)) AS countries,
+         avg(CASE WHEN date >= DATE '2023-01-01' THEN search_frequency END) AS recent,
+         avg(CASE WHEN date < DATE '2023-01-01' THEN search_frequency END) AS older
+  FROM listed GROUP BY keyword ORDER BY raw_avg DESC, keyword NULLS LAST LIMIT 15
+), shaped AS (
+  SELECT *, coalesce(recent, 0) AS r, CASE WHEN older IS NULL OR older = 0 THEN 1 ELSE older END AS o
+  FROM stats
+)
+SELECT x.keyword, CASE x.keyword {category} ELSE 'other' END AS category,
+       round_even(x.raw_avg, 2) AS avg_popularity, round_even((x.r - x.o) / x.o * 100, 2) AS growth_rate,
+       coalesce(x.countries, []) AS countries_interested,
+       coalesce((SELECT list_sort(list(DISTINCT l.date))[1:3] FROM listed l
+                 WHERE l.keyword = x.keyword AND 2 * l.search_frequency * x.c >= 3 * x.s), []) AS peak_periods
+FROM shaped x
+"""
+
+
+TRENDS_TECH_ANALYSIS_SQL = _tech_analysis_sql()

@@ -51,6 +51,8 @@ def same_rows(spark_rows, duck_rows):
     (trends_reports.trends_summary, trends_reports.TRENDS_SUMMARY_SQL),
     (trends_reports.trends_time_series, trends_reports.TRENDS_TIME_SERIES_SQL),
     (trends_reports.trends_keyword_analysis, trends_reports.TRENDS_KEYWORD_ANALYSIS_SQL),
+    (trends_reports.trends_country_analysis, trends_reports.TRENDS_COUNTRY_ANALYSIS_SQL),
+    (trends_reports.trends_tech_analysis, trends_reports.TRENDS_TECH_ANALYSIS_SQL),
     (run_log.run_log_stats, run_log.RUN_LOG_STATS_SQL),
     (run_log.run_log_recent, run_log.RUN_LOG_RECENT_SQL),
     (salary_reports.salary_summary, salary_reports.SALARY_SUMMARY_SQL),
