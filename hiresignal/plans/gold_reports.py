@@ -297,3 +297,172 @@ def list_job_details_of(wh: Warehouse, job_title: str | None = "engineer", senio
 def list_job_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of senior engineering job facts, newest and best paid first."""
     return list_job_details_of(warehouse_from_raw(spark, data_dir))
+
+
+def _warehouse_sql() -> str:
+    """The warehouse in DuckDB SQL, members keyed by lower-cased, accent-free text."""
+    from hiresignal import rules
+    from hiresignal.plans.postings_reports import SILVER_POSTINGS_SQL
+    from hiresignal.plans.repos_reports import SILVER_REPOS_SQL
+    from hiresignal.plans.salary_reports import SILVER_SALARY_SQL
+    from hiresignal.plans.survey_reports import SILVER_SURVEY_SQL
+    from hiresignal.plans.trends_reports import _SILVER_TRENDS_SQL
+
+    names = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in rules.GOLD_COUNTRY_NAMES.items())
+    kinds = " ".join(f"WHEN lower(technology_name) IN ({', '.join(repr(n) for n in members)}) THEN '{kind}'"
+                     for _, kind, members in rules.GOLD_TECH_CLASSES)
+
+    def members(sources: list[tuple[str, str]], out: str) -> str:
+        union = " UNION ALL ".join(f"SELECT {col} AS name FROM {src}" for src, col in sources)
+        return (f"SELECT min(name) AS {out}, lower(strip_accents(min(name))) AS k FROM ({union}) "
+                f"WHERE name IS NOT NULL AND name <> '' GROUP BY lower(strip_accents(name))")
+
+    return f"""
+WITH t AS ({_SILVER_TRENDS_SQL} SELECT * FROM silver),
+s AS ({SILVER_SALARY_SQL} SELECT * FROM silver),
+r AS ({SILVER_REPOS_SQL} SELECT * FROM repos),
+v AS ({SILVER_SURVEY_SQL} SELECT * FROM survey),
+p AS ({SILVER_POSTINGS_SQL} SELECT * FROM postings),
+countries AS (
+  SELECT *, coalesce(CASE country_code {names} END, country_code) AS country_name
+  FROM ({members([("t", "country_code"), ("s", "country_code"), ("p", "country_code")], "country_code")})
+),
+techs AS (
+  SELECT *, CASE {kinds} ELSE 'other' END AS technology_type
+  FROM ({members([("t", "keyword"), ("r", "technology_normalized"), ("p", "primary_technology"),
+                  ("v", "primary_language")], "technology_name")})
+),
+companies AS ({members([("p", "company")], "company_name")}),
+roles AS (
+  SELECT *, CASE WHEN contains(lower(role_title), 'developer') OR contains(lower(role_title), 'engineer')
+                 THEN 'developer' WHEN contains(lower(role_title), 'data') THEN 'data'
+                 WHEN contains(lower(role_title), 'manager') THEN 'management' ELSE 'other' END AS role_type
+  FROM ({members([("v", "primary_role"), ("p", "job_title_category")], "role_title")})
+),
+search_rows AS (
+  SELECT t.keyword, t.country_code, t.date AS date_key, x.technology_name, c.country_code AS member_country_code,
+         t.search_frequency AS search_volume, t.data_quality_score, 0 AS job_count, 0 AS github_stars,
+         0 AS github_forks, CAST(0 AS DECIMAL(15,2)) AS popularity_score
+  FROM t JOIN countries c ON lower(strip_accents(t.country_code)) = c.k
+         JOIN techs x ON lower(strip_accents(t.keyword)) = x.k
+),
+repo_rows AS (
+  SELECT r.id AS repo_id, CAST(r.processed_at AS DATE) AS date_key, x.technology_name,
+         r.stars_count AS github_stars, r.forks_count AS github_forks, r.popularity_score
+  FROM (SELECT *, TIMESTAMP '2025-07-01 00:00:00' AS processed_at FROM r) r
+  JOIN techs x ON lower(strip_accents(r.technology_normalized)) = x.k
+),
+jobs AS (
+  SELECT p.url, CAST(p.processed_at AS DATE) AS date_key, c.country_code AS member_country_code,
+         c.country_name, k.company_name, o.role_title, o.role_type, p.job_title,
+         CASE WHEN p.job_type IN ('full_time', 'part_time') THEN p.job_type ELSE 'unknown' END AS job_type,
+         CASE p.job_type WHEN 'senior' THEN 'senior' WHEN 'junior' THEN 'junior' WHEN 'mid_level' THEN 'mid'
+              ELSE 'unknown' END AS seniority,
+         CAST(NULL AS DECIMAL(15,2)) AS salary_usd, p.data_quality_score, p.primary_technology
+  FROM p LEFT JOIN countries c ON lower(strip_accents(p.country_code)) = c.k
+         LEFT JOIN companies k ON lower(strip_accents(p.company)) = k.k
+         LEFT JOIN roles o ON lower(strip_accents(p.job_title_category)) = o.k
+),
+links AS (
+  SELECT DISTINCT j.url, x.technology_name, true AS is_primary
+  FROM jobs j JOIN techs x ON lower(strip_accents(j.primary_technology)) = x.k
+),
+job_rows AS (
+  SELECT j.date_key, j.member_country_code AS country_code, l.technology_name,
+         CAST(count(*) AS INTEGER) AS job_count
+  FROM jobs j JOIN links l USING (url) GROUP BY ALL
+),
+activity AS (
+  SELECT date_key, member_country_code AS country_code, technology_name, job_count, github_stars,
+         search_volume, popularity_score FROM search_rows
+  UNION ALL
+  SELECT date_key, NULL, technology_name, 0, github_stars, 0, popularity_score FROM repo_rows
+  UNION ALL
+  SELECT date_key, country_code, technology_name, job_count, 0, 0, CAST(0 AS DECIMAL(15,2)) FROM job_rows
+)
+"""
+
+
+# The warehouse in DuckDB SQL and the warehouse queries without surrogate ids.
+WAREHOUSE_SQL = _warehouse_sql()
+
+FACT_SEARCH_ACTIVITY_SQL = WAREHOUSE_SQL + """
+SELECT keyword, country_code, date_key, technology_name, member_country_code, search_volume,
+       data_quality_score, job_count, github_stars, github_forks, popularity_score,
+       CAST(NULL AS DECIMAL(15,2)) AS avg_salary_usd, TIMESTAMP '2025-07-01 00:00:00' AS created_at
+FROM search_rows
+"""
+
+BRIDGE_JOB_TECHNOLOGY_SQL = WAREHOUSE_SQL + "SELECT url, technology_name, is_primary FROM links"
+
+JOB_COUNT_ACTIVITY_SQL = WAREHOUSE_SQL + """
+SELECT date_key, country_code, technology_name, job_count, 0 AS search_volume, 0 AS github_stars FROM job_rows
+"""
+
+TOP_TECHNOLOGIES_SQL = WAREHOUSE_SQL + """
+SELECT technology_name, CAST(sum(search_volume) + sum(github_stars) AS BIGINT) AS total_activity
+FROM activity GROUP BY technology_name HAVING sum(search_volume) + sum(github_stars) > 0
+ORDER BY total_activity DESC, technology_name LIMIT 5
+"""
+
+TOP_JOB_COUNTRIES_SQL = WAREHOUSE_SQL + """
+SELECT member_country_code AS country_code, country_name, count(*) AS job_count
+FROM jobs WHERE member_country_code IS NOT NULL GROUP BY 1, 2
+ORDER BY job_count DESC, country_name, country_code LIMIT 5
+"""
+
+GOLD_TECHNOLOGY_STATS_SQL = WAREHOUSE_SQL + """
+SELECT a.technology_name, x.technology_type, CAST(sum(job_count) AS BIGINT) AS total_jobs,
+       CAST(sum(github_stars) AS BIGINT) AS total_stars, CAST(sum(search_volume) AS BIGINT) AS total_search_volume,
+       round_even(avg(popularity_score), 2) AS avg_popularity, count(DISTINCT country_code) AS country_count
+FROM activity a JOIN techs x USING (technology_name)
+GROUP BY 1, 2 HAVING sum(job_count) > 0
+ORDER BY total_jobs DESC, a.technology_name LIMIT 20
+"""
+
+GOLD_POPULARITY_RANKING_SQL = WAREHOUSE_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY sum(job_count) DESC, technology_name) AS INTEGER) AS rank,
+       technology_name, CAST(sum(github_stars) AS BIGINT) AS total_stars,
+       CAST(sum(search_volume) AS BIGINT) AS total_search_volume, CAST(sum(job_count) AS BIGINT) AS total_jobs
+FROM activity GROUP BY technology_name HAVING sum(job_count) > 0
+ORDER BY total_jobs DESC, technology_name LIMIT 20
+"""
+
+GOLD_TECH_TRENDS_SQL = WAREHOUSE_SQL + """
+SELECT date_key, technology_name, CAST(sum(job_count) AS BIGINT) AS total_jobs,
+       CAST(sum(github_stars) AS BIGINT) AS total_stars, CAST(sum(search_volume) AS BIGINT) AS total_search_volume
+FROM activity GROUP BY 1, 2 ORDER BY date_key DESC NULLS LAST, technology_name NULLS LAST LIMIT 500
+"""
+
+GOLD_COUNTRY_STATS_SQL = WAREHOUSE_SQL + """
+, top AS (
+  SELECT member_country_code, country_name, count(*) AS job_count, count(DISTINCT company_name) AS company_count,
+         coalesce(round_even(avg(salary_usd), 2), 0.0) AS avg_salary
+  FROM jobs WHERE member_country_code IS NOT NULL GROUP BY 1, 2
+  ORDER BY job_count DESC, country_name LIMIT 10
+), tech_counts AS (
+  SELECT country_code, technology_name, count(*) AS n FROM activity
+  WHERE country_code IS NOT NULL GROUP BY 1, 2
+)
+SELECT country_name, job_count, company_count, avg_salary,
+       coalesce((SELECT list(technology_name ORDER BY n DESC, technology_name)[1:5] FROM tech_counts c
+                 WHERE c.country_code = t.member_country_code), []) AS technologies
+FROM top t
+"""
+
+GOLD_COMPANY_STATS_SQL = WAREHOUSE_SQL + """
+SELECT company_name, count(*) AS job_count, coalesce(round_even(avg(salary_usd), 2), 0.0) AS avg_salary,
+       list_sort(list(DISTINCT country_name) FILTER (WHERE country_name IS NOT NULL))
+         || CASE WHEN bool_or(country_name IS NULL) THEN [NULL::VARCHAR] ELSE [] END AS countries
+FROM jobs WHERE company_name IS NOT NULL GROUP BY company_name HAVING count(*) >= 2
+ORDER BY job_count DESC, company_name LIMIT 20
+"""
+
+LIST_JOB_DETAILS_SQL = WAREHOUSE_SQL + """
+, matched AS (SELECT * FROM jobs WHERE contains(lower(job_title), 'engineer') AND seniority = 'senior')
+SELECT row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 100) AS INTEGER) AS page,
+       count(*) OVER () AS total_count, url, date_key, country_name, company_name, role_title, role_type,
+       job_title, job_type, seniority, salary_usd, data_quality_score
+FROM matched
+WINDOW w AS (ORDER BY date_key DESC, salary_usd DESC NULLS LAST, url)
+"""

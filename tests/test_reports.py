@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hiresignal.operators.paging import with_position
 from hiresignal.plans import (
-    postings, postings_reports, remote_reports, repos_reports, run_log, salary_reports, screening,
+    gold_reports, postings, postings_reports, remote_reports, repos_reports, run_log, salary_reports, screening,
     survey_reports, trends_reports)
 from hiresignal.plans import warehouse as W
 from hiresignal.plans.survey_reports import upper_median
@@ -73,6 +73,17 @@ def same_rows(spark_rows, duck_rows):
     (postings_reports.postings_time_series, postings_reports.POSTINGS_TIME_SERIES_SQL),
     (postings_reports.list_postings, postings_reports.LIST_POSTINGS_SQL),
     (postings_reports.postings_company_analysis, postings_reports.POSTINGS_COMPANY_ANALYSIS_SQL),
+    (gold_reports.fact_search_activity, gold_reports.FACT_SEARCH_ACTIVITY_SQL),
+    (gold_reports.bridge_job_technology, gold_reports.BRIDGE_JOB_TECHNOLOGY_SQL),
+    (gold_reports.job_count_activity, gold_reports.JOB_COUNT_ACTIVITY_SQL),
+    (gold_reports.top_technologies, gold_reports.TOP_TECHNOLOGIES_SQL),
+    (gold_reports.top_job_countries, gold_reports.TOP_JOB_COUNTRIES_SQL),
+    (gold_reports.gold_technology_stats, gold_reports.GOLD_TECHNOLOGY_STATS_SQL),
+    (gold_reports.gold_popularity_ranking, gold_reports.GOLD_POPULARITY_RANKING_SQL),
+    (gold_reports.gold_tech_trends, gold_reports.GOLD_TECH_TRENDS_SQL),
+    (gold_reports.gold_country_stats, gold_reports.GOLD_COUNTRY_STATS_SQL),
+    (gold_reports.gold_company_stats, gold_reports.GOLD_COMPANY_STATS_SQL),
+    (gold_reports.list_job_details, gold_reports.LIST_JOB_DETAILS_SQL),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_matches_sql(spark, small_dir, odd_dir, which, query, sql):
