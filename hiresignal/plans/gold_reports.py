@@ -466,3 +466,31 @@ SELECT row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 100) AS
 FROM matched
 WINDOW w AS (ORDER BY date_key DESC, salary_usd DESC NULLS LAST, url)
 """
+
+_CALENDAR_DATES_SQL = """
+, dates AS (
+  SELECT date AS d FROM t UNION SELECT date FROM s
+  UNION SELECT DATE '2025-07-01' FROM r UNION SELECT DATE '2025-07-01' FROM v
+  UNION SELECT DATE '2025-07-01' FROM p
+)
+"""
+
+DIM_CALENDAR_SQL = WAREHOUSE_SQL + _CALENDAR_DATES_SQL + """
+SELECT d AS date_key, CAST(day(d) AS INTEGER) AS day, CAST(month(d) AS INTEGER) AS month,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(year(d) AS INTEGER) AS year,
+       CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, CAST(strftime(d, '%U') AS INTEGER) AS week_of_year,
+       dayofweek(d) IN (0, 6) AS is_weekend
+FROM dates WHERE d IS NOT NULL
+"""
+
+WAREHOUSE_COUNTS_SQL = WAREHOUSE_SQL + _CALENDAR_DATES_SQL + """
+SELECT 'dim_calendar' AS table_name, (SELECT count(*) FROM dates WHERE d IS NOT NULL) AS row_count
+UNION ALL SELECT 'dim_country', (SELECT count(*) FROM countries)
+UNION ALL SELECT 'dim_company', (SELECT count(*) FROM companies)
+UNION ALL SELECT 'dim_technology', (SELECT count(*) FROM techs)
+UNION ALL SELECT 'dim_data_source', CAST(5 AS BIGINT)
+UNION ALL SELECT 'dim_job_role', (SELECT count(*) FROM roles)
+UNION ALL SELECT 'analysis_tech_activity', (SELECT count(*) FROM activity)
+UNION ALL SELECT 'analysis_job_details', (SELECT count(*) FROM jobs)
+UNION ALL SELECT 'bridge_job_technologies', (SELECT count(*) FROM links)
+"""

@@ -98,3 +98,37 @@ def run_remote_jobs_load(spark: SparkSession, data_dir: str, warehouse_dir: str,
     written["export"] = export
     return written
 
+
+
+def _feed_decode_sql() -> str:
+    from hiresignal.plans.screening import SCREENED_RESPONSES_SQL
+
+    def text_or_joined(path: str) -> str:
+        return (f"CASE WHEN json_type(json_extract(job, '{path}')) = 'ARRAY' "
+                f"THEN array_to_string(from_json(json_extract(job, '{path}'), '[\"VARCHAR\"]'), ', ') "
+                f"ELSE json_extract_string(job, '{path}') END")
+
+    texts = ", ".join(f"json_extract_string(job, '$.{t}') AS {t}"
+                      for t in ["jobTitle", "companyName", "companyLogo", "jobGeo", "jobLevel"])
+    return f"""
+WITH screened AS ({SCREENED_RESPONSES_SQL}),
+jobs AS (
+  SELECT r.response_id, CAST(e.key AS INTEGER) AS position, r.request['geo'] AS geo, r.fetched_at,
+         e.value AS job
+  FROM (SELECT * FROM screened WHERE source = 'remote_jobs' AND reject_reason IS NULL) r,
+       json_each(r.body, '$.jobs') e
+)
+SELECT response_id, position, geo, fetched_at, TRY_CAST(json_extract_string(job, '$.id') AS BIGINT) AS id,
+       {texts}, {text_or_joined('$.jobType')} AS jobType,
+       json_extract_string(job, '$.pubDate') AS pubDate, json_extract_string(job, '$.jobExcerpt') AS jobExcerpt,
+       json_extract_string(job, '$.url') AS url, {text_or_joined('$.jobIndustry')} AS jobIndustry,
+       from_json(json_extract(job, '$.tags'), '["VARCHAR"]') AS tags,
+       TRY_CAST(json_extract_string(job, '$.annualSalaryMin') AS DOUBLE) AS annualSalaryMin,
+       TRY_CAST(json_extract_string(job, '$.annualSalaryMax') AS DOUBLE) AS annualSalaryMax,
+       json_extract_string(job, '$.salaryCurrency') AS salaryCurrency
+FROM jobs
+"""
+
+
+# Bronze remote-job rows in DuckDB SQL.
+REMOTE_FEED_DECODE_SQL = _feed_decode_sql()

@@ -103,3 +103,88 @@ def run_repo_search_load(spark: SparkSession, data_dir: str, warehouse_dir: str,
     incoming = build_repos(sightings, as_of)
     return {"bronze_snapshot": snap,
             "silver": table.commit(upsert(table.read(incoming.schema), incoming, ["id"]))}
+
+
+def _decode_sql() -> str:
+    from hiresignal.plans.screening import SCREENED_RESPONSES_SQL
+
+    counts = ",\n".join(
+        f"    CASE WHEN json_extract(item, '$.{src}') IS NULL THEN 0\n"
+        f"         ELSE TRY_CAST(json_extract_string(item, '$.{src}') AS BIGINT) END AS {out}"
+        for out, src in [("stars_count", "stargazers_count"), ("forks_count", "forks_count"),
+                         ("watchers_count", "watchers_count"), ("open_issues_count", "open_issues_count")])
+    return f"""
+WITH screened AS ({SCREENED_RESPONSES_SQL}),
+items AS (
+  SELECT r.response_id, r.fetched_at, r.request['technology'] AS technology,
+         r.request['search_type'] AS search_type, CAST(e.key AS INTEGER) AS position, e.value AS item
+  FROM (SELECT * FROM screened WHERE source = 'repo_search' AND reject_reason IS NULL) r,
+       json_each(r.body, '$.items') e
+), sightings AS (
+  SELECT response_id, position, TRY_CAST(json_extract_string(item, '$.id') AS BIGINT) AS id,
+    json_extract_string(item, '$.name') AS name, technology, search_type,
+{counts},
+    json_extract_string(item, '$.created_at') AS created_at, fetched_at AS collected_at
+  FROM items
+)
+"""
+
+
+# Repository sightings and their per-technology cap in DuckDB SQL.
+REPO_SEARCH_DECODE_SQL = _decode_sql() + "SELECT * FROM sightings WHERE id IS NOT NULL"
+
+REPO_CAP_PER_TECHNOLOGY_SQL = _decode_sql() + """
+, ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY technology, id ORDER BY
+      CASE search_type WHEN 'language' THEN 0 WHEN 'topic' THEN 1 ELSE 2 END, search_type,
+      collected_at, response_id, position) AS first_rank
+  FROM sightings WHERE id IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY technology ORDER BY
+      CASE search_type WHEN 'language' THEN 0 WHEN 'topic' THEN 1 ELSE 2 END, search_type,
+      collected_at, response_id, position) AS rank
+  FROM ordered WHERE first_rank = 1
+)
+SELECT technology, id, CAST(rank AS INTEGER) AS rank, search_type, name, stars_count
+FROM ranked WHERE rank <= 500
+"""
+
+REPO_DETAILS_DECODE_SQL = """
+WITH screened AS (""" + """{screened}""" + """),
+accepted AS (
+  SELECT request['owner'] AS owner, request['repo'] AS repo, source, fetched_at, response_id, body
+  FROM screened WHERE reject_reason IS NULL
+    AND source IN ('repo_details', 'repo_commits', 'repo_contributors')
+), latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, owner, repo
+                                              ORDER BY fetched_at DESC, response_id DESC) AS rn
+                 FROM accepted) WHERE rn = 1
+), details AS (SELECT * FROM latest WHERE source = 'repo_details'),
+commits AS (
+  SELECT owner, repo,
+    CASE WHEN json_type(body) = 'ARRAY' THEN coalesce((SELECT sum(coalesce(TRY_CAST(json_extract_string(w, '$.total')
+         AS BIGINT), 0)) FROM unnest(from_json(body, '["JSON"]')) AS u(w)), 0) ELSE 0 END AS total
+  FROM latest WHERE source = 'repo_commits'
+), contributors AS (
+  SELECT owner, repo, CASE WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) ELSE 0 END AS n
+  FROM latest WHERE source = 'repo_contributors'
+)
+SELECT d.owner, d.repo,
+  coalesce(TRY_CAST(json_extract_string(d.body, '$.has_wiki') AS BOOLEAN), false) AS has_wiki,
+  coalesce(TRY_CAST(json_extract_string(d.body, '$.has_pages') AS BOOLEAN), false) AS has_pages,
+  coalesce(TRY_CAST(json_extract_string(d.body, '$.archived') AS BOOLEAN), false) AS archived,
+  coalesce(TRY_CAST(json_extract_string(d.body, '$.disabled') AS BOOLEAN), false) AS disabled,
+  CAST(coalesce(c.total, 0) AS BIGINT) AS commit_activity_last_year,
+  CAST(coalesce(k.n, 0) AS INTEGER) AS contributors_count
+FROM details d LEFT JOIN commits c ON d.owner = c.owner AND d.repo = c.repo
+LEFT JOIN contributors k ON d.owner = k.owner AND d.repo = k.repo
+"""
+
+
+def _fill_screened(sql: str) -> str:
+    from hiresignal.plans.screening import SCREENED_RESPONSES_SQL
+
+    return sql.replace("{screened}", SCREENED_RESPONSES_SQL)
+
+
+REPO_DETAILS_DECODE_SQL = _fill_screened(REPO_DETAILS_DECODE_SQL)

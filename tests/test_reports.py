@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from hiresignal.operators.paging import with_position
 from hiresignal.plans import (
-    gold_reports, postings, postings_reports, remote_reports, repos_reports, run_log, salary_reports, screening,
-    survey_reports, trends_reports)
+    gold_reports, postings, postings_reports, remote, remote_reports, repos, repos_reports, run_log,
+    salary_reports, screening, survey_reports, trends_reports)
 from hiresignal.plans import warehouse as W
 from hiresignal.plans.survey_reports import upper_median
 
@@ -84,6 +84,12 @@ def same_rows(spark_rows, duck_rows):
     (gold_reports.gold_country_stats, gold_reports.GOLD_COUNTRY_STATS_SQL),
     (gold_reports.gold_company_stats, gold_reports.GOLD_COMPANY_STATS_SQL),
     (gold_reports.list_job_details, gold_reports.LIST_JOB_DETAILS_SQL),
+    (gold_reports.dim_calendar, gold_reports.DIM_CALENDAR_SQL),
+    (gold_reports.warehouse_counts, gold_reports.WAREHOUSE_COUNTS_SQL),
+    (repos.repo_search_decode, repos.REPO_SEARCH_DECODE_SQL),
+    (repos.repo_cap_per_technology, repos.REPO_CAP_PER_TECHNOLOGY_SQL),
+    (repos.repo_details_decode, repos.REPO_DETAILS_DECODE_SQL),
+    (remote.remote_feed_decode, remote.REMOTE_FEED_DECODE_SQL),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_matches_sql(spark, small_dir, odd_dir, which, query, sql):
