@@ -314,3 +314,69 @@ SELECT t.company, t.job_count, round_even(t.raw_quality, 2) AS avg_quality,
   coalesce(t.countries, []) AS countries
 FROM top t
 """
+
+
+def _top(table: str, group: str, value: str, n: int | None, where: str = "") -> str:
+    """Correlated list of the most frequent values of one group, ties by value."""
+    limit = f"[1:{n}]" if n else ""
+    cond = f"{value} IS NOT NULL" + (f" AND {where}" if where else "")
+    return (f"coalesce((SELECT list(v ORDER BY c DESC, v){limit} FROM (SELECT {value} AS v, count(*) AS c "
+            f"FROM {table} x WHERE x.{group} IS NOT DISTINCT FROM t.{group} AND {cond} GROUP BY 1)), [])")
+
+
+def _dist(table: str, group: str, value: str, n: int | None = None) -> str:
+    """Correlated map value -> count of one group (optionally the n most frequent)."""
+    limit = f"[1:{n}]" if n else ""
+    return (f"coalesce((SELECT map(list(v ORDER BY c DESC, v){limit}, list(c ORDER BY c DESC, v){limit}) FROM "
+            f"(SELECT {value} AS v, count(*) AS c FROM {table} x "
+            f"WHERE x.{group} IS NOT DISTINCT FROM t.{group} AND {value} IS NOT NULL GROUP BY 1)), MAP {{}})")
+
+
+POSTINGS_SUMMARY_SQL = SILVER_POSTINGS_SQL + """
+SELECT count(*) AS total_jobs, avg(data_quality_score) AS avg_quality, max(data_quality_score) AS max_quality,
+       min(data_quality_score) AS min_quality, avg(tech_count) AS avg_tech_count, max(tech_count) AS max_tech_count,
+       count(DISTINCT country_code) + max((country_code IS NULL)::INT) AS unique_countries,
+       count(DISTINCT company) + max((company IS NULL)::INT) AS unique_companies,
+       count(DISTINCT primary_technology) + max((primary_technology IS NULL)::INT) AS unique_technologies,
+       count(DISTINCT category) + max((category IS NULL)::INT) AS unique_categories,
+       (SELECT map(list(v), list(c)) FROM (SELECT coalesce(job_type, 'unknown') AS v, count(*) AS c
+                                          FROM postings GROUP BY 1)) AS job_type_distribution,
+       (SELECT list({'value': v, 'n': c} ORDER BY c DESC, v)[1:10] FROM (
+          SELECT country_code AS v, count(*) AS c FROM postings WHERE country_code IS NOT NULL GROUP BY 1))
+         AS top_countries
+FROM postings
+"""
+
+POSTINGS_COUNTRY_STATS_SQL = SILVER_POSTINGS_SQL + f"""
+, top AS (
+  SELECT country_code, count(*) AS job_count, round_even(avg(data_quality_score), 2) AS avg_quality,
+         count(DISTINCT company) AS unique_companies, round_even(avg(tech_count), 2) AS avg_tech_count
+  FROM postings GROUP BY 1 ORDER BY job_count DESC, country_code NULLS LAST LIMIT 20
+)
+SELECT t.*, {_top('postings', 'country_code', 'primary_technology', 1)}[1] AS top_technology,
+       {_top('postings', 'country_code', 'job_type', 1)}[1] AS top_job_type,
+       {_dist('postings', 'country_code', 'primary_technology', 5)} AS technology_distribution
+FROM top t
+"""
+
+POSTINGS_TECHNOLOGY_STATS_SQL = SILVER_POSTINGS_SQL + f"""
+, top AS (
+  SELECT primary_technology, count(*) AS job_count, round_even(avg(data_quality_score), 2) AS avg_quality,
+         count(DISTINCT country_code) AS unique_countries, round_even(avg(tech_count), 2) AS avg_tech_count
+  FROM postings GROUP BY 1 ORDER BY job_count DESC, primary_technology NULLS LAST LIMIT 20
+)
+SELECT t.*, {_dist('postings', 'primary_technology', "coalesce(job_type, 'unknown')")} AS job_type_distribution,
+       {_top('postings', 'primary_technology', 'country_code', 3)} AS top_countries
+FROM top t
+"""
+
+POSTINGS_JOB_TYPE_ANALYSIS_SQL = SILVER_POSTINGS_SQL + f"""
+, top AS (
+  SELECT job_type, count(*) AS job_count, round_even(avg(data_quality_score), 2) AS avg_quality,
+         round_even(avg(tech_count), 2) AS avg_tech_count, count(DISTINCT country_code) AS unique_countries
+  FROM postings GROUP BY 1
+)
+SELECT t.*, {_top('postings', 'job_type', 'primary_technology', 5)} AS top_technologies,
+       {_dist('postings', 'job_type', 'country_code', 5)} AS country_distribution
+FROM top t
+"""

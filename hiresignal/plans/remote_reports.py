@@ -340,3 +340,77 @@ SELECT row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 100) AS
 FROM matched
 WINDOW w AS (ORDER BY processed_date DESC, job_id)
 """
+
+
+def _remote_report_sqls() -> dict[str, str]:
+    from hiresignal.plans.postings_reports import _dist, _top
+
+    avg_salary = "nullif(round_even(avg(salary_avg), 2), 0)"
+    pairs = ("(SELECT list({{'value': v, 'n': c}} ORDER BY c DESC, v)[1:5] FROM (SELECT {col} AS v, count(*) AS c "
+             "FROM remote WHERE {col} IS NOT NULL GROUP BY 1))")
+    summary = SILVER_REMOTE_SQL + f"""
+SELECT count(*) AS total_jobs, count(DISTINCT job_title) AS unique_titles,
+       count(DISTINCT company_name) AS unique_companies, count(DISTINCT country_code) AS unique_countries,
+       count(*) FILTER (WHERE has_salary_info) AS jobs_with_salary, {avg_salary} AS avg_salary,
+       round_even(avg(data_quality_score), 2) AS avg_quality,
+       (SELECT map(list(v), list(c)) FROM (SELECT job_level_standardized AS v, count(*) AS c FROM remote
+                                          GROUP BY 1)) AS level_distribution,
+       (SELECT map(list(v), list(c)) FROM (SELECT job_type_standardized AS v, count(*) AS c FROM remote
+                                          GROUP BY 1)) AS type_distribution,
+       {pairs.format(col='country_code')} AS top_countries,
+       {pairs.format(col='company_name')} AS top_companies
+FROM remote
+"""
+    by_country = SILVER_REMOTE_SQL + f"""
+, top AS (
+  SELECT country_code, count(*) AS job_count, count(DISTINCT job_title) AS unique_titles,
+         count(DISTINCT company_name) AS unique_companies, {avg_salary} AS avg_salary,
+         round_even(avg(data_quality_score), 2) AS avg_quality,
+         count(*) FILTER (WHERE has_salary_info) AS jobs_with_salary
+  FROM remote GROUP BY 1 ORDER BY job_count DESC, country_code NULLS LAST LIMIT 10
+)
+SELECT t.*, {_top('remote', 'country_code', 'job_title', 1)}[1] AS most_common_title,
+       {_top('remote', 'country_code', 'company_name', 1)}[1] AS most_common_company,
+       {_dist('remote', 'country_code', 'job_level_standardized')} AS level_distribution
+FROM top t
+"""
+    job_analysis = SILVER_REMOTE_SQL + f"""
+, top AS (
+  SELECT job_title, count(*) AS job_count, count(DISTINCT country_code) AS unique_countries,
+         count(DISTINCT company_name) AS unique_companies, {avg_salary} AS avg_salary,
+         min(salary_min) AS lo, max(salary_max) AS hi, round_even(avg(data_quality_score), 2) AS avg_quality,
+         count(*) FILTER (WHERE has_salary_info) AS jobs_with_salary
+  FROM remote GROUP BY 1 ORDER BY job_count DESC, job_title NULLS LAST LIMIT 10
+)
+SELECT job_title, job_count, unique_countries, unique_companies, avg_salary,
+       {{'min': lo, 'max': hi, 'avg': avg_salary}} AS salary_range,
+       {_top('remote', 'job_title', 'country_code', 3)} AS top_countries,
+       {_top('remote', 'job_title', 'company_name', 3)} AS top_companies,
+       avg_quality, jobs_with_salary
+FROM top t
+"""
+    company = SILVER_REMOTE_SQL + f"""
+, top AS (
+  SELECT company_name, count(*) AS job_count, count(DISTINCT job_title) AS unique_titles,
+         count(DISTINCT country_code) AS unique_countries, {avg_salary} AS avg_salary,
+         round_even(avg(data_quality_score), 2) AS avg_quality,
+         count(*) FILTER (WHERE has_salary_info) AS jobs_with_salary
+  FROM remote GROUP BY 1 ORDER BY job_count DESC, company_name NULLS LAST LIMIT 10
+)
+SELECT company_name, job_count, unique_titles, unique_countries, avg_salary,
+       (SELECT list(v ORDER BY c DESC, v NULLS LAST)[1] FROM (
+          SELECT job_title AS v, count(*) AS c FROM remote x
+          WHERE x.company_name IS NOT DISTINCT FROM t.company_name GROUP BY 1)) AS most_common_title,
+       {_dist('remote', 'company_name', 'job_level_standardized')} AS level_distribution,
+       {_top('remote', 'company_name', 'country_code', 3)} AS top_countries,
+       avg_quality, jobs_with_salary
+FROM top t
+"""
+    return {"summary": summary, "by_country": by_country, "job_analysis": job_analysis, "company": company}
+
+
+_REMOTE_REPORTS = _remote_report_sqls()
+REMOTE_SUMMARY_SQL = _REMOTE_REPORTS["summary"]
+REMOTE_BY_COUNTRY_SQL = _REMOTE_REPORTS["by_country"]
+REMOTE_JOB_ANALYSIS_SQL = _REMOTE_REPORTS["job_analysis"]
+REMOTE_COMPANY_ANALYSIS_SQL = _REMOTE_REPORTS["company"]

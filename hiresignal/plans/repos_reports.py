@@ -263,3 +263,28 @@ SELECT row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 100) AS
 FROM matched
 WINDOW w AS (ORDER BY popularity_score DESC, id)
 """
+
+REPOS_SUMMARY_SQL = SILVER_REPOS_SQL + """
+SELECT count(*) AS total_repos, avg(stars_count) AS avg_stars, max(stars_count) AS max_stars,
+       min(stars_count) AS min_stars, avg(forks_count) AS avg_forks,
+       CAST(avg(popularity_score) AS DOUBLE) AS avg_popularity, avg(data_quality_score) AS avg_quality,
+       count(DISTINCT technology_normalized) + coalesce(max((technology_normalized IS NULL)::INT), 0)
+         AS unique_technologies,
+       (SELECT map(list(activity_level), list(n)) FROM (SELECT activity_level, count(*) AS n FROM repos GROUP BY 1))
+         AS activity_distribution
+FROM repos
+"""
+
+REPOS_TECHNOLOGY_STATS_SQL = SILVER_REPOS_SQL + """
+, top AS (
+  SELECT technology_normalized, count(*) AS repo_count, round_even(avg(stars_count), 2) AS avg_stars,
+         round_even(avg(forks_count), 2) AS avg_forks, round_even(avg(popularity_score), 2) AS avg_popularity,
+         CAST(sum(stars_count) AS BIGINT) AS total_stars, max(stars_count) AS max_stars
+  FROM repos GROUP BY 1 ORDER BY repo_count DESC, technology_normalized NULLS LAST LIMIT 20
+)
+SELECT t.*, (SELECT map(list(activity_level), list(n)) FROM (
+          SELECT activity_level, count(*) AS n FROM repos x
+          WHERE x.technology_normalized IS NOT DISTINCT FROM t.technology_normalized GROUP BY 1))
+       AS activity_distribution
+FROM top t
+"""

@@ -31,8 +31,12 @@ def duck(folder: str, sql: str) -> list[tuple]:
 
 
 def norm(value):
-    if isinstance(value, list):
-        return tuple(norm(v) for v in value)
+    if hasattr(value, "asDict"):
+        value = value.asDict()
+    if isinstance(value, dict):
+        return tuple(sorted(((k, norm(x)) for k, x in value.items()), key=repr))
+    if isinstance(value, (list, tuple)):
+        return tuple(norm(x) for x in value)
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, Decimal):
@@ -90,6 +94,16 @@ def same_rows(spark_rows, duck_rows):
     (repos.repo_cap_per_technology, repos.REPO_CAP_PER_TECHNOLOGY_SQL),
     (repos.repo_details_decode, repos.REPO_DETAILS_DECODE_SQL),
     (remote.remote_feed_decode, remote.REMOTE_FEED_DECODE_SQL),
+    (repos_reports.repos_summary, repos_reports.REPOS_SUMMARY_SQL),
+    (repos_reports.repos_technology_stats, repos_reports.REPOS_TECHNOLOGY_STATS_SQL),
+    (postings_reports.postings_summary, postings_reports.POSTINGS_SUMMARY_SQL),
+    (postings_reports.postings_country_stats, postings_reports.POSTINGS_COUNTRY_STATS_SQL),
+    (postings_reports.postings_technology_stats, postings_reports.POSTINGS_TECHNOLOGY_STATS_SQL),
+    (postings_reports.postings_job_type_analysis, postings_reports.POSTINGS_JOB_TYPE_ANALYSIS_SQL),
+    (remote_reports.remote_summary, remote_reports.REMOTE_SUMMARY_SQL),
+    (remote_reports.remote_by_country, remote_reports.REMOTE_BY_COUNTRY_SQL),
+    (remote_reports.remote_job_analysis, remote_reports.REMOTE_JOB_ANALYSIS_SQL),
+    (remote_reports.remote_company_analysis, remote_reports.REMOTE_COMPANY_ANALYSIS_SQL),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_matches_sql(spark, small_dir, odd_dir, which, query, sql):
