@@ -494,3 +494,17 @@ UNION ALL SELECT 'analysis_tech_activity', (SELECT count(*) FROM activity)
 UNION ALL SELECT 'analysis_job_details', (SELECT count(*) FROM jobs)
 UNION ALL SELECT 'bridge_job_technologies', (SELECT count(*) FROM links)
 """
+
+GOLD_MARKET_SUMMARY_SQL = WAREHOUSE_SQL + """
+SELECT count(*) AS total_jobs,
+       count(DISTINCT company_name) + max((company_name IS NULL)::INT) AS total_companies,
+       count(DISTINCT member_country_code) + max((member_country_code IS NULL)::INT) AS total_countries,
+       CAST(1 AS BIGINT) AS total_sources,
+       (SELECT count(DISTINCT technology_name) FROM activity) AS total_technologies,
+       coalesce(round_even(avg(salary_usd), 2), 0.0) AS avg_salary,
+       (SELECT map(list(v), list(c)) FROM (SELECT coalesce(job_type, 'unknown') AS v, count(*) AS c FROM jobs
+                                          GROUP BY 1)) AS job_type_distribution,
+       (SELECT map(list(v), list(c)) FROM (SELECT coalesce(seniority, 'unknown') AS v, count(*) AS c FROM jobs
+                                          GROUP BY 1)) AS seniority_distribution
+FROM jobs
+"""

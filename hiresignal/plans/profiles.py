@@ -101,3 +101,54 @@ def profile_remote(spark: SparkSession, data_dir: str) -> DataFrame:
     from hiresignal.plans.remote import remote_jobs_load
 
     return profile_remote_of(remote_jobs_load(spark, data_dir))
+
+
+def _profile_sqls() -> dict[str, str]:
+    from hiresignal.plans.postings_reports import SILVER_POSTINGS_SQL
+    from hiresignal.plans.remote_reports import SILVER_REMOTE_SQL
+    from hiresignal.plans.repos_reports import SILVER_REPOS_SQL
+
+    def top(facet: str, table: str, col: str, n: int | None, skip_null: bool = True) -> str:
+        where = f"WHERE {col} IS NOT NULL" if skip_null else ""
+        limit = f"ORDER BY n DESC, value NULLS LAST LIMIT {n}" if n else ""
+        return (f"SELECT * FROM (SELECT '{facet}' AS facet, CAST({col} AS VARCHAR) AS value, count(*) AS n, "
+                f"NULL::DOUBLE AS mean_quality FROM {table} {where} GROUP BY 2 {limit})")
+
+    def distinct(facet: str, col: str) -> str:
+        return (f"SELECT '{facet}', NULL, count(DISTINCT {col}) FILTER (WHERE {col} <> ''), NULL::DOUBLE "
+                f"FROM job_postings")
+
+    band = ("CASE WHEN data_quality_score >= 80 THEN 'high' WHEN data_quality_score >= 60 THEN 'medium' "
+            "ELSE 'low' END")
+    postings = SILVER_POSTINGS_SQL + f"""
+SELECT 'all' AS facet, NULL::VARCHAR AS value, count(*) AS n, round_even(avg(data_quality_score), 2) AS mean_quality
+FROM postings
+UNION ALL {top('country', 'postings', 'country_code', 10)}
+UNION ALL {top('technology', 'postings', 'primary_technology', 10)}
+UNION ALL {top('seniority', 'postings', 'job_type', None, skip_null=False)}
+UNION ALL {top('quality_band', 'postings', band, None)}
+UNION ALL {distinct('bronze_companies', 'company')}
+UNION ALL {distinct('bronze_locations', 'location')}
+UNION ALL {distinct('bronze_categories', 'category')}
+"""
+    repos = SILVER_REPOS_SQL + f"""
+SELECT 'all' AS facet, NULL::VARCHAR AS value, count(*) AS n, round_even(avg(data_quality_score), 2) AS mean_quality
+FROM repos
+UNION ALL SELECT 'distinct_technologies', NULL, count(DISTINCT technology_normalized), NULL FROM repos
+UNION ALL {top('technology', 'repos', 'technology_normalized', 10)}
+UNION ALL {top('activity_level', 'repos', 'activity_level', None)}
+UNION ALL {top('bronze_technology', '(SELECT * FROM sightings WHERE id IS NOT NULL)', 'technology', None, skip_null=False)}
+"""
+    remote = SILVER_REMOTE_SQL + f"""
+SELECT 'all' AS facet, NULL::VARCHAR AS value, count(*) AS n FROM remote
+UNION ALL SELECT 'with_salary', NULL, count(*) FILTER (WHERE has_salary_info) FROM remote
+UNION ALL SELECT facet, value, n FROM ({top('country', 'remote', 'country_code', 20)})
+"""
+    return {"postings": postings, "repos": repos, "remote": remote}
+
+
+# The load profiles in DuckDB SQL.
+_PROFILES = _profile_sqls()
+PROFILE_POSTINGS_SQL = _PROFILES["postings"]
+PROFILE_REPOS_SQL = _PROFILES["repos"]
+PROFILE_REMOTE_SQL = _PROFILES["remote"]

@@ -311,3 +311,49 @@ SELECT t.country_normalized, t.response_count, t.avg_salary,
             WHERE x.country_normalized = t.country_normalized), []) AS top_languages
 FROM top t
 """
+
+SURVEY_ROLE_STATS_SQL = SILVER_SURVEY_SQL + """
+, rows_ AS (SELECT * FROM survey WHERE primary_role IS NOT NULL)
+, top AS (
+  SELECT primary_role, count(*) AS response_count, round_even(avg(salary_usd_cleaned), 2) AS avg_salary,
+         list_sort(list(salary_usd_cleaned) FILTER (WHERE salary_usd_cleaned IS NOT NULL))
+           [count(salary_usd_cleaned) // 2 + 1] AS median_salary
+  FROM rows_ GROUP BY 1 ORDER BY response_count DESC, primary_role LIMIT 20
+), techs AS (
+  SELECT primary_role, value, count(*) AS n
+  FROM (SELECT primary_role, unnest(technologies_used) AS value FROM rows_) GROUP BY ALL
+), countries AS (
+  SELECT primary_role, country_normalized AS value, count(*) AS n FROM rows_
+  WHERE country_normalized IS NOT NULL GROUP BY ALL
+)
+SELECT t.*,
+  coalesce((SELECT list(value ORDER BY n DESC, value)[1:5] FROM techs x
+            WHERE x.primary_role = t.primary_role), []) AS top_technologies,
+  coalesce((SELECT list(value ORDER BY n DESC, value)[1:5] FROM countries x
+            WHERE x.primary_role = t.primary_role), []) AS top_countries
+FROM top t
+"""
+
+SURVEY_TECHNOLOGY_STATS_SQL = SILVER_SURVEY_SQL + """
+, with_stack AS (SELECT row_number() OVER () AS rid, * FROM survey WHERE len(technologies_used) > 0)
+, occurrences AS (
+  SELECT rid, primary_role, country_normalized, salary_usd_cleaned, unnest(technologies_used) AS item
+  FROM with_stack
+), usage AS (SELECT item, count(*) AS usage_count FROM occurrences GROUP BY item)
+, top AS (SELECT * FROM usage ORDER BY usage_count DESC, item LIMIT 30)
+, per AS (
+  SELECT DISTINCT item, rid, primary_role, country_normalized, salary_usd_cleaned FROM occurrences
+  WHERE item IN (SELECT item FROM top)
+)
+SELECT t.item AS technology, t.usage_count,
+  round_even(t.usage_count * 100.0 / (SELECT count(*) FROM with_stack), 2) AS percentage,
+  (SELECT round_even(avg(salary_usd_cleaned) FILTER (WHERE salary_usd_cleaned > 0), 2) FROM per
+   WHERE per.item = t.item) AS avg_salary,
+  coalesce((SELECT list(v ORDER BY c DESC, v)[1:3] FROM (SELECT primary_role AS v, count(*) AS c FROM per
+            WHERE per.item = t.item AND primary_role IS NOT NULL GROUP BY 1)), []) AS top_roles,
+  coalesce((SELECT list(v ORDER BY c DESC, v)[1:3] FROM (SELECT country_normalized AS v, count(*) AS c FROM per
+            WHERE per.item = t.item AND country_normalized IS NOT NULL GROUP BY 1)), []) AS top_countries,
+  (SELECT count(*) FROM usage) AS total_technologies,
+  (SELECT count(*) FROM with_stack) AS total_responses
+FROM top t
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hiresignal.operators.paging import with_position
 from hiresignal.plans import (
-    gold_reports, postings, postings_reports, remote, remote_reports, repos, repos_reports, run_log,
+    gold_reports, postings, postings_reports, profiles, remote, remote_reports, repos, repos_reports, run_log,
     salary_reports, screening, survey_reports, trends_reports)
 from hiresignal.plans import warehouse as W
 from hiresignal.plans.survey_reports import upper_median
@@ -104,6 +104,14 @@ def same_rows(spark_rows, duck_rows):
     (remote_reports.remote_by_country, remote_reports.REMOTE_BY_COUNTRY_SQL),
     (remote_reports.remote_job_analysis, remote_reports.REMOTE_JOB_ANALYSIS_SQL),
     (remote_reports.remote_company_analysis, remote_reports.REMOTE_COMPANY_ANALYSIS_SQL),
+    (salary_reports.salary_by_country, salary_reports.SALARY_BY_COUNTRY_SQL),
+    (salary_reports.salary_analysis, salary_reports.SALARY_ANALYSIS_SQL),
+    (survey_reports.survey_role_stats, survey_reports.SURVEY_ROLE_STATS_SQL),
+    (survey_reports.survey_technology_stats, survey_reports.SURVEY_TECHNOLOGY_STATS_SQL),
+    (profiles.profile_postings, profiles.PROFILE_POSTINGS_SQL),
+    (profiles.profile_repos, profiles.PROFILE_REPOS_SQL),
+    (profiles.profile_remote, profiles.PROFILE_REMOTE_SQL),
+    (gold_reports.gold_market_summary, gold_reports.GOLD_MARKET_SUMMARY_SQL),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_matches_sql(spark, small_dir, odd_dir, which, query, sql):
