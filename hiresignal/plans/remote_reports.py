@@ -414,3 +414,54 @@ REMOTE_SUMMARY_SQL = _REMOTE_REPORTS["summary"]
 REMOTE_BY_COUNTRY_SQL = _REMOTE_REPORTS["by_country"]
 REMOTE_JOB_ANALYSIS_SQL = _REMOTE_REPORTS["job_analysis"]
 REMOTE_COMPANY_ANALYSIS_SQL = _REMOTE_REPORTS["company"]
+
+
+def _salary_analysis_sql() -> str:
+    arms = " ".join(
+        f"WHEN salary_avg >= {lo}" + (f" AND salary_avg < {hi}" if hi is not None else "") + f" THEN '{label}'"
+        for lo, hi, label in SALARY_BANDS)
+    none = "NULL::VARCHAR[] AS countries, NULL::VARCHAR[] AS top_titles, NULL::VARCHAR[] AS top_companies, " \
+           "NULL::MAP(VARCHAR, BIGINT) AS level_distribution"
+
+    def best(section: str, col: str) -> str:
+        return (f"SELECT * FROM (SELECT '{section}', {col}, count(*), round_even(avg(salary_avg), 2), "
+                f"NULL::DECIMAL(15,2), NULL::DECIMAL(15,2), NULL::VARCHAR[], NULL::VARCHAR[], NULL::VARCHAR[], "
+                f"NULL::MAP(VARCHAR, BIGINT) FROM paid GROUP BY {col} "
+                f"ORDER BY avg(salary_avg) DESC NULLS LAST, {col} NULLS LAST LIMIT 10)")
+
+    def top(col: str) -> str:
+        return (f"coalesce((SELECT list(v ORDER BY c DESC, v)[1:5] FROM (SELECT {col} AS v, count(*) AS c "
+                f"FROM banded x WHERE x.band = s.band AND {col} IS NOT NULL GROUP BY 1)), [])")
+
+    return SILVER_REMOTE_SQL + f"""
+, paid AS (SELECT * FROM remote WHERE has_salary_info)
+, banded AS (SELECT *, CASE {arms} END AS band FROM paid)
+, band_stats AS (
+  SELECT band, count(*) AS job_count, round_even(avg(salary_avg), 2) AS avg_salary,
+         coalesce(list_sort(list(DISTINCT country_code) FILTER (WHERE country_code IS NOT NULL)), [])
+           AS countries
+  FROM banded WHERE band IS NOT NULL GROUP BY band
+)
+SELECT 'overall' AS section, NULL::VARCHAR AS value, count(*) AS job_count,
+       round_even(avg(salary_avg), 2) AS avg_salary, min(salary_min) AS min_salary, max(salary_max) AS max_salary,
+       {none}
+FROM paid
+UNION ALL
+SELECT 'band', s.band, s.job_count, s.avg_salary, NULL, NULL, s.countries, {top('job_title')},
+       {top('company_name')},
+       coalesce((SELECT map(list(v), list(c)) FROM (SELECT job_level_standardized AS v, count(*) AS c
+                 FROM banded x WHERE x.band = s.band GROUP BY 1)), MAP {{}})
+FROM band_stats s
+UNION ALL {best('title', 'job_title')}
+UNION ALL {best('country', 'country_code')}
+"""
+
+
+REMOTE_SALARY_ANALYSIS_SQL = _salary_analysis_sql()
+
+# The streaming remote load ends equal to the batch load: its columns in SQL.
+REMOTE_JOBS_STREAM_SQL = SILVER_REMOTE_SQL + """
+SELECT job_id, job_title, company_name, country_code, job_level_standardized, job_type_standardized,
+       salary_min, salary_max, salary_avg, has_salary_info, tags_count
+FROM remote
+"""

@@ -308,3 +308,20 @@ FROM shaped x
 
 
 TRENDS_TECH_ANALYSIS_SQL = _tech_analysis_sql()
+
+LIST_TRENDS_SQL = _SILVER_TRENDS_SQL + """
+, matched AS (
+  SELECT * FROM silver
+  WHERE contains(lower(keyword), 'java') AND lower(country_code) = 'de'
+    AND date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+)
+SELECT row_number() OVER w AS position, CAST(ceil(row_number() OVER w / 100) AS INTEGER) AS page,
+       count(*) OVER () AS total_count, date, keyword, country_code, search_frequency, data_quality_score,
+       CASE WHEN data_quality_score >= 80 THEN 'high' WHEN data_quality_score >= 60 THEN 'medium'
+            ELSE 'low' END AS quality_level,
+       CASE WHEN search_frequency >= 80 THEN 'viral' WHEN search_frequency >= 50 THEN 'high'
+            WHEN search_frequency >= 20 THEN 'medium' WHEN search_frequency > 0 THEN 'low'
+            ELSE 'minimal' END AS popularity_level
+FROM matched
+WINDOW w AS (ORDER BY date DESC, keyword, country_code)
+"""

@@ -112,6 +112,8 @@ def same_rows(spark_rows, duck_rows):
     (profiles.profile_repos, profiles.PROFILE_REPOS_SQL),
     (profiles.profile_remote, profiles.PROFILE_REMOTE_SQL),
     (gold_reports.gold_market_summary, gold_reports.GOLD_MARKET_SUMMARY_SQL),
+    (remote_reports.remote_salary_analysis, remote_reports.REMOTE_SALARY_ANALYSIS_SQL),
+    (trends_reports.list_trends, trends_reports.LIST_TRENDS_SQL),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_matches_sql(spark, small_dir, odd_dir, which, query, sql):
