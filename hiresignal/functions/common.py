@@ -112,3 +112,17 @@ def empty_counts() -> Column:
 
 def empty_pairs() -> Column:
     return F.array().cast("array<struct<value:string,n:bigint>>")
+
+
+def parse_period(text: Column) -> Column:
+    """A date from 'yyyy-MM-dd' or 'yyyy-MM' text (first of the month); else NULL."""
+    return F.coalesce(F.try_to_date(text, "yyyy-MM-dd"), F.try_to_date(text, "yyyy-MM"))
+
+
+def date_parts(d: Column) -> dict[str, Column]:
+    """Year, month and day of a date and its 'yyyy', 'yyyy-MM', 'yyyy-MM-dd' period labels."""
+    return {
+        "year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d),
+        "period_year": F.date_format(d, "yyyy"), "period_month": F.date_format(d, "yyyy-MM"),
+        "period_day": F.date_format(d, "yyyy-MM-dd"),
+    }

@@ -155,3 +155,28 @@ def insert_new_keys(table: VersionedTable, incoming: DataFrame, keys: Sequence[s
 def append_quarantine(path: str, rejects: DataFrame) -> None:
     """Append rejected rows to the quarantine table (one folder per reason)."""
     rejects.write.mode("append").partitionBy("reject_reason").parquet(path)
+
+
+def conform_to_schema(df: DataFrame, target, defaults: dict | None = None) -> DataFrame:
+    """Select the target's columns in its order, cast to its types.
+
+    Columns missing from ``df`` take the given default literal (or NULL);
+    extra columns are dropped.
+    """
+    defaults = defaults or {}
+    cols = []
+    for field in target.fields:
+        if field.name in df.columns:
+            value = F.col(f"`{field.name}`")
+        else:
+            value = F.lit(defaults.get(field.name))
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], mode: str = "append",
+               batch_size: int = 1000) -> None:
+    """Write a table to a database in batches of ``batch_size`` rows per insert."""
+    props = dict(properties)
+    props.setdefault("batchsize", str(batch_size))
+    df.write.jdbc(url, table, mode=mode, properties=props)
