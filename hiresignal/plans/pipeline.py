@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,19 +79,38 @@ def read_silver(spark: SparkSession, warehouse_dir: str) -> SilverTables:
 
 def run_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str,
                      as_of: dt.datetime = AS_OF) -> dict[str, str]:
-    """Land every source, run every silver load, then rebuild the warehouse."""
+    """Land every source, run every silver load, then rebuild the warehouse.
+
+    Loads writing different tables run concurrently; the loads that also
+    append to the shared quarantine table run one after another.
+    """
     written: dict[str, str] = {}
-    written["quarantine"] = screening.run_response_screening(spark, data_dir, warehouse_dir)
-    written["bronze_job_pages"] = crawl.run_job_page_extract(spark, data_dir, warehouse_dir)
-    written["silver_trends"] = trends.run_trends_load(spark, data_dir, warehouse_dir, as_of)
-    written.update({f"salary_{k}": v for k, v in
+
+    def quarantining() -> dict[str, str]:
+        out = {"quarantine": screening.run_response_screening(spark, data_dir, warehouse_dir)}
+        out.update({f"salary_{k}": v for k, v in
                     salary.run_salary_loads(spark, data_dir, warehouse_dir, as_of).items()})
-    written.update({f"repos_{k}": v for k, v in
-                    repos.run_repo_search_load(spark, data_dir, warehouse_dir, as_of).items()})
-    written.update({f"remote_{k}": v for k, v in
+        out.update({f"remote_{k}": v for k, v in
                     remote.run_remote_jobs_load(spark, data_dir, warehouse_dir, as_of).items()})
-    written["silver_survey"] = survey.run_survey_load(spark, data_dir, warehouse_dir, as_of)
-    written["silver_postings"] = postings.run_postings_load(spark, data_dir, warehouse_dir, as_of)
+        return out
+
+    tasks = {
+        "quarantining": quarantining,
+        "bronze_job_pages": lambda: crawl.run_job_page_extract(spark, data_dir, warehouse_dir),
+        "silver_trends": lambda: trends.run_trends_load(spark, data_dir, warehouse_dir, as_of),
+        "repos": lambda: {f"repos_{k}": v for k, v in
+                          repos.run_repo_search_load(spark, data_dir, warehouse_dir, as_of).items()},
+        "silver_survey": lambda: survey.run_survey_load(spark, data_dir, warehouse_dir, as_of),
+        "silver_postings": lambda: postings.run_postings_load(spark, data_dir, warehouse_dir, as_of),
+    }
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        for name, future in futures.items():
+            result = future.result()
+            if isinstance(result, dict):
+                written.update(result)
+            else:
+                written[name] = result
     gold = run_warehouse_build(spark, read_silver(spark, warehouse_dir), warehouse_dir, as_of)
     written.update({f"gold_{k}": v for k, v in gold.items()})
     return written
