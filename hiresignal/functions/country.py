@@ -32,7 +32,7 @@ def location_country_codes(locations: DataFrame, lookup: DataFrame) -> DataFrame
     lookup name nearest to it within edit distance 2 (ties by code);
     otherwise 'unknown'.
 
-    The lookup is a fixed reference list (tens of rows).  Fuzzy candidates
+    The lookup is a fixed list of countries (tens of rows).  Fuzzy candidates
     are found by an equi-join on name length (an edit distance of at most 2
     needs lengths within 2), so no location meets every country name.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row limit under which a reference table is broadcast to every task.
+# Row limit under which a fixed lookup table is broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
 
 

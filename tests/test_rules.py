@@ -1,4 +1,4 @@
-"""Column rules checked on small hand-built rows, odd values included."""
+"""Column rules checked on small hand-built rows, odd values included (all rows are made up)."""
 
 from __future__ import annotations
 
