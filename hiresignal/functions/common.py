@@ -126,3 +126,8 @@ def date_parts(d: Column) -> dict[str, Column]:
         "period_year": F.date_format(d, "yyyy"), "period_month": F.date_format(d, "yyyy-MM"),
         "period_day": F.date_format(d, "yyyy-MM-dd"),
     }
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal that does not depend on any time-zone setting."""
+    return F.to_timestamp_ntz(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))

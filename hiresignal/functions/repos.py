@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hiresignal.functions.common import col_, strip
+from hiresignal.functions.common import col_, ntz_literal, strip
 
 DEFAULT_CREATED = dt.datetime(2008, 1, 1)
 
@@ -30,17 +30,21 @@ def coerce_count(c: str | Column) -> Column:
 def parse_created(created_at: str | Column) -> Column:
     """ISO-8601 UTC text to a naive UTC timestamp; 2008-01-01 when unparseable."""
     c = col_(created_at)
-    parsed = F.coalesce(
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssX")),
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")),
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-    )
-    return F.coalesce(F.to_timestamp_ntz(parsed.cast("string")), F.lit(DEFAULT_CREATED).cast("timestamp_ntz"))
+    # A 'Z' suffix is parsed as a wall-clock time (already UTC); parsing and
+    # the cast back use the same session zone, so the wall clock is kept.
+    wall_clock = F.coalesce(*[
+        F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+        for fmt in ("yyyy-MM-dd'T'HH:mm:ss'Z'", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
+                    "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "yyyy-MM-dd'T'HH:mm:ss")])
+    # Other offsets name an instant: its session-zone wall clock moved to UTC.
+    with_offset = F.convert_timezone(
+        None, F.lit("UTC"), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).cast("timestamp_ntz"))
+    return F.coalesce(wall_clock, with_offset, ntz_literal(DEFAULT_CREATED))
 
 
 def days_since(created: Column, as_of: dt.datetime) -> Column:
     """Whole days elapsed from ``created`` to ``as_of``, at least 0."""
-    days = F.timestamp_diff("DAY", created, F.lit(as_of).cast("timestamp_ntz"))
+    days = F.timestamp_diff("DAY", created, ntz_literal(as_of))
     return F.greatest(days, F.lit(0)).cast("int")
 
 

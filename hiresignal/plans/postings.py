@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiresignal.functions import postings as fp
-from hiresignal.functions.common import nan_text_to_null, stable_id, strip_or_unknown
+from hiresignal.functions.common import nan_text_to_null, ntz_literal, stable_id, strip_or_unknown
 from hiresignal.functions.country import location_country_codes as resolve_locations
 from hiresignal.operators.dedup import keep_earliest
 from hiresignal.session import AS_OF
@@ -53,7 +53,7 @@ def build_postings(postings: DataFrame, lookup: DataFrame, as_of: dt.datetime =
         fp.posting_quality(F.col("job_title"), F.col("company"), F.col("country_code"),
                            F.col("tech_count")).alias("data_quality_score"),
         stable_id("url").alias("id"),
-        F.lit(as_of).cast("timestamp_ntz").alias("processed_at"))
+        ntz_literal(as_of).alias("processed_at"))
     finished = scored.withColumns({c: nan_text_to_null(F.col(c)) for c in _TEXT_COLUMNS})
     return finished.select(*SILVER_COLUMNS)
 

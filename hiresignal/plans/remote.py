@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiresignal.functions import remote as fm
+from hiresignal.functions.common import ntz_literal
 from hiresignal.operators.dedup import keep_latest
 from hiresignal.session import AS_OF
 from hiresignal.sources import responses as R
@@ -55,7 +56,7 @@ def standardize(listings: DataFrame, as_of: dt.datetime = AS_OF, keep_order: boo
         F.col("tags").alias("job_tags"),
         F.coalesce(F.size("tags"), F.lit(0)).cast("int").alias("tags_count"),
         (lo.isNotNull() | hi.isNotNull()).alias("has_salary_info"),
-        F.lit(as_of).cast("timestamp_ntz").alias("processed_date"),
+        ntz_literal(as_of).alias("processed_date"),
         F.lit(100).alias("data_quality_score"),
         *([F.struct(*VERSION_ORDER).alias("_version")] if keep_order else []))
     return out

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiresignal.functions import repos as fr
+from hiresignal.functions.common import ntz_literal
 from hiresignal.operators.dedup import keep_earliest, keep_latest
 from hiresignal.session import AS_OF
 from hiresignal.sources import responses as R
@@ -78,7 +79,7 @@ def build_repos(sightings: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     return scored.select(
         *[c for c in scored.columns],
         fr.activity_level(F.col("activity_score")).alias("activity_level"),
-        F.lit(as_of).cast("timestamp_ntz").alias("processed_at"),
+        ntz_literal(as_of).alias("processed_at"),
         fr.repo_quality(F.col("days_since_creation"), F.col("popularity_score"),
                         F.col("name_cleaned")).alias("data_quality_score"),
     ).select(*SILVER_COLUMNS)

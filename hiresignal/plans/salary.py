@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiresignal import rules
-from hiresignal.functions.common import map_lookup, stable_id
+from hiresignal.functions.common import map_lookup, ntz_literal, stable_id
 from hiresignal.operators.dedup import keep_latest
 from hiresignal.session import AS_OF
 from hiresignal.sources import responses as R
@@ -44,7 +44,7 @@ def build_salary_history(responses: DataFrame, as_of: dt.datetime = AS_OF) -> Da
     return latest.select(
         stable_id(*HISTORY_KEY).alias("id"), "date", "job_title", "country_code",
         F.col("average_salary").cast("decimal(15,2)").alias("average_salary"),
-        F.lit(as_of).cast("timestamp_ntz").alias("processed_at"),
+        ntz_literal(as_of).alias("processed_at"),
         F.lit(85).alias("data_quality_score"))
 
 
@@ -62,7 +62,7 @@ def build_salary_histogram(responses: DataFrame, as_of: dt.datetime = AS_OF) ->
     return latest.select(
         stable_id(*HISTOGRAM_KEY).alias("id"), "date", "job_title", "country_code",
         "salary_range", F.col("job_count").cast("bigint").alias("job_count"),
-        F.lit(as_of).cast("timestamp_ntz").alias("processed_at"),
+        ntz_literal(as_of).alias("processed_at"),
         F.lit(80).alias("data_quality_score"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiresignal.functions import survey as fs
-from hiresignal.functions.common import nan_text_to_null, stable_id
+from hiresignal.functions.common import nan_text_to_null, ntz_literal, stable_id
 from hiresignal.session import AS_OF
 from hiresignal.sources.sinks import VersionedTable, replace_partitions
 from hiresignal.sources.tables import read_table
@@ -60,7 +60,7 @@ def build_survey(answers: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     scored = base.select(
         "*",
         fs.salary_band(F.col("salary_usd_cleaned")).alias("salary_range"),
-        F.lit(as_of).cast("timestamp_ntz").alias("processed_at"),
+        ntz_literal(as_of).alias("processed_at"),
         fs.survey_quality(F.col("salary_usd_cleaned"), F.col("technologies_used"),
                           F.col("country_normalized"), F.col("primary_role")).alias("data_quality_score"))
     single_nan = (F.size("technologies_used") == 1) & (F.lower(F.get("technologies_used", 0)) == "nan")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresignal.functions.common import stable_id
+from hiresignal.functions.common import ntz_literal, stable_id
 from hiresignal.operators.dedup import keep_latest
 from hiresignal.operators.filters import drop_sparse_rows
 from hiresignal.session import AS_OF
@@ -36,7 +36,7 @@ def prepare_points(points: DataFrame) -> DataFrame:
 def finish(rows: DataFrame, as_of: dt.datetime = AS_OF, keep: list[str] | None = None) -> DataFrame:
     return rows.select(
         stable_id(*KEY).alias("id"), "date", "keyword", "country_code", "search_frequency",
-        F.lit(as_of).cast("timestamp_ntz").alias("processed_at"),
+        ntz_literal(as_of).alias("processed_at"),
         F.lit(QUALITY).alias("data_quality_score"), *(keep or []))
 
 

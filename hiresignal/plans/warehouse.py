@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiresignal import rules
-from hiresignal.functions.common import map_lookup, stable_id, strip
+from hiresignal.functions.common import map_lookup, ntz_literal, stable_id, strip
 from hiresignal.operators.joins import runtime_sized
 from hiresignal.operators.staging import stage
 from hiresignal.session import AS_OF
@@ -292,7 +292,7 @@ def _activity_defaults(as_of: dt.datetime) -> dict[str, Column]:
         "avg_salary_usd": F.lit(None).cast("decimal(15,2)"),
         "avg_developer_salary": F.lit(None).cast("decimal(15,2)"),
         "popularity_score": F.lit(0).cast("decimal(15,2)"),
-        "created_at": F.lit(as_of).cast("timestamp_ntz"),
+        "created_at": ntz_literal(as_of),
     }
 
 
@@ -357,7 +357,7 @@ def job_details(silver: SilverTables, countries: DataFrame, companies: DataFrame
         F.lit(None).cast("string").alias("salary_range"), job_type.alias("job_type"),
         _seniority(F.col("job_type")).alias("seniority"),
         F.lit(None).cast("decimal(15,2)").alias("salary_usd"), "data_quality_score",
-        F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
+        ntz_literal(as_of).alias("created_at"),
         F.col("primary_technology"))
 
 

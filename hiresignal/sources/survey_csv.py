@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiresignal import rules
+from hiresignal.functions.common import ntz_literal
 
 SURVEY_FIELDS = [field for field, _ in rules.SURVEY_HEADER_ALIASES]
 
@@ -55,7 +56,7 @@ def harmonize(raw: DataFrame, survey_year: int, collected_at: dt.datetime) -> Da
             value = value.cast("string").try_cast("double") if source else F.lit(None).cast("double")
         cols.append(value.alias(field))
     return raw.select(F.lit(survey_year).cast("int").alias("survey_year"), *cols,
-                      F.lit(collected_at).cast("timestamp_ntz").alias("collected_at"))
+                      ntz_literal(collected_at).alias("collected_at"))
 
 
 def coverage(raw: DataFrame) -> dict[str, object]:
