@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiresignal.llm.chunks import Words, chunked, n_parts, numbers, part_bounds
+from hiresignal.llm.chunks import Words, chunked, n_parts, numbers, packed, part_bounds, unpacked
 
 # Longest n-gram.
 ORDER = 2
@@ -72,13 +72,13 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             keys, which = np.unique(grams, return_inverse=True)
             counts = np.bincount(which, learned[words.row[starts]], len(keys)).astype(np.uint32)
             bounds = part_bounds(keys, parts)
-            rows += [(table["chunk"][0].as_py(), part, size, keys[a:b].tobytes(), counts[a:b].tobytes())
+            rows += [(table["chunk"][0].as_py(), part, size, packed(keys[a:b]), counts[a:b].tobytes())
                      for part, (a, b) in enumerate(zip(bounds, bounds[1:]))]
         return pa.table(dict(zip(("chunk", "part", "size", "keys", "counts"), zip(*rows))))
 
     def add_up(table: pa.Table) -> pa.Table:
         """What all chunks counted, for each chunk's own n-grams, and the part's training tokens and distinct ones."""
-        asked, counted = numbers(table["keys"]), numbers(table["counts"], np.uint32)
+        asked, counted = unpacked(table["keys"]), numbers(table["counts"], np.uint32)
         keys, which = np.unique(np.concatenate(asked), return_inverse=True)
         sums = np.bincount(which, np.concatenate(counted), len(keys)).astype(np.int64)
         answers = np.split(sums[which], np.cumsum([len(a) for a in asked])[:-1])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hiresignal.llm.texts import hash_words, identified, rolling_hashes
 
-CHUNKS_PER_PARTITION = 4
+CHUNKS_PER_PARTITION = 2
 
 
 def n_parts(df: DataFrame) -> int:
@@ -48,6 +48,16 @@ def numbers(column: pa.ChunkedArray, kind=np.uint64) -> list[np.ndarray]:
     return [np.frombuffer(value, kind) for value in column.to_pylist()]
 
 
+def packed(sorted_keys: np.ndarray) -> bytes:
+    """Keys with their highest bytes first, then the next ones, and so on; those of sorted keys compress well."""
+    return sorted_keys.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(value, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64)
+            for value in column.to_pylist()]
+
+
 class Words:
     """The words of a chunk's texts, hashed and laid end to end."""
 
