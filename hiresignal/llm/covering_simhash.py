@@ -96,6 +96,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     marked = stage(fingerprints(docs, shingle_words), "fingerprints")
     nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null")
     groups = connected_components(fingerprint_links(nodes, radius))
-    named = nodes.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    # Written out, so that Spark can split the next join where many documents share a fingerprint.
+    named = stage(nodes.join(groups, "node", "left").select(
+        "fingerprint", F.coalesce("component", "node").alias("component_id")), "fingerprint-groups")
     return marked.join(named, "fingerprint", "left").select("doc_id", "text_id", "fingerprint", "component_id")
