@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hiresignal import rules
 from hiresignal.functions.common import first_contained, strip
-from hiresignal.operators.joins import broadcast_if_small
 
 MAX_EDIT_DISTANCE = 2
 
@@ -45,7 +44,6 @@ def location_country_codes(locations: DataFrame, lookup: DataFrame) -> DataFrame
         F.lower(strip(F.element_at(F.split(loc, ","), -1))).alias("tail"))
 
     leftovers = staged.where(F.col("by_name").isNull()).select("location", "tail")
-    lookup = broadcast_if_small(lookup)
     exact_names = _lookup_names(lookup, ["alpha_2", "alpha_3", "name", "official_name", "common_name"])
     exact = (leftovers.join(exact_names, F.col("tail") == F.col("name_lc"))
              .groupBy("location")

@@ -35,7 +35,7 @@ def parse_created(created_at: str | Column) -> Column:
     wall_clock = F.coalesce(*[
         F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
         for fmt in ("yyyy-MM-dd'T'HH:mm:ss'Z'", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
-                    "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "yyyy-MM-dd'T'HH:mm:ss")])
+                    "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd")])
     # Other offsets name an instant: its session-zone wall clock moved to UTC.
     with_offset = F.convert_timezone(
         None, F.lit("UTC"), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).cast("timestamp_ntz"))

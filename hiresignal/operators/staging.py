@@ -6,11 +6,9 @@ it once as Parquet into the shared staging folder and reads it back, which
 also cuts its lineage: a lost executor recomputes from the staged files, not
 from the raw inputs.
 
-The folder is ``spark.hiresignal.staging.dir`` when set ('off' disables
-staging), else a folder under
+The folder is ``spark.hiresignal.staging.dir`` when set, else a folder under
 the cluster's ``spark.checkpoint.dir``.  A local-mode session with neither
-uses one temporary folder per process; elsewhere staging is skipped and the
-plan stays whole.
+uses one temporary folder per process; a cluster must name one.
 """
 
 from __future__ import annotations
@@ -26,10 +24,8 @@ STAGING_SETTING = "spark.hiresignal.staging.dir"
 _local_fallback: dict[str, str] = {}
 
 
-def staging_dir(spark: SparkSession) -> str | None:
+def staging_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(STAGING_SETTING, None)
-    if configured == "off":
-        return None
     if configured:
         return configured.rstrip("/")
     shared = checkpoint_dir(spark)
@@ -40,15 +36,12 @@ def staging_dir(spark: SparkSession) -> str | None:
         if app not in _local_fallback:
             _local_fallback[app] = tempfile.mkdtemp(prefix="hiresignal-staging-")
         return _local_fallback[app]
-    return None
+    raise ValueError(f"set spark.checkpoint.dir or {STAGING_SETTING} to a folder that all executors share")
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet and return a scan of the written files."""
     spark = df.sparkSession
-    root = staging_dir(spark)
-    if root is None:
-        return df
-    path = f"{root}/{name}-{uuid.uuid4().hex}"
+    path = f"{staging_dir(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

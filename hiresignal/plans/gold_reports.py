@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hiresignal.functions.common import half_even_mean
 from hiresignal.operators.filters import filter_by_params
-from hiresignal.operators.joins import runtime_sized
 from hiresignal.operators.paging import with_position
 from hiresignal.operators.ranking import top_values, value_counts
 from hiresignal.plans.warehouse import (
@@ -92,7 +91,7 @@ def warehouse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- load reports ---------------------------------------------------------
 
 def _activity_with_tech(wh: Warehouse, how: str = "inner") -> DataFrame:
-    techs = runtime_sized(wh.dim_technology.select("id_technology", "technology_name", "technology_type"))
+    techs = wh.dim_technology.select("id_technology", "technology_name", "technology_type")
     return wh.activity().join(techs, "id_technology", how)
 
 
@@ -112,7 +111,7 @@ def top_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_job_countries_of(wh: Warehouse, limit: int = 5) -> DataFrame:
     jobs = wh.job_details.where(F.col("id_country").isNotNull())
     per = jobs.groupBy("id_country").agg(F.count(F.lit(1)).alias("job_count"))
-    named = per.join(runtime_sized(wh.dim_country.select("id_country", "country_code", "country_name")),
+    named = per.join(wh.dim_country.select("id_country", "country_code", "country_name"),
                      "id_country")
     return named.orderBy(F.col("job_count").desc(), F.col("country_name").asc(), F.col("country_code").asc()) \
         .limit(limit).select("country_code", "country_name", "job_count")
@@ -209,7 +208,7 @@ def country_stats_of(wh: Warehouse, limit: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("job_count"),
         F.count_distinct("id_company").alias("company_count"),
         F.coalesce(half_even_mean(F.col("salary_usd")), F.lit(0.0)).alias("avg_salary"))
-    names = runtime_sized(wh.dim_country.select("id_country", "country_name"))
+    names = wh.dim_country.select("id_country", "country_name")
     top = per.join(names, "id_country").orderBy(F.col("job_count").desc(), F.col("country_name").asc()) \
         .limit(limit)
     activity = _activity_with_tech(wh).where(F.col("id_country").isNotNull())
@@ -229,7 +228,7 @@ def gold_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_stats_of(wh: Warehouse, min_jobs: int = 2, limit: int = 20) -> DataFrame:
     jobs = wh.job_details.where(F.col("id_company").isNotNull())
     named = (jobs.join(wh.dim_company.select("id_company", "company_name"), "id_company", "left")
-             .join(runtime_sized(wh.dim_country.select("id_country", "country_name")), "id_country", "left"))
+             .join(wh.dim_country.select("id_country", "country_name"), "id_country", "left"))
     per = named.groupBy("company_name").agg(
         F.count(F.lit(1)).alias("job_count"),
         F.coalesce(half_even_mean(F.col("salary_usd")), F.lit(0.0)).alias("avg_salary"),
@@ -252,11 +251,11 @@ def gold_company_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_tech_activity_of(wh: Warehouse, technology_type: str | None = "language", year: int | None = 2024,
                           country: str | None = None, technology: str | None = None) -> DataFrame:
     rows = (wh.activity()
-            .join(runtime_sized(wh.dim_country.select("id_country", "country_name", "country_code")),
+            .join(wh.dim_country.select("id_country", "country_name", "country_code"),
                   "id_country", "left")
-            .join(runtime_sized(wh.dim_technology.select("id_technology", "technology_name",
-                                                              "technology_type")), "id_technology", "left")
-            .join(runtime_sized(wh.dim_data_source.select("id_source", "source_name")), "id_source", "left"))
+            .join(wh.dim_technology.select("id_technology", "technology_name",
+                                                              "technology_type"), "id_technology", "left")
+            .join(wh.dim_data_source.select("id_source", "source_name"), "id_source", "left"))
     filtered = filter_by_params(rows, {
         "technology_type": ("exact", technology_type),
         "date_key": ("year", year),
@@ -278,9 +277,9 @@ def list_tech_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_job_details_of(wh: Warehouse, job_title: str | None = "engineer", seniority: str | None = "senior",
                         job_type: str | None = None, company: str | None = None) -> DataFrame:
     rows = (wh.job_details
-            .join(runtime_sized(wh.dim_country.select("id_country", "country_name")), "id_country", "left")
+            .join(wh.dim_country.select("id_country", "country_name"), "id_country", "left")
             .join(wh.dim_company.select("id_company", "company_name"), "id_company", "left")
-            .join(runtime_sized(wh.dim_job_role.select("id_job_role", "role_title", "role_type")),
+            .join(wh.dim_job_role.select("id_job_role", "role_title", "role_type"),
                   "id_job_role", "left"))
     filtered = filter_by_params(rows, {
         "job_title": ("icontains", job_title),

@@ -123,7 +123,7 @@ def time_series_of(silver: DataFrame, group_by: str = "month") -> DataFrame:
 
 def postings_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting counts, quality and spread per processing month."""
-    return time_series_of(stage(postings_load(spark, data_dir), "silver_postings"))
+    return time_series_of(postings_load(spark, data_dir))
 
 
 _COMPANY_SORTS = {"job_count": "job_count", "quality": "_avg_quality", "tech_diversity": "unique_technologies"}
@@ -182,7 +182,7 @@ def list_postings_of(silver: DataFrame, country_code: str | None = "DE", technol
 
 def list_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of German postings mentioning Python with 2-5 technologies."""
-    return list_postings_of(stage(postings_load(spark, data_dir), "silver_postings"))
+    return list_postings_of(postings_load(spark, data_dir))
 
 
 def _silver_postings_sql() -> str:
@@ -380,3 +380,22 @@ SELECT t.*, {_top('postings', 'job_type', 'primary_technology', 5)} AS top_techn
        {_dist('postings', 'job_type', 'country_code', 5)} AS country_distribution
 FROM top t
 """
+
+
+def technology_pairs_of(silver: DataFrame) -> DataFrame:
+    """Jobs that list two technologies together, and how far they exceed what chance would give (lift)."""
+    listed = silver.select(F.array_sort(F.array_distinct(F.array_compact("technologies"))).alias("listed"))
+    jobs = listed.select(F.explode("listed").alias("technology")).groupBy("technology").agg(F.count("*").alias("jobs"))
+    pairs = (listed.select("listed", F.posexplode("listed").alias("at", "technology_a"))
+             .select("technology_a", F.explode(F.expr("slice(listed, at + 2, size(listed))")).alias("technology_b"))
+             .groupBy("technology_a", "technology_b").agg(F.count("*").alias("jobs_both")))
+    return (pairs.join(jobs.select(F.col("technology").alias("technology_a"), F.col("jobs").alias("jobs_a")), "technology_a")
+            .join(jobs.select(F.col("technology").alias("technology_b"), F.col("jobs").alias("jobs_b")), "technology_b")
+            .crossJoin(silver.agg(F.count("*").alias("n")))  # one row
+            .select("technology_a", "technology_b", "jobs_both", "jobs_a", "jobs_b",
+                    (F.col("jobs_both").cast("double") * F.col("n") / (F.col("jobs_a").cast("double") * F.col("jobs_b"))).alias("lift")))
+
+
+def technology_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which technologies employers ask for together."""
+    return technology_pairs_of(stage(postings_load(spark, data_dir), "silver_postings"))

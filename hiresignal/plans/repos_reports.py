@@ -10,7 +10,7 @@ from hiresignal.operators.filters import filter_by_params
 from hiresignal.operators.paging import with_position
 from hiresignal.operators.staging import stage
 from hiresignal.operators.ranking import distribution, join_on_group, value_counts
-from hiresignal.plans.repos import repo_search_load
+from hiresignal.plans.repos import repo_search_decode, repo_search_load
 
 LEVEL_ORDER = ["low", "medium", "high"]
 
@@ -75,7 +75,7 @@ def activity_analysis_of(silver: DataFrame) -> DataFrame:
 
 def repos_activity_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and means per activity level, in low/medium/high order."""
-    return activity_analysis_of(stage(repo_search_load(spark, data_dir), "silver_repos"))
+    return activity_analysis_of(repo_search_load(spark, data_dir))
 
 
 def time_series_of(silver: DataFrame, group_by: str = "month", technology: str | None = None) -> DataFrame:
@@ -92,7 +92,7 @@ def time_series_of(silver: DataFrame, group_by: str = "month", technology: str |
 
 def repos_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository counts and mean stars and popularity per creation month."""
-    return time_series_of(stage(repo_search_load(spark, data_dir), "silver_repos"))
+    return time_series_of(repo_search_load(spark, data_dir))
 
 
 _SORTS = {"popularity": "popularity_score", "stars": "stars_count", "forks": "forks_count"}
@@ -109,7 +109,7 @@ def popular_of(silver: DataFrame, limit: int = 20, sort_by: str = "popularity")
 
 def repos_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most popular repositories."""
-    return popular_of(stage(repo_search_load(spark, data_dir), "silver_repos"))
+    return popular_of(repo_search_load(spark, data_dir))
 
 
 LOOKUP_COLUMNS = [
@@ -153,7 +153,7 @@ def list_repos_of(silver: DataFrame, technology: str | None = "py", activity_lev
 
 def list_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of highly active repositories of 'py' technologies with 100+ stars."""
-    return list_repos_of(stage(repo_search_load(spark, data_dir), "silver_repos"))
+    return list_repos_of(repo_search_load(spark, data_dir))
 
 
 def _silver_repos_sql() -> str:
@@ -288,3 +288,21 @@ SELECT t.*, (SELECT map(list(activity_level), list(n)) FROM (
        AS activity_distribution
 FROM top t
 """
+
+
+def star_growth_of(sightings: DataFrame) -> DataFrame:
+    """Stars gained between each repository's first and last sighting, for those seen at more than one time."""
+    seen = F.struct("collected_at", "response_id", "position", "stars_count", "name", "technology")
+    ends = sightings.where("stars_count >= 0").groupBy("id").agg(F.min(seen).alias("first"), F.max(seen).alias("last"))
+    days = F.timestamp_diff("MICROSECOND", F.col("first.collected_at"), F.col("last.collected_at")) / F.lit(86_400_000_000)
+    gained = (F.col("last.stars_count") - F.col("first.stars_count")).cast("bigint")
+    return ends.where("first.collected_at <> last.collected_at").select(
+        "id", "last.name", "last.technology", F.col("first.collected_at").alias("first_seen"),
+        F.col("last.collected_at").alias("last_seen"), F.col("first.stars_count").cast("bigint").alias("first_stars"),
+        F.col("last.stars_count").cast("bigint").alias("last_stars"), gained.alias("stars_gained"),
+        (gained / days).alias("stars_per_day"))
+
+
+def repo_star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast repositories gain stars, to find technologies on the rise."""
+    return star_growth_of(repo_search_decode(spark, data_dir))

@@ -11,6 +11,7 @@ from hiresignal.functions import survey as fs
 from hiresignal.functions.common import nan_text_to_null, ntz_literal, stable_id
 from hiresignal.session import AS_OF
 from hiresignal.sources.sinks import VersionedTable, replace_partitions
+from hiresignal.sources.survey_csv import harmonize_records
 from hiresignal.sources.tables import read_table
 
 SILVER_COLUMNS = [
@@ -80,3 +81,8 @@ def run_survey_load(spark: SparkSession, data_dir: str, warehouse_dir: str,
     table = VersionedTable(spark, f"{warehouse_dir}/silver/survey")
     incoming = build_survey(read_table(spark, data_dir, "survey_responses"), as_of)
     return table.commit(replace_partitions(table.read(incoming.schema), incoming, "survey_year"))
+
+
+def survey_csv_harmonize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of every landed survey file, whatever its year, on one schema."""
+    return harmonize_records(read_table(spark, data_dir, "survey_records"))

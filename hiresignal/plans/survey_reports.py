@@ -75,15 +75,15 @@ def survey_role_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def technology_stats_of(silver: DataFrame, limit: int = 30) -> DataFrame:
-    with_stack = silver.where(F.size("technologies_used") > 0).withColumn("_rid", F.col("id"))
-    occurrences = _items(with_stack, ["_rid", "primary_role", "country_normalized", "salary_usd_cleaned"])
+    with_stack = silver.where(F.size("technologies_used") > 0)
+    occurrences = _items(with_stack, [])
     usage = occurrences.groupBy("item").agg(F.count(F.lit(1)).alias("usage_count"))
     responses_total = with_stack.agg(F.count(F.lit(1)).alias("total_responses"))
     tech_total = usage.agg(F.count(F.lit(1)).alias("total_technologies"))
     top = usage.orderBy(F.col("usage_count").desc(), F.col("item").asc()).limit(limit)
     # Responses containing the item, each counted once.
-    per_response = occurrences.select("item", "_rid", "primary_role", "country_normalized",
-                                      "salary_usd_cleaned").dropDuplicates(["item", "_rid"])
+    per_response = _items(with_stack.withColumn("technologies_used", F.array_distinct("technologies_used")),
+                          ["primary_role", "country_normalized", "salary_usd_cleaned"])
     per_response = per_response.join(top.select("item"), "item", "left_semi")
     salary = per_response.groupBy("item").agg(
         half_even_mean(F.when(F.col("salary_usd_cleaned") > 0, F.col("salary_usd_cleaned"))).alias("avg_salary"))
@@ -178,7 +178,7 @@ def list_survey_of(silver: DataFrame, years: tuple | None = (2022, 2024), langua
 
 def list_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of 2022-2024 Python responses earning 50,000-150,000."""
-    return list_survey_of(stage(survey_load(spark, data_dir), "silver_survey"))
+    return list_survey_of(survey_load(spark, data_dir))
 
 
 def _silver_survey_sql() -> str:

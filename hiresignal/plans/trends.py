@@ -13,6 +13,7 @@ from hiresignal.operators.filters import drop_sparse_rows
 from hiresignal.session import AS_OF
 from hiresignal.sources.sinks import VersionedTable, upsert
 from hiresignal.sources.tables import read_table
+from hiresignal.sources.wide_frames import decode_search_frames
 
 KEY = ["keyword", "country_code", "date"]
 QUALITY = 90
@@ -77,3 +78,8 @@ def read_silver_trends(spark: SparkSession, warehouse_dir: str) -> DataFrame | N
     table = VersionedTable(spark, f"{warehouse_dir}/silver/trends")
     df = table.read()
     return None if df is None else df.select(*COLUMNS)
+
+
+def search_interest_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily search interest per keyword and country from the frames as they were fetched."""
+    return decode_search_frames(read_table(spark, data_dir, "search_frames"))

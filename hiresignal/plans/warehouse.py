@@ -6,7 +6,7 @@ Surrogate ids are hashes of member spellings or silver keys, so a rebuild
 over the same silver tables gives the same ids and never duplicates rows.
 
 Small dimensions (countries, technologies, roles, sources) are joined by
-broadcast after a size check; the company dimension grows with the data and
+broadcast by Spark where it is small; the company dimension grows with the data and
 is left to a shuffle join (AQE may still broadcast it at run time).
 """
 
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from hiresignal import rules
 from hiresignal.functions.common import map_lookup, ntz_literal, stable_id, strip
-from hiresignal.operators.joins import runtime_sized
 from hiresignal.operators.staging import stage
 from hiresignal.session import AS_OF
 
@@ -303,8 +302,8 @@ def _lookup(dim: DataFrame, name_col: str, id_col: str, prefix: str) -> DataFram
 
 def search_activity(silver: SilverTables, countries: DataFrame, techs: DataFrame,
                     as_of: dt.datetime = AS_OF) -> DataFrame:
-    c = runtime_sized(_lookup(countries, "country_code", "id_country", "c"))
-    t = runtime_sized(_lookup(techs, "technology_name", "id_technology", "t"))
+    c = _lookup(countries, "country_code", "id_country", "c")
+    t = _lookup(techs, "technology_name", "id_technology", "t")
     rows = silver.trends.join(c, member_key("country_code") == F.col("c_key")) \
         .join(t, member_key("keyword") == F.col("t_key"))
     base = _activity_defaults(as_of)
@@ -320,7 +319,7 @@ def search_activity(silver: SilverTables, countries: DataFrame, techs: DataFrame
 
 
 def repo_activity(silver: SilverTables, techs: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
-    t = runtime_sized(_lookup(techs, "technology_name", "id_technology", "t"))
+    t = _lookup(techs, "technology_name", "id_technology", "t")
     rows = silver.repos.join(t, member_key("technology_normalized") == F.col("t_key"))
     base = _activity_defaults(as_of)
     base.update({
@@ -342,8 +341,8 @@ def _seniority(job_type: Column) -> Column:
 
 def job_details(silver: SilverTables, countries: DataFrame, companies: DataFrame, roles: DataFrame,
                 as_of: dt.datetime = AS_OF) -> DataFrame:
-    c = runtime_sized(_lookup(countries, "country_code", "id_country", "c"))
-    r = runtime_sized(_lookup(roles, "role_title", "id_job_role", "r"))
+    c = _lookup(countries, "country_code", "id_country", "c")
+    r = _lookup(roles, "role_title", "id_job_role", "r")
     k = _lookup(companies, "company_name", "id_company", "k")
     rows = (silver.postings
             .join(c, member_key("country_code") == F.col("c_key"), "left")
@@ -363,7 +362,7 @@ def job_details(silver: SilverTables, countries: DataFrame, companies: DataFrame
 
 def bridge(jobs: DataFrame, techs: DataFrame) -> DataFrame:
     """Each job to its own posting's primary technology (matched by URL, not title)."""
-    t = runtime_sized(_lookup(techs, "technology_name", "id_technology", "t"))
+    t = _lookup(techs, "technology_name", "id_technology", "t")
     rows = jobs.join(t, member_key("primary_technology") == F.col("t_key"))
     return rows.select("url", "id_job", "id_technology", F.col("t_name").alias("technology_name"),
                        F.lit(True).alias("is_primary")).dropDuplicates(["id_job", "id_technology"])
@@ -376,7 +375,7 @@ def job_count_activity(jobs: DataFrame, links: DataFrame, countries: DataFrame,
         links.select("id_job", "id_technology", "technology_name"), "id_job")
     grouped = joined.groupBy("date_key", "id_country", "id_technology", "technology_name").agg(
         F.count(F.lit(1)).cast("int").alias("job_count"))
-    codes = runtime_sized(countries.select("id_country", "country_code"))
+    codes = countries.select("id_country", "country_code")
     grouped = grouped.join(codes, "id_country", "left")
     base = _activity_defaults(as_of)
     base.update({
@@ -416,7 +415,7 @@ def write_warehouse(wh: Warehouse, warehouse_dir: str) -> dict[str, str]:
         path = f"{warehouse_dir}/gold/{name}"
         if name in ("analysis_tech_activity", "analysis_job_details"):
             (df.withColumns({"year": F.year("date_key"), "month": F.month("date_key")})
-             .repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path))
+             .hint("rebalance", F.col("year"), F.col("month")).write.mode("overwrite").partitionBy("year", "month").parquet(path))
         else:
             df.write.mode("overwrite").parquet(path)
         written[name] = path

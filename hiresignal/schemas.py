@@ -30,6 +30,12 @@ RAW_TABLES: dict[str, str] = {
         "databases_worked string, platforms_worked string, webframes_worked string, "
         "tools_tech_worked string, main_branch string, salary_usd double, "
         "collected_at timestamp_ntz"),
+    "survey_records": (
+        "record_id bigint, survey_year int, file string, record_no int, record string, "
+        "landed_at timestamp_ntz"),
+    "search_frames": (
+        "frame_id bigint, country string, fetched_at timestamp_ntz, keywords array<string>, "
+        "points array<struct<date: date, frequencies: array<bigint>, isPartial: boolean>>"),
     "run_log": (
         "id bigint, script_name string, input_lines bigint, output_lines bigint, "
         "start_datetime timestamp_ntz, end_datetime timestamp_ntz, "

@@ -39,9 +39,12 @@ def screen(responses: DataFrame) -> DataFrame:
     'exception' (object with an 'exception' key), 'wrong_class' (salary
     feeds whose __CLASS__ lacks the expected marker).  NULL means accepted.
     """
-    payload = F.try_parse_json(F.col("body"))
-    is_object = _vget(payload, "$", "map<string,variant>").isNotNull()
-    is_array = _vget(payload, "$", "array<variant>").isNotNull()
+    # The parser ignores what follows a value.  A key after the body shows that nothing does.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit(',"end":true}')))
+    whole = F.size(F.map_keys(_vget(wrapped, "$", "map<string,variant>"))) == 2
+    payload = F.when(whole & _present(wrapped, "$.end"), _vget(wrapped, "$.body", "variant"))
+    is_object = payload.isNotNull() & F.col("body").rlike(r"^\s*\{")
+    is_array = payload.isNotNull() & F.col("body").rlike(r"^\s*\[")
     klass = _vget(payload, "$.__CLASS__", "string")
     wrong_class = None
     for source, marker in CLASS_MARKERS.items():

@@ -35,11 +35,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
     """Write Parquet partitioned by the given columns present in ``df``.
 
-    Rows are clustered by the partition columns first so each task writes
-    few files per partition value.
+    Rows are gathered by the partition columns first, so that each value gets
+    few files; Spark splits a value with many rows over several tasks.
     """
     cols = [c for c in partition_by if c in df.columns]
-    writer_df = df.repartition(*cols) if cols else df
+    writer_df = df.hint("rebalance", *map(F.col, cols)) if cols else df
     writer = writer_df.write.mode(mode)
     if cols:
         writer = writer.partitionBy(*cols)

@@ -20,7 +20,8 @@ SURVEY_FIELDS = [field for field, _ in rules.SURVEY_HEADER_ALIASES]
 
 def resolve_headers(headers: list[str]) -> dict[str, str | None]:
     """Map each common field to a header: for each alias in turn, exact,
-    then case-insensitive, then substring match.  Unmatched fields map to None.
+    then case-insensitive, then substring match (in
+    the alias's own case: no "Age" in "Language").  Unmatched fields map to None.
     """
     resolved: dict[str, str | None] = {}
     lowered = {h.lower(): h for h in headers}
@@ -32,7 +33,7 @@ def resolve_headers(headers: list[str]) -> dict[str, str | None]:
             elif alias.lower() in lowered:
                 match = lowered[alias.lower()]
             else:
-                match = next((h for h in headers if alias.lower() in h.lower()), None)
+                match = next((h for h in headers if alias in h), None)
             if match is not None:
                 break
         resolved[field] = match
@@ -76,3 +77,33 @@ def land_survey_years(spark: SparkSession, files_by_year: dict[int, str],
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def csv_fields(record: F.Column) -> F.Column:
+    """The fields of one CSV record; quoted ones may hold commas, line breaks and doubled quotes."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(r',(?:"(?:[^"]++|"")*+"|[^,]*+)'), F.lit(0))
+    return F.transform(raw, lambda field: F.when(
+        field.startswith(',"'), F.replace(field.substr(F.lit(3), F.length(field) - 3), F.lit('""'), F.lit('"')))
+        .otherwise(field.substr(F.lit(2), F.length(field))))
+
+
+def field_positions(headers: list[str]) -> list[int | None]:
+    """Where each common field stands in a file, from its header."""
+    found = resolve_headers(headers)
+    return [None if found[field] is None else headers.index(found[field]) for field in SURVEY_FIELDS]
+
+
+def harmonize_records(records: DataFrame) -> DataFrame:
+    """Answers on the common schema from the records of any number of files, each read by its own header.
+
+    Only headers, one for each file, pass through Python.  A missing answer ('NA' or empty), a field that the file
+    lacks and what is cut off a record are null.
+    """
+    headers = records.where("record_no = 0").select(
+        "file", F.udf(field_positions, "array<int>")(csv_fields(F.regexp_replace("record", "^\ufeff", ""))).alias("positions"))
+    answers = records.where("record_no > 0").withColumn("fields", csv_fields(F.col("record"))).join(headers, "file")
+    value = lambda i: F.get("fields", F.get("positions", F.lit(i)))
+    columns = {field: F.when(~value(i).isin("", "NA"), value(i)) for i, field in enumerate(SURVEY_FIELDS)}
+    columns["salary_usd"] = columns["salary_usd"].try_cast("double")
+    return answers.select("survey_year", *(column.alias(field) for field, column in columns.items()),
+                          F.col("landed_at").alias("collected_at"))

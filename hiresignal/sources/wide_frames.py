@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FRAME_ID_COLUMNS = ("country", "date", "isPartial")
-
 
-def decode_search_interest(wide: DataFrame, id_columns: Sequence[str] = FRAME_ID_COLUMNS) -> DataFrame:
-    """Long rows (keyword, country, date, search_frequency, isPartial).
+def decode_search_frames(frames: DataFrame) -> DataFrame:
+    """Long rows (keyword, country, date, search_frequency, isPartial), one for each cell of each frame.
 
-    Every non-id column is a keyword; cells without a value (the keyword
-    was not in that frame) give no row.
+    Cells without a frequency stay, so a later load can tell a gap from a day that was never fetched.
     """
-    keywords = [c for c in wide.columns if c not in id_columns]
-    values = [F.col(f"`{k}`").alias(k) for k in keywords]
-    long = wide.unpivot([F.col(c) for c in id_columns], values, "keyword", "search_frequency")
-    return long.where(F.col("search_frequency").isNotNull()).select(
-        "keyword", "country", "date", F.col("search_frequency").cast("bigint").alias("search_frequency"),
-        "isPartial")
+    days = frames.select("country", "keywords", F.inline("points"))
+    cells = F.arrays_zip(F.col("keywords").alias("keyword"), F.col("frequencies").alias("search_frequency"))
+    return days.select("country", "date", "isPartial", F.inline(cells)).select(
+        "keyword", "country", "date", "search_frequency", "isPartial")

@@ -13,6 +13,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hiresignal.operators.paging import with_position
+from hiresignal.plans.postings_reports import technology_pairs_of
+from hiresignal.plans.repos_reports import star_growth_of
+from hiresignal.plans.salary_reports import histogram_summary_of
 from hiresignal.plans import (
     gold_reports, postings, postings_reports, profiles, remote, remote_reports, repos, repos_reports, run_log,
     salary_reports, screening, survey_reports, trends_reports)
@@ -144,18 +147,12 @@ def test_upper_median(spark):
     assert df.agg(upper_median("x")).collect()[0][0] == 5
 
 
-@pytest.mark.parametrize("staging", ["on", "off"])
-def test_with_position_matches_row_number(spark, staging):
+def test_with_position_matches_row_number(spark):
     df = spark.range(0, 5000).select(F.col("id"), (F.col("id") * 7919 % 97).alias("k"),
                                      F.create_map(F.lit("a"), F.col("id")).alias("m"))
     order = [F.col("k").desc(), F.col("id").asc()]
-    if staging == "off":
-        spark.conf.set("spark.hiresignal.staging.dir", "off")
-    try:
-        got = {r.id: (r.position, r.page, r.total_count)
-               for r in with_position(df, order, num_partitions=7).collect()}
-    finally:
-        spark.conf.unset("spark.hiresignal.staging.dir")
+    got = {r.id: (r.position, r.page, r.total_count)
+           for r in with_position(df, order, num_partitions=7).collect()}
     brute = df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()
     assert got == {r.id: (r.rn, math.ceil(r.rn / 100), 5000) for r in brute}
 
@@ -192,3 +189,28 @@ def test_bridge_links_by_url_not_title(spark):
     techs = spark.createDataFrame([(10, "Python"), (11, "java")], "id_technology long, technology_name string")
     rows = sorted((r.url, r.technology_name) for r in W.bridge(jobs, techs).collect())
     assert rows == [("u1", "Python"), ("u2", "java")]
+
+
+def test_technology_pairs_lift(spark):
+    silver = spark.createDataFrame([(["b", "a", "a"],), (["a", "b", None],), (["a", "c"],), (None,), ([],)], "technologies array<string>")
+    found = {(r.technology_a, r.technology_b): (r.jobs_both, r.jobs_a, r.jobs_b, round(r.lift, 6))
+             for r in technology_pairs_of(silver).collect()}
+    assert found == {("a", "b"): (2, 3, 2, round(2 * 5 / 6, 6)), ("a", "c"): (1, 3, 1, round(5 / 3, 6))}
+
+
+def test_star_growth_between_first_and_last_sighting(spark):
+    day = lambda n, hour=0: dt.datetime(2024, 1, n, hour)
+    rows = [(1, day(1), 5, 0, 10, "old", "go"), (1, day(3, 12), 6, 0, 35, "new", "go"), (1, day(2), 9, 0, 900, "x", "go"),
+            (1, day(9), 9, 0, None, "x", "go"), (2, day(1), 1, 0, 5, "once", "go"), (2, day(1), 1, 1, 6, "once", "go")]
+    sightings = spark.createDataFrame(rows, "id long, collected_at timestamp_ntz, response_id long, position int, stars_count long, "
+                                            "name string, technology string")
+    (row,) = star_growth_of(sightings).collect()
+    assert (row.id, row.name, row.first_stars, row.last_stars, row.stars_gained, row.stars_per_day) == (1, "new", 10, 35, 25, 10.0)
+
+
+def test_histogram_summary_takes_each_countrys_latest(spark):
+    rows = [("FR", "10000", dt.date(2024, 1, 2), 3), ("FR", "20000+", dt.date(2024, 1, 2), 1), ("FR", "10000", dt.date(2024, 1, 1), 99),
+            ("DE", "10000", dt.date(2023, 5, 5), 0)]
+    silver = spark.createDataFrame(rows, "country_code string, salary_range string, date date, job_count int")
+    found = sorted((r.country_code, r.salary_from or 0, r.country_jobs, r.share) for r in histogram_summary_of(silver).collect())
+    assert found == [("DE", 10000, 0, None), ("FR", 0, 4, 0.25), ("FR", 10000, 4, 0.75)]

@@ -96,9 +96,9 @@ def test_repo_scores(spark):
 
 def test_parse_created_falls_back(spark):
     out = one(spark, fr.parse_created(F.col("c")), "c string",
-              [("2021-07-16T07:56:54Z",), ("2021-02-30",), ("yesterday",), (None,)])
-    assert out[0] == dt.datetime(2021, 7, 16, 7, 56, 54)
-    assert out[1:] == [dt.datetime(2008, 1, 1)] * 3
+              [("2021-07-16T07:56:54Z",), ("2020-01-02",), ("2021-02-30",), ("yesterday",), (None,)])
+    assert out[:2] == [dt.datetime(2021, 7, 16, 7, 56, 54), dt.datetime(2020, 1, 2)]
+    assert out[2:] == [dt.datetime(2008, 1, 1)] * 3
 
 
 def test_survey_rules(spark):
