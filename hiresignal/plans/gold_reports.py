@@ -85,7 +85,7 @@ def job_count_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each of the nine warehouse tables."""
-    return warehouse_counts_of(warehouse_from_raw(spark, data_dir))
+    return warehouse_counts_of(warehouse_from_raw(spark, data_dir).prepare_dimensions())
 
 
 # --- load reports ---------------------------------------------------------
@@ -105,7 +105,7 @@ def top_technologies_of(wh: Warehouse, limit: int = 5) -> DataFrame:
 
 def top_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five technologies with the most search volume plus repository stars."""
-    return top_technologies_of(warehouse_from_raw(spark, data_dir))
+    return top_technologies_of(warehouse_from_raw(spark, data_dir).prepare_dimensions())
 
 
 def top_job_countries_of(wh: Warehouse, limit: int = 5) -> DataFrame:
@@ -140,7 +140,7 @@ def technology_stats_of(wh: Warehouse, limit: int = 20) -> DataFrame:
 
 def gold_technology_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 technologies by warehouse jobs with stars, search volume and spread."""
-    return technology_stats_of(warehouse_from_raw(spark, data_dir))
+    return technology_stats_of(warehouse_from_raw(spark, data_dir).prepare_dimensions())
 
 
 def tech_trends_of(wh: Warehouse, limit: int = 10) -> DataFrame:
@@ -153,7 +153,7 @@ def tech_trends_of(wh: Warehouse, limit: int = 10) -> DataFrame:
 
 def gold_tech_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily jobs, stars and search volume per technology: the newest 500 pairs."""
-    return tech_trends_of(warehouse_from_raw(spark, data_dir))
+    return tech_trends_of(warehouse_from_raw(spark, data_dir).prepare_dimensions())
 
 
 def popularity_ranking_of(wh: Warehouse, limit: int = 20) -> DataFrame:
@@ -168,7 +168,7 @@ def popularity_ranking_of(wh: Warehouse, limit: int = 20) -> DataFrame:
 
 def gold_popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty technologies with the most jobs, ranked, with stars and search volume."""
-    return popularity_ranking_of(warehouse_from_raw(spark, data_dir))
+    return popularity_ranking_of(warehouse_from_raw(spark, data_dir).prepare_dimensions())
 
 
 def _distribution_map(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -199,7 +199,7 @@ def market_summary_of(wh: Warehouse) -> DataFrame:
 
 def gold_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row job-market summary from the job and activity facts."""
-    return market_summary_of(warehouse_from_raw(spark, data_dir))
+    return market_summary_of(warehouse_from_raw(spark, data_dir).prepare_dimensions())
 
 
 def country_stats_of(wh: Warehouse, limit: int = 10) -> DataFrame:
@@ -222,7 +222,7 @@ def country_stats_of(wh: Warehouse, limit: int = 10) -> DataFrame:
 
 def gold_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten countries with most jobs: companies, mean salary and five active technologies."""
-    return country_stats_of(warehouse_from_raw(spark, data_dir))
+    return country_stats_of(warehouse_from_raw(spark, data_dir).prepare_dimensions())
 
 
 def company_stats_of(wh: Warehouse, min_jobs: int = 2, limit: int = 20) -> DataFrame:
@@ -271,7 +271,7 @@ def list_tech_activity_of(wh: Warehouse, technology_type: str | None = "language
 
 def list_tech_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged list of 2024 activity rows of programming languages, newest first."""
-    return list_tech_activity_of(warehouse_from_raw(spark, data_dir))
+    return list_tech_activity_of(warehouse_from_raw(spark, data_dir).prepare_dimensions())
 
 
 def list_job_details_of(wh: Warehouse, job_title: str | None = "engineer", seniority: str | None = "senior",

@@ -392,8 +392,8 @@ def build_warehouse(spark: SparkSession, silver: SilverTables, as_of: dt.datetim
 
 
 def warehouse_from_raw(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> Warehouse:
-    """A warehouse over silver tables built from raw inputs, dimensions staged."""
-    return build_warehouse(spark, silver_from_raw(spark, data_dir), as_of).prepare_dimensions()
+    """A warehouse over silver tables built from raw inputs; each table is built when it is first used."""
+    return build_warehouse(spark, silver_from_raw(spark, data_dir), as_of)
 
 
 def warehouse_counts_of(wh: Warehouse) -> DataFrame:
