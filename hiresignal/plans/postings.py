@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,10 @@ def distinct_locations(postings: DataFrame) -> DataFrame:
     return postings.select(strip_or_unknown("location").alias("location")).distinct()
 
 
-def build_postings(postings: DataFrame, lookup: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Silver postings: the lowest-arrival scrape per URL, cleaned and scored."""
-    first = keep_earliest(postings, ["url"], ["arrival"])
+def build_postings(postings: DataFrame, lookup: DataFrame, as_of: dt.datetime = AS_OF,
+                   order: Sequence[str] = ("arrival",)) -> DataFrame:
+    """Silver postings: the first scrape per URL in ``order``, cleaned and scored."""
+    first = keep_earliest(postings, ["url"], order)
     # The code is a function of the location text alone, so the mapping can be
     # built from all scraped rows without waiting for the de-duplication.
     codes = resolve_locations(distinct_locations(postings), lookup)

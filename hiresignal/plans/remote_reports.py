@@ -271,6 +271,7 @@ WITH accepted AS (
     TRY_CAST(json_extract_string(job, '$.id') AS BIGINT) AS id,
     json_extract_string(job, '$.jobTitle') AS job_title_raw,
     json_extract_string(job, '$.companyName') AS company_raw,
+    json_extract_string(job, '$.url') AS job_url,
     json_extract_string(job, '$.jobGeo') AS geo,
     json_extract_string(job, '$.jobLevel') AS job_level,
     {text_or_joined('$.jobType')} AS job_type,
@@ -293,7 +294,7 @@ WITH accepted AS (
       AS job_level_standardized,
     {first_hit('job_type', [('full', 'Full-time'), ('part', 'Part-time'), ('contract', 'Contract'), ('freelance', 'Freelance')])}
       AS job_type_standardized,
-    salary_currency, salary_min, salary_max,
+    job_url, tags AS job_tags, salary_currency, salary_min, salary_max,
     CASE WHEN salary_min IS NOT NULL AND salary_max IS NOT NULL
          THEN CAST((salary_min + salary_max) / 2 AS DECIMAL(15,2)) END AS salary_avg,
     CAST(coalesce(len(tags), 0) AS INTEGER) AS tags_count,

@@ -10,7 +10,11 @@ from hiresignal.operators.filters import filter_by_params
 from hiresignal.operators.paging import with_position
 from hiresignal.operators.staging import stage
 from hiresignal.operators.ranking import distribution, join_on_group, value_counts
-from hiresignal.plans.repos import repo_search_decode, repo_search_load
+from hiresignal.operators.dedup import keep_latest
+from hiresignal.plans.repos import REPO_DETAILS_DECODE_SQL, repo_search_decode, repo_search_load
+from hiresignal.plans.screening import SCREENED_RESPONSES_SQL
+from hiresignal.sources.responses import decode_repo_activity
+from hiresignal.sources.tables import read_table
 
 LEVEL_ORDER = ["low", "medium", "high"]
 
@@ -306,3 +310,37 @@ def star_growth_of(sightings: DataFrame) -> DataFrame:
 def repo_star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast repositories gain stars, to find technologies on the rise."""
     return star_growth_of(repo_search_decode(spark, data_dir))
+
+
+ACTIVITY_FIELDS = ["commit_activity_last_year", "contributors_count", "has_wiki", "has_pages", "archived", "disabled"]
+
+
+def activity_enrichment_of(silver: DataFrame, activity: DataFrame) -> DataFrame:
+    """Every silver repository with its latest activity record, matched by id as names change; null without one."""
+    latest = keep_latest(activity.where("id is not null").select("id", "version", *ACTIVITY_FIELDS), ["id"], ["version"])
+    return silver.join(latest.withColumn("found", F.lit(True)), "id", "left").select(
+        "id", "name", "technology_normalized", "stars_count", "popularity_score", "activity_level",
+        F.coalesce("found", F.lit(False)).alias("has_details"), *ACTIVITY_FIELDS)
+
+
+def repo_activity_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit totals, contributors and flags of every silver repository, to tell active projects from abandoned ones."""
+    return activity_enrichment_of(repo_search_load(spark, data_dir),
+                                  decode_repo_activity(read_table(spark, data_dir, "api_responses")))
+
+
+# Silver repositories with their activity in DuckDB SQL.
+REPO_ACTIVITY_ENRICHMENT_SQL = SILVER_REPOS_SQL + f"""
+, versions AS (
+  SELECT request['owner'] AS owner, request['repo'] AS repo, fetched_at, response_id,
+         TRY_CAST(json_extract_string(body, '$.id') AS BIGINT) AS details_id
+  FROM ({SCREENED_RESPONSES_SQL}) WHERE source = 'repo_details' AND reject_reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY owner, repo ORDER BY fetched_at DESC, response_id DESC) = 1
+), records AS (
+  SELECT * FROM ({REPO_DETAILS_DECODE_SQL}) JOIN versions USING (owner, repo) WHERE details_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY details_id ORDER BY fetched_at DESC, response_id DESC) = 1
+)
+SELECT r.id, r.name, technology_normalized, stars_count, popularity_score, activity_level, details_id IS NOT NULL,
+       commit_activity_last_year, contributors_count, has_wiki, has_pages, archived, disabled
+FROM repos r LEFT JOIN records ON r.id = details_id
+"""

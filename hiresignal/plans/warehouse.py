@@ -175,11 +175,8 @@ def _processing_dates(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def dim_calendar(silver: SilverTables) -> DataFrame:
-    dates = (silver.trends.select(F.col("date").alias("date_key"))
-             .unionByName(silver.salary.select(F.col("date").alias("date_key")))
-             .unionByName(_processing_dates(silver.repos, silver.survey, silver.postings))
-             .where(F.col("date_key").isNotNull()).distinct())
+def calendar_days(dates: DataFrame) -> DataFrame:
+    """Calendar attributes of every ``date_key``."""
     d = F.col("date_key")
     dow = F.dayofweek(d)
     return dates.select(
@@ -189,6 +186,14 @@ def dim_calendar(silver: SilverTables) -> DataFrame:
         dow.isin(1, 7).alias("is_weekend"))
 
 
+def dim_calendar(silver: SilverTables) -> DataFrame:
+    dates = (silver.trends.select(F.col("date").alias("date_key"))
+             .unionByName(silver.salary.select(F.col("date").alias("date_key")))
+             .unionByName(_processing_dates(silver.repos, silver.survey, silver.postings))
+             .where(F.col("date_key").isNotNull()).distinct())
+    return calendar_days(dates)
+
+
 class Warehouse:
     """The warehouse tables of one build, each built (and staged) on first use.
 
@@ -280,11 +285,11 @@ JOB_COLUMNS = [
 ]
 
 
-def _source_id(name: str) -> Column:
+def source_id(name: str) -> Column:
     return F.xxhash64(F.lit(False), F.lit(name))
 
 
-def _activity_defaults(as_of: dt.datetime) -> dict[str, Column]:
+def activity_defaults(as_of: dt.datetime) -> dict[str, Column]:
     return {
         "job_count": F.lit(0), "developer_count": F.lit(0), "github_stars": F.lit(0),
         "github_forks": F.lit(0), "search_volume": F.lit(0), "data_quality_score": F.lit(0),
@@ -306,10 +311,10 @@ def search_activity(silver: SilverTables, countries: DataFrame, techs: DataFrame
     t = _lookup(techs, "technology_name", "id_technology", "t")
     rows = silver.trends.join(c, member_key("country_code") == F.col("c_key")) \
         .join(t, member_key("keyword") == F.col("t_key"))
-    base = _activity_defaults(as_of)
+    base = activity_defaults(as_of)
     base.update({
         "id_activity": F.xxhash64(F.lit("trends"), F.col("id")),
-        "date_key": F.col("date"), "id_source": _source_id("trends_silver"),
+        "date_key": F.col("date"), "id_source": source_id("trends_silver"),
         "search_volume": F.col("search_frequency"),
         "data_quality_score": F.col("data_quality_score"),
     })
@@ -321,10 +326,10 @@ def search_activity(silver: SilverTables, countries: DataFrame, techs: DataFrame
 def repo_activity(silver: SilverTables, techs: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     t = _lookup(techs, "technology_name", "id_technology", "t")
     rows = silver.repos.join(t, member_key("technology_normalized") == F.col("t_key"))
-    base = _activity_defaults(as_of)
+    base = activity_defaults(as_of)
     base.update({
         "id_activity": F.xxhash64(F.lit("repos"), F.col("id")),
-        "date_key": F.to_date("processed_at"), "id_source": _source_id("github_repos_silver"),
+        "date_key": F.to_date("processed_at"), "id_source": source_id("github_repos_silver"),
         "id_country": F.lit(None).cast("bigint"),
         "github_stars": F.col("stars_count"), "github_forks": F.col("forks_count"),
         "popularity_score": F.col("popularity_score"),
@@ -352,7 +357,7 @@ def job_details(silver: SilverTables, countries: DataFrame, companies: DataFrame
     return rows.select(
         "url", F.xxhash64(F.lit("postings"), F.col("id")).alias("id_job"),
         F.to_date("processed_at").alias("date_key"), "id_country", "id_company", "id_job_role",
-        _source_id("eurotechjobs_silver").alias("id_source"), "job_title",
+        source_id("eurotechjobs_silver").alias("id_source"), "job_title",
         F.lit(None).cast("string").alias("salary_range"), job_type.alias("job_type"),
         _seniority(F.col("job_type")).alias("seniority"),
         F.lit(None).cast("decimal(15,2)").alias("salary_usd"), "data_quality_score",
@@ -377,11 +382,11 @@ def job_count_activity(jobs: DataFrame, links: DataFrame, countries: DataFrame,
         F.count(F.lit(1)).cast("int").alias("job_count"))
     codes = countries.select("id_country", "country_code")
     grouped = grouped.join(codes, "id_country", "left")
-    base = _activity_defaults(as_of)
+    base = activity_defaults(as_of)
     base.update({
         "id_activity": F.xxhash64(F.lit("jobs"), F.col("date_key"), F.coalesce(F.col("id_country"), F.lit(0)),
                                   F.col("id_country").isNull(), F.col("id_technology")),
-        "id_source": _source_id("eurotechjobs_silver"), "job_count": F.col("job_count"),
+        "id_source": source_id("eurotechjobs_silver"), "job_count": F.col("job_count"),
     })
     return grouped.select("date_key", "id_country", "id_technology", "country_code", "technology_name",
                           *[v.alias(k) for k, v in base.items()])

@@ -187,14 +187,16 @@ def _latest_per_repo(acc: DataFrame) -> DataFrame:
         F.col("request")["owner"].alias("owner"), F.col("request")["repo"].alias("repo"),
         "fetched_at", "response_id", "payload")
     return (keyed.groupBy("owner", "repo")
-            .agg(F.max_by("payload", F.struct("fetched_at", "response_id")).alias("payload")))
+            .agg(F.max_by("payload", F.struct("fetched_at", "response_id")).alias("payload"),
+                 F.max(F.struct("fetched_at", "response_id")).alias("version")))
 
 
-def decode_repo_details(responses: DataFrame) -> DataFrame:
+def decode_repo_activity(responses: DataFrame) -> DataFrame:
     """One activity record per repository with an accepted details response.
 
     Of each source (details, commits, contributors) only the latest accepted
-    response per (owner, repo) counts.
+    response per (owner, repo) counts.  ``id`` and ``version`` are the
+    repository's id in the details response and that response's time and id.
     """
     screened = accepted(responses.where(
         F.col("source").isin("repo_details", "repo_commits", "repo_contributors")))
@@ -211,12 +213,17 @@ def decode_repo_details(responses: DataFrame) -> DataFrame:
         F.coalesce(F.size(_vget("payload", "$", "array<variant>")), F.lit(-1)).alias("_n"))
     flags = ["has_wiki", "has_pages", "archived", "disabled"]
     base = details.select(
-        "owner", "repo",
+        "owner", "repo", _vget("payload", "$.id", "bigint").alias("id"), "version",
         *[F.coalesce(_vget("payload", f"$.{f}", "boolean"), F.lit(False)).alias(f) for f in flags])
     out = (base.join(commits, ["owner", "repo"], "left")
            .join(contributors, ["owner", "repo"], "left"))
     return out.select(
-        "owner", "repo", *flags,
+        "id", "version", "owner", "repo", *flags,
         F.coalesce("commit_activity_last_year", F.lit(0).cast("bigint")).alias("commit_activity_last_year"),
         F.when(F.col("_n").isNull() | (F.col("_n") < 0), F.lit(0)).otherwise(F.col("_n"))
         .cast("int").alias("contributors_count"))
+
+
+def decode_repo_details(responses: DataFrame) -> DataFrame:
+    """Activity records by owner and repository name."""
+    return decode_repo_activity(responses).drop("id", "version")

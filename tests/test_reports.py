@@ -17,7 +17,7 @@ from hiresignal.plans.postings_reports import technology_pairs_of
 from hiresignal.plans.repos_reports import star_growth_of
 from hiresignal.plans.salary_reports import histogram_summary_of
 from hiresignal.plans import (
-    gold_reports, postings, postings_reports, profiles, remote, remote_reports, repos, repos_reports, run_log,
+    gold_reports, listings, postings, postings_reports, profiles, remote, remote_reports, repos, repos_reports, run_log,
     salary_reports, screening, survey_reports, trends_reports)
 from hiresignal.plans import warehouse as W
 from hiresignal.plans.survey_reports import upper_median
@@ -117,6 +117,8 @@ def same_rows(spark_rows, duck_rows):
     (gold_reports.gold_market_summary, gold_reports.GOLD_MARKET_SUMMARY_SQL),
     (remote_reports.remote_salary_analysis, remote_reports.REMOTE_SALARY_ANALYSIS_SQL),
     (trends_reports.list_trends, trends_reports.LIST_TRENDS_SQL),
+    (repos_reports.repo_activity_enrichment, repos_reports.REPO_ACTIVITY_ENRICHMENT_SQL),
+    (listings.job_listings_union, listings.JOB_LISTINGS_UNION_SQL),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_matches_sql(spark, small_dir, odd_dir, which, query, sql):
