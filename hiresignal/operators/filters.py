@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from typing import Any
 
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hiresignal.functions.common import ntz_literal
+
 
 def _missing(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
@@ -27,6 +30,11 @@ def drop_sparse_rows(df: DataFrame, columns: Sequence[str], threshold: float) ->
     return df.where(missing / F.lit(len(columns)) < F.lit(threshold))
 
 
+def _bound(value: Any) -> Column:
+    """A literal to compare with; times are taken as written, whatever the session's time zone."""
+    return ntz_literal(value) if isinstance(value, dt.datetime) else F.lit(value)
+
+
 def filter_by_params(df: DataFrame, spec: dict[str, tuple[str, Any]]) -> DataFrame:
     """AND together optional filters; parameters set to None are skipped.
 
@@ -48,16 +56,18 @@ def filter_by_params(df: DataFrame, spec: dict[str, tuple[str, Any]]) -> DataFra
         elif op == "icontains":
             part = F.lower(c).contains(str(value).lower())
         elif op == "gte":
-            part = c >= F.lit(value)
+            part = c >= _bound(value)
         elif op == "lte":
-            part = c <= F.lit(value)
+            part = c <= _bound(value)
         elif op == "range":
             lo, hi = value
+            if lo is None and hi is None:
+                continue
             part = F.lit(True)
             if lo is not None:
-                part = part & (c >= F.lit(lo))
+                part = part & (c >= _bound(lo))
             if hi is not None:
-                part = part & (c <= F.lit(hi))
+                part = part & (c <= _bound(hi))
         elif op == "in":
             part = c.isin(list(value))
         elif op == "isnull":

@@ -249,14 +249,20 @@ def gold_company_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- filtered lists -------------------------------------------------------
 
 def list_tech_activity_of(wh: Warehouse, technology_type: str | None = "language", year: int | None = 2024,
-                          country: str | None = None, technology: str | None = None) -> DataFrame:
+                          country: str | None = None, technology: str | None = None, dates: tuple | None = None,
+                          source: str | None = None, min_popularity: float | None = None,
+                          min_stars: int | None = None, min_search_volume: int | None = None) -> DataFrame:
     rows = (wh.activity()
             .join(wh.dim_country.select("id_country", "country_name", "country_code"),
                   "id_country", "left")
             .join(wh.dim_technology.select("id_technology", "technology_name",
                                                               "technology_type"), "id_technology", "left")
             .join(wh.dim_data_source.select("id_source", "source_name"), "id_source", "left"))
-    filtered = filter_by_params(rows, {
+    filtered = filter_by_params(filter_by_params(rows, {"date_key": ("range", dates)}), {
+        "source_name": ("icontains", source),
+        "popularity_score": ("gte", min_popularity),
+        "github_stars": ("gte", min_stars),
+        "search_volume": ("gte", min_search_volume),
         "technology_type": ("exact", technology_type),
         "date_key": ("year", year),
         "country_code": ("iexact", country),
@@ -275,15 +281,21 @@ def list_tech_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_job_details_of(wh: Warehouse, job_title: str | None = "engineer", seniority: str | None = "senior",
-                        job_type: str | None = None, company: str | None = None) -> DataFrame:
+                        job_type: str | None = None, company: str | None = None, dates: tuple | None = None,
+                        country: str | None = None, role_type: str | None = None,
+                        salary: tuple | None = None) -> DataFrame:
     rows = (wh.job_details
-            .join(wh.dim_country.select("id_country", "country_name"), "id_country", "left")
+            .join(wh.dim_country.select("id_country", "country_name", "country_code"), "id_country", "left")
             .join(wh.dim_company.select("id_company", "company_name"), "id_company", "left")
             .join(wh.dim_job_role.select("id_job_role", "role_title", "role_type"),
                   "id_job_role", "left"))
     filtered = filter_by_params(rows, {
         "job_title": ("icontains", job_title),
         "company_name": ("icontains", company),
+        "date_key": ("range", dates),
+        "country_code": ("iexact", country),
+        "role_type": ("iexact", role_type),
+        "salary_usd": ("range", salary),
         "seniority": ("exact", seniority),
         "job_type": ("exact", job_type),
     })

@@ -162,11 +162,19 @@ def postings_company_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_postings_of(silver: DataFrame, country_code: str | None = "DE", technology: str | None = "python",
                      tech_count: tuple | None = (2, 5), min_quality: int | None = 60,
-                     job_title: str | None = None, company: str | None = None) -> DataFrame:
+                     job_title: str | None = None, company: str | None = None, title_category: str | None = None,
+                     location: str | None = None, primary_technology: str | None = None, job_type: str | None = None,
+                     category: str | None = None, processed: tuple | None = None) -> DataFrame:
     rows = silver.withColumn("_tech_text", F.array_join("technologies", ", "))
     filtered = filter_by_params(rows, {
         "job_title": ("icontains", job_title),
+        "job_title_category": ("icontains", title_category),
         "company": ("icontains", company),
+        "location": ("icontains", location),
+        "primary_technology": ("exact", primary_technology),
+        "job_type": ("exact", job_type),
+        "category": ("icontains", category),
+        "processed_at": ("range", processed),
         "country_code": ("iexact", country_code),
         "_tech_text": ("icontains", technology),
         "tech_count": ("range", tech_count),

@@ -217,11 +217,17 @@ def remote_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_remote_of(silver: DataFrame, has_salary: bool | None = True, salary_min: float | None = 40000,
                    salary_max: float | None = None, country_code: str | None = None,
-                   job_level: str | None = None, job_title: str | None = None) -> DataFrame:
+                   job_level: str | None = None, job_title: str | None = None, company: str | None = None,
+                   job_type: str | None = None, min_quality: int | None = None,
+                   processed: tuple | None = None) -> DataFrame:
     filtered = filter_by_params(silver, {
         "job_title": ("icontains", job_title),
         "country_code": ("iexact", country_code),
+        "company_name": ("icontains", company),
         "job_level_standardized": ("iexact", job_level),
+        "job_type_standardized": ("iexact", job_type),
+        "data_quality_score": ("gte", min_quality),
+        "processed_date": ("range", processed),
         "has_salary_info": ("exact", has_salary),
         "salary_min": ("gte", salary_min),
         "salary_max": ("lte", salary_max),

@@ -141,12 +141,18 @@ def repo_lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_repos_of(silver: DataFrame, technology: str | None = "py", activity_level: str | None = "high",
-                  min_stars: int | None = 100, search_type: str | None = None) -> DataFrame:
+                  min_stars: int | None = 100, search_type: str | None = None, max_stars: int | None = None,
+                  forks: tuple | None = None, popularity: tuple | None = None, created: tuple | None = None,
+                  min_quality: int | None = None) -> DataFrame:
     filtered = filter_by_params(silver, {
         "technology_normalized": ("icontains", technology),
         "search_type": ("iexact", search_type),
         "activity_level": ("iexact", activity_level),
-        "stars_count": ("gte", min_stars),
+        "stars_count": ("range", (min_stars, max_stars)),
+        "forks_count": ("range", forks),
+        "popularity_score": ("range", popularity),
+        "created_at_cleaned": ("range", created),
+        "data_quality_score": ("gte", min_quality),
     })
     order = [F.col("popularity_score").desc_nulls_last(), F.col("id").asc()]
     return with_position(filtered, order).select(

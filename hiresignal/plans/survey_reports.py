@@ -157,8 +157,13 @@ def survey_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_survey_of(silver: DataFrame, years: tuple | None = (2022, 2024), language: str | None = "python",
                    salary: tuple | None = (50000, 150000), country: str | None = None,
-                   role: str | None = None, min_quality: int | None = None) -> DataFrame:
-    filtered = filter_by_params(silver, {
+                   role: str | None = None, min_quality: int | None = None, education: str | None = None,
+                   salary_range: str | None = None, technology: str | None = None) -> DataFrame:
+    rows = silver.withColumn("_tech_text", F.array_join("technologies_used", ", "))
+    filtered = filter_by_params(rows, {
+        "education_normalized": ("icontains", education),
+        "salary_range": ("exact", salary_range),
+        "_tech_text": ("icontains", technology),
         "survey_year": ("range", years),
         "country_normalized": ("icontains", country),
         "primary_role": ("icontains", role),
