@@ -45,10 +45,11 @@ INSIDE_CONTENT, INSIDE_BOILERPLATE, NAMED_CONTENT = 4.0, -10.0, 1.5
 SMOOTHNESS = 1.5
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
-    path: tuple[int, ...]
+    parent: Element | None
+    depth: int
     lean: float  # what the elements around a block say of it
 
 
@@ -67,9 +68,9 @@ class BlockReader(HTMLParser):
 
     def __init__(self, page: str):
         super().__init__()
-        self.open = [Element("", (), 0.0)]
+        self.open = [Element("", None, 0, 0.0)]
         self.blocks: list[Block] = []
-        self.unread = self.links = self.elements = 0
+        self.unread = self.links = 0
         self.block: Block | None = None
         self.feed(page)
         self.close()
@@ -100,8 +101,7 @@ class BlockReader(HTMLParser):
             lean += INSIDE_BOILERPLATE
         elif names & CONTENT_NAMES:
             lean += NAMED_CONTENT
-        self.elements += 1
-        self.open.append(Element(tag, (*above.path[-30:], self.elements), lean))
+        self.open.append(Element(tag, above, above.depth + 1, lean))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -138,8 +138,12 @@ def content_leaning(block: Block) -> float:
 
 def tree_distance(a: Element, b: Element) -> int:
     """Steps between two elements over their nearest common one."""
-    shared = next((i for i, (x, y) in enumerate(zip(a.path, b.path)) if x != y), min(len(a.path), len(b.path)))
-    return len(a.path) + len(b.path) - 2 * shared
+    steps = 0
+    while a is not b:
+        if a.depth < b.depth:
+            a, b = b, a
+        a, steps = a.parent, steps + 1
+    return steps
 
 
 def minimum_cut(leanings: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -188,7 +192,7 @@ def main_text(page: str) -> str:
     blocks = [block for block in BlockReader(page).blocks if block.text()]
     edges, last = [], {}
     for i, block in enumerate(blocks):
-        parent = block.element.path[:-1]
+        parent = block.element.parent
         for near in {i - 1, last.get(parent, i - 1)} - {-1}:  # the one before, and the one before under the same parent
             edges.append((near, i, SMOOTHNESS / max(1, tree_distance(blocks[near].element, block.element) - 1)))
         last[parent] = i

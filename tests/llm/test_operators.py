@@ -33,6 +33,13 @@ def test_main_text_leaves_out_boilerplate():
                                "It carries sand.\n\nYes.")
 
 
+def test_deep_nesting_keeps_short_headings():
+    text = "The river runs to the sea over many miles of open land, and it carries sand and stones on its way."
+    body = f"<p>{text}</p><div><h2>Sand</h2></div><p>{text}</p>"
+    wanted = f"{text}\n\nSand\n\n{text}"
+    assert [main_text("<div>" * depth + body) for depth in (1, 29, 31, 60, 2000)] == [wanted] * 5
+
+
 def test_every_page_keeps_its_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x"), (3, "v", "", "x"), (None, "w", "<p", "x")],
                                   "page_id long, url string, html string, text string")
