@@ -10,7 +10,7 @@ sentence in a footer does not.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -29,7 +29,9 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that an opening tag of the same kind closes, since their end tags may be left out.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-CONTENT_TAGS, BOILERPLATE_TAGS = {"article", "main"}, {"nav", "footer", "aside", "form", "dialog", "menu", "fieldset"}
+CONTENT_TAGS, BOILERPLATE_TAGS = {"article", "main"}, {"nav", "footer", "aside", "dialog", "menu"}
+# These and named elements are boilerplate too, unless they turn out to be around the page's own text.
+FORM_TAGS, PAGE_TAGS = {"form", "fieldset"}, {"html", "body"}
 CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story", "body", "text"}
 BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies",
@@ -43,6 +45,8 @@ BIAS, WORD, MOST_WORDS, SENTENCE, HEADING, LINKED = -1.0, 0.08, 40, 0.7, 0.5, -4
 INSIDE_CONTENT, INSIDE_BOILERPLATE, NAMED_CONTENT = 4.0, -10.0, 1.5
 # Cost of parting two neighbours with the same parent; it falls with their distance in the tree.
 SMOOTHNESS = 1.5
+# An element holds the page's own text if the text outside all boilerplate is less than this share of what it holds.
+LITTLE_OUTSIDE = 0.1
 
 
 @dataclass(eq=False)
@@ -50,7 +54,21 @@ class Element:
     tag: str
     parent: Element | None
     depth: int
-    lean: float  # what the elements around a block say of it
+    names: frozenset[str] = frozenset()
+    doubtful: bool = False  # boilerplate by a name, or a form, unless it wraps the page's own text
+    wraps: bool = False
+    lean: float = 0.0  # what the elements around a block say of it
+
+    def own_lean(self) -> float:
+        if self.tag in PAGE_TAGS:
+            return 0.0
+        if self.tag in CONTENT_TAGS:
+            return INSIDE_CONTENT
+        if self.tag in BOILERPLATE_TAGS or self.doubtful and not self.wraps:
+            return INSIDE_BOILERPLATE
+        if self.tag == "header" and self.parent.lean <= 0 and not self.wraps:  # the page's own; an article's holds its title
+            return INSIDE_BOILERPLATE
+        return NAMED_CONTENT if self.names & CONTENT_NAMES else 0.0
 
 
 @dataclass
@@ -68,12 +86,16 @@ class BlockReader(HTMLParser):
 
     def __init__(self, page: str):
         super().__init__()
-        self.open = [Element("", None, 0, 0.0)]
+        self.open = [Element("", None, 0)]
+        self.elements: list[Element] = []  # each after the one around it
         self.blocks: list[Block] = []
         self.unread = self.links = 0
         self.block: Block | None = None
         self.feed(page)
         self.close()
+        find_wrappers(self.elements, self.blocks)
+        for element in self.elements:
+            element.lean = element.parent.lean + element.own_lean()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
@@ -89,19 +111,12 @@ class BlockReader(HTMLParser):
         if tag == "body":
             self.unread = 0  # a head without an end
         self.unread += tag in UNREAD
-        above = self.open[-1]
-        names = {part.lower() for key, value in attrs if key in ("class", "id", "role") and value
-                 for part in NAME_PARTS.findall(value)}
-        lean = above.lean
-        if tag in CONTENT_TAGS:
-            lean += INSIDE_CONTENT
-        elif tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES and not names & {"article", "main", "body"}:
-            lean += INSIDE_BOILERPLATE
-        elif tag == "header" and above.lean <= 0:  # the page's own; an article's holds its title
-            lean += INSIDE_BOILERPLATE
-        elif names & CONTENT_NAMES:
-            lean += NAMED_CONTENT
-        self.open.append(Element(tag, above, above.depth + 1, lean))
+        names = frozenset(part.lower() for key, value in attrs if key in ("class", "id", "role") and value
+                          for part in NAME_PARTS.findall(value))
+        doubtful = tag in FORM_TAGS or (tag not in CONTENT_TAGS | BOILERPLATE_TAGS | PAGE_TAGS and bool(names & BOILERPLATE_NAMES)
+                                        and not names & {"article", "main", "body"})
+        self.open.append(Element(tag, self.open[-1], self.open[-1].depth + 1, names, doubtful))
+        self.elements.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -127,6 +142,47 @@ class BlockReader(HTMLParser):
             self.block.linked += len(data)
 
 
+def find_wrappers(elements: list[Element], blocks: list[Block]) -> None:
+    """Mark what is around the page's own text, such as a form or a ``has-sidebar`` around the whole page.
+
+    That text is a ``main``.  Without one, and without an article outside boilerplate, it is an article longer than
+    all text outside; or, where next to nothing is outside, what the fullest doubtful element holds.  So comments and
+    teasers stay boilerplate beside a text, even if they are articles.  Links don't count as text.
+    """
+    if not any(element.doubtful for element in elements):
+        return
+    found = [element for element in elements if element.tag == "main"]
+    if not found:
+        region: dict[Element | None, Element | None] = {}  # the nearest doubtful element
+        holder: dict[Element | None, Element | None] = {}  # the nearest doubtful element or article
+        barred: set[Element | None] = set()  # boilerplate by its tag, and all within
+        for element in elements:
+            above = element.parent
+            region[element] = element if element.doubtful else region.get(above)
+            holder[element] = element if element.doubtful or element.tag == "article" else holder.get(above)
+            if element.tag in BOILERPLATE_TAGS or above in barred or element.tag == "header" and not holder[element]:
+                barred.add(element)
+        outside, held = 0, Counter()
+        for block in blocks:
+            if block.element not in barred:
+                size = len(block.text()) - block.linked
+                around = region.get(block.element)
+                outside += 0 if around else size
+                for element in {around, holder.get(block.element)} - {None}:
+                    held[element] += size
+        articles = [element for element in held if element.tag == "article"]
+        longest = max(articles, key=held.get, default=None)
+        fullest = max((element for element in held if element.doubtful), key=held.get, default=None)
+        if all(region[article] for article in articles):
+            if longest and held[longest] > outside:
+                found = [longest]
+            elif fullest and outside < LITTLE_OUTSIDE * held[fullest]:
+                found = [fullest]
+    for element in found:
+        while element and not element.wraps:
+            element.wraps, element = True, element.parent
+
+
 def content_leaning(block: Block) -> float:
     """The classifier's log-odds that a block is content."""
     text = block.text()

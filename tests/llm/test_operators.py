@@ -33,6 +33,28 @@ def test_main_text_leaves_out_boilerplate():
                                "It carries sand.\n\nYes.")
 
 
+STORY = ("The river runs to the sea over many miles of open land, and it carries sand and stones on its way. Where it meets "
+         "the tide it slows down, drops what it has carried and builds new land year after year.")
+REMARK = "I read this with great interest, and I agree with all that was said in it about the river."  # made up for the test
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar"><p>{}</p></body>',
+    '<body class="no-sidebar"><article><p>{}</p></article></body>',
+    '<div class="has-sidebar"><article><p>{}</p></article><div class="sidebar"><p>Ten things to read.</p></div></div>',
+    '<form id="aspnetForm"><div class="header">A site of rivers.</div><div><p>{}</p></div><footer>All rights reserved.</footer></form>',
+    '<form><div class="has-sidebar"><main><p>{}</p></main></div></form><p class="notice">Please turn on scripts for this site.</p>',
+])
+def test_wrappers_of_the_whole_page_are_no_boilerplate(page):
+    assert main_text(page.format(STORY)) == STORY
+
+
+@pytest.mark.parametrize("story", ["<article><p>{}</p></article>", "<div><p>{}</p></div>", "<main><p>{}</p></main>"])
+def test_comments_and_teasers_stay_boilerplate_even_as_articles(story):
+    remarks = f'<div id="comments">{f"<article><p>{REMARK}</p></article>" * 5}</div>'
+    assert main_text(f"<body>{story.format(STORY)}{remarks}<form><p>{REMARK}</p></form></body>") == STORY
+
+
 def test_deep_nesting_keeps_short_headings():
     text = "The river runs to the sea over many miles of open land, and it carries sand and stones on its way."
     body = f"<p>{text}</p><div><h2>Sand</h2></div><p>{text}</p>"
