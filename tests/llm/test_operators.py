@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +94,30 @@ def test_language_model_prefers_familiar_order(spark, to_documents):
     assert score[100] > score[101]
 
 
+def test_language_model_looks_beyond_the_word_before(spark, to_documents):
+    docs = to_documents([(i, "a b c" if i % 2 else "x b d") for i in range(50)] + [(100, "a b c"), (101, "a b d")])
+    score = {row["doc_id"]: row["score"] for row in score_texts(docs, F.col("doc_id") < 50).collect()}
+    assert score[100] > score[101] + 0.1
+
+
+def test_language_model_scores_word_by_word(spark, corpus, to_documents):
+    texts = {doc: [*(text or "").encode().lower().split(), None] for doc, text in corpus}
+    counts = Counter(tuple(words[i:i + size]) for doc, words in texts.items() if doc > 0
+                     for size in (1, 2, 3) for i in range(len(words) - size + 1))
+    singles = [n for gram, n in counts.items() if len(gram) == 1]
+    n_arcs = sum(singles) + len(singles) + 1
+
+    def log_probability(state, word):
+        if not state:
+            return math.log10((counts[word,] + 1) / n_arcs)
+        shorter = 10 ** log_probability(state[1:], word)
+        return math.log10((counts[(*state, word)] + 20 * shorter) / (counts[state] + 20))
+
+    for row in score_texts(to_documents(corpus), F.col("doc_id") > 0).collect():
+        words = texts[row["doc_id"]]
+        assert row["score"] == pytest.approx(sum(log_probability(tuple(words[max(0, i - 2):i]), word) for i, word in enumerate(words)))
+
+
 def test_probabilities_of_known_and_unknown_words_stay_below_one(spark, corpus, to_documents):
     rows = score_texts(to_documents(corpus), F.col("doc_id") > 0).collect()
     assert len(rows) == len(corpus) and all(row["score"] < 0 and row["base_score"] < 0 for row in rows)
