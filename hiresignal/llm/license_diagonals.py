@@ -3,11 +3,14 @@
 Every pair of neighbouring words in a text is joined, by hash, to its places in the license templates.  A hit
 votes for a diagonal: its place in the text less its place in the template.  A copied notice puts all its
 votes on one diagonal; a word added or lost moves the rest to a neighbouring one, so neighbouring diagonals
-are merged.  A span is reported if enough of its template was found.
+are merged.  A span with enough votes is then verified: only hits that follow each other in the text as they do in
+the template count, and each place of the template counts once.
 """
 
 from __future__ import annotations
 
+from collections import deque
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -56,6 +59,39 @@ def templates(spark) -> DataFrame:
     return spark.createDataFrame(rows, "gram long, at int, template string, kind string, grams int")
 
 
+def longest_run(places: np.ndarray, at: np.ndarray) -> tuple[int, int]:
+    """Most template places that are hit in order, and the diagonal of the first of them.
+
+    ``places`` and ``at`` are where hits stand in the text and in the template.  Each hit of a run stands further on
+    than the last one in both, and at most ``NEIGHBOURS`` diagonals from it.
+    """
+    diagonals = places - at
+    low = diagonals.min() - NEIGHBOURS
+    one = 1 << 40  # a run is its length in ones, less where it starts, so that the largest is the longest and earliest
+    best = np.zeros(diagonals.max() - low + NEIGHBOURS + 1, np.int64)  # run that ends on each diagonal
+    earlier = deque([best] * (NEIGHBOURS + 1), NEIGHBOURS + 1)  # the same, one template place before, two before, ...
+    for place in range(at.max() + 1):
+        here = np.unique(diagonals[at == place]) - low
+        # On a later diagonal, a hit must lie further back in the template to come first in the text.
+        before = np.max([earlier[max(0, step)][here + step] for step in range(-NEIGHBOURS, NEIGHBOURS + 1)], axis=0)
+        best = best.copy()
+        best[here] = np.maximum(best[here], np.where(before > 0, before + one, 2 * one - 1 - here))
+        earlier.appendleft(best)
+    length, start = divmod(int(best.max()), one)
+    return length, int(low) + one - 1 - start
+
+
+def verified(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Spans with the votes and start of their longest run in place of all votes; only notices need it."""
+    votes, first = batch["votes"].to_pylist(), batch["first"].to_pylist()
+    for i, kind in enumerate(batch["kind"].to_pylist()):
+        if kind == "notice":
+            hits = batch["hits"][i].values
+            votes[i], first[i] = longest_run(*(hits.field(name).to_numpy() for name in ("place", "at")))
+    return pa.record_batch({name: batch[name] for name in ("doc_id", "text_id", "template", "kind", "grams")}
+                           | {"first": pa.array(first, pa.int64()), "votes": pa.array(votes, pa.int64())})
+
+
 def license_spans(docs: DataFrame) -> DataFrame:
     """doc_id, text_id, template, kind, first (word of the text, from 0) and share of the template, for each span found.
 
@@ -79,16 +115,21 @@ def license_spans(docs: DataFrame) -> DataFrame:
              .join(F.broadcast(templates(docs.sparkSession)), "gram"))  # a few hundred rows, always
     copy = ["doc_id", "text_id", "template", "kind", "grams"]
     diagonals = (votes.groupBy(*copy, (F.col("place") - F.col("at")).alias("diagonal"))
-                 .agg(F.count_distinct("place").alias("votes")))
+                 .agg(F.collect_set("place").alias("places")))
     # Phrases take no part in merging: each of their diagonals is a span of its own.
     along = Window.partitionBy("doc_id", "text_id", "template").orderBy("diagonal")
     apart = (F.col("diagonal") - F.lag("diagonal").over(along) <= NEIGHBOURS) & (F.col("kind") == "notice")
+    hits = F.transform("places", lambda place: F.struct(
+        place.cast("long").alias("place"), (place - F.col("diagonal")).cast("long").alias("at")))
     spans = (diagonals.withColumn("starts", F.when(apart, 0).otherwise(1))
              .withColumn("span", F.sum("starts").over(along))
-             .groupBy(*copy, "span").agg(F.min("diagonal").alias("first"), F.sum("votes").alias("votes")))
+             .groupBy(*copy, "span").agg(F.min("diagonal").cast("long").alias("first"), F.sum(F.size("places")).alias("votes"),
+                                         F.flatten(F.collect_list(hits)).alias("hits")).drop("span"))
     share = F.least(F.lit(1.0), F.col("votes") / F.col("grams"))
-    needed = F.when(F.col("kind") == "notice", NOTICE_SHARE).otherwise(1.0)
-    return spans.withColumn("share", share).where(F.col("share") >= needed).select(
+    enough = share >= F.when(F.col("kind") == "notice", NOTICE_SHARE).otherwise(1.0)
+    checked = map_batches(spans.where(enough), verified, "doc_id long, text_id long, template string, kind string, grams int, "
+                          "first long, votes long")
+    return checked.where(enough).withColumn("share", share).select(
         "doc_id", "text_id", "template", "kind", "first", "share")
 
 

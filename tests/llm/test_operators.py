@@ -131,6 +131,14 @@ def test_altered_notice_is_found(spark, to_documents):
     assert 0.75 <= found[1]["score"] < 1 and found[3]["n_words"] == 0
 
 
+def test_repeated_words_of_a_notice_are_no_notice(spark, to_documents):
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    backwards = " x y z ".join(" ".join(pair) for pair in reversed(list(zip(notice.split(), notice.split()[1:]))))
+    texts = ["free software " * 14, "free software " * 40 + notice, backwards, notice]
+    found = {row["doc_id"]: (row["labels"], row["score"]) for row in license_labels(to_documents(list(enumerate(texts)))).collect()}
+    assert found == {0: ("", 0.0), 1: ("gpl", 1.0), 2: ("", 0.0), 3: ("gpl", 1.0)}
+
+
 def test_policies_and_ablation(spark, corpus, to_documents):
     ledger = quality_ledger(to_documents(corpus)).cache()
     failed = ledger.where(~passes("base-1")).count()
