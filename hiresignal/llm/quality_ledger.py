@@ -61,7 +61,8 @@ def covered(places: Column) -> Column:
         lambda seen: seen["words"])
 
 
-# Each rule's bit is its place in this list; new rules go to the end.
+# Each rule's bit is its place in this list; new rules go to the end.  Long texts repeat more of their words, so from
+# 10,000 words on the distinct ones asked for grow with the square root of the length only: 1,000, and 10,000 of a million.
 RULES: dict[str, str] = {
     "few_words": "n_words < 20",
     "repeated_passages": "100 * n_repeat_words > 30 * n_words",
@@ -70,7 +71,7 @@ RULES: dict[str, str] = {
     "odd_word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
     "shouting": "3 * n_shouted > n_words",
     "capitals": "n_capitals > 2 * n_small and n_capitals > 20",
-    "few_distinct_words": "n_words >= 50 and 10 * n_distinct_words < n_words",
+    "few_distinct_words": "n_words >= 50 and 10 * n_distinct_words < least(n_words, 100 * sqrt(n_words))",
 }
 
 POLICIES: dict[str, tuple[str, ...]] = {

@@ -17,7 +17,7 @@ from hiresignal.llm.html_mincut import extract_main_text, main_text, minimum_cut
 from hiresignal.llm.license_diagonals import license_labels
 from hiresignal.llm.line_dedup import keep_lines, repeated_line_bitmaps
 from hiresignal.llm.quality_ftrl import quality_score, train_quality
-from hiresignal.llm.quality_ledger import passes, quality_ledger, rule_ablation
+from hiresignal.llm.quality_ledger import passes, quality_ledger, rule_ablation, rule_mask
 from hiresignal.llm.queries import tokenized
 
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
@@ -139,6 +139,16 @@ def test_repeated_words_of_a_notice_are_no_notice(spark, to_documents):
     assert found == {0: ("", 0.0), 1: ("gpl", 1.0), 2: ("", 0.0), 3: ("gpl", 1.0)}
 
 
+def test_books_are_not_rejected_for_their_length(spark, to_documents):
+    pick = random.Random(2)
+    words = [f"w{i}" for i in range(15_000)]
+    book = " ".join(words + pick.choices(words, k=185_000))  # 7.5 % distinct
+    texts = [book, " ".join(pick.choices(words[:500], k=200_000)), " ".join(pick.choices(words[:90], k=1000))]
+    few = F.col("failed").bitwiseAND(F.lit(rule_mask("few_distinct_words"))) != 0
+    rows = quality_ledger(to_documents(list(enumerate(texts)))).select("doc_id", few.alias("few")).collect()
+    assert {row["doc_id"]: row["few"] for row in rows} == {0: False, 1: True, 2: True}
+
+
 def test_policies_and_ablation(spark, corpus, to_documents):
     ledger = quality_ledger(to_documents(corpus)).cache()
     failed = ledger.where(~passes("base-1")).count()
