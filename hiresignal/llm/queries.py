@@ -11,15 +11,18 @@ from hiresignal.llm.backoff_lm import score_texts
 from hiresignal.llm.block_repeats import remove_repeats
 from hiresignal.llm.bm25_decontamination import contaminated_documents
 from hiresignal.llm.bpe_lexicon import decode_ids, encode_texts
+from hiresignal.llm.byte_bpe import decode_bytes, encode_bytes
 from hiresignal.llm.covering_simhash import near_duplicate_groups
 from hiresignal.llm.html_mincut import extract_main_text
+from hiresignal.llm.importance_sampling import draw, importance_scores
 from hiresignal.llm.license_diagonals import license_labels
 from hiresignal.llm.line_dedup import keep_lines, repeated_line_bitmaps
+from hiresignal.llm.periodic_runs import collapse_runs
 from hiresignal.llm.quality_ftrl import quality_score, train_quality
 from hiresignal.llm.quality_ledger import passes, quality_ledger
 from hiresignal.llm.texts import read_corpus
 
-VOCABULARY = "word_bpe_49k.json"
+VOCABULARY, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
 # Documents with a lower score are of poor quality.
 QUALITY_THRESHOLD = 0.3
 
@@ -29,8 +32,8 @@ def id_share(divisor: int):
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def tokenizer_file(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def sha256(text: str):
@@ -108,3 +111,30 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     return near_duplicate_groups(read_corpus(spark, data_dir, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the order in which a tenth of the longer ones were drawn by it."""
+    scored = importance_scores(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"), seed="2024")
+    return draw(scored, 10, F.col("n_words") >= 20).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """How often every document repeats itself with a fixed period, the longest such run, and digests of all runs and of the rest."""
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        sha256("kept").alias("collapsed_sha256"))
+
+
+def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level token count of every document, and digests of its ids and of the bytes they decode to."""
+    ranks = tokenizer_file(BYTE_RANKS)
+    return decode_bytes(encode_bytes(read_corpus(spark, data_dir, "documents"), ranks), ranks).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -5,6 +5,7 @@ Each takes rows of (doc_id, text) and returns {doc_id: values}.
 
 from __future__ import annotations
 
+import base64
 import math
 import os
 import re
@@ -12,6 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
@@ -125,3 +127,51 @@ def near_copies(rows, radius=2):
                     component[other] = component[value]
                     queue.append(other)
     return {doc: (f"{value:016x}", component[value]) for doc, value in prints.items()}
+
+
+def sampled(rows, target):
+    """Weight, score and rank by single words; a tenth of the texts with twenty words or more is drawn."""
+    words = {doc: PLAIN_WORD.findall((text or "").translate(SMALL)) for doc, text in rows}
+    bucket = lambda word: zlib.crc32(word.encode()) % 10_000
+    here = Counter(bucket(word) for text in words.values() for word in text)
+    there = Counter(bucket(word) for text in target for word in PLAIN_WORD.findall((text or "").translate(SMALL)))
+    gain = lambda b: math.floor(1000 * math.log(
+        (there[b] + 1) * (here.total() + 10_000) / ((here[b] + 1) * (there.total() + 10_000))))
+    weight = {doc: sum(gain(bucket(word)) for word in text) for doc, text in words.items()}
+    share = {doc: (int(digest(f"2024:{doc}")[:8], 16) + 0.5) / 4294967296 for doc in words}
+    score = {doc: weight[doc] + math.floor(-1000 * math.log(-math.log(share[doc]))) for doc in words}
+    long = sorted((doc for doc in words if len(words[doc]) >= 20), key=lambda doc: (-score[doc], doc))
+    rank = {doc: i for i, doc in enumerate(long[:len(long) // 10], 1)}
+    return {doc: (len(words[doc]), weight[doc], score[doc], rank.get(doc)) for doc in words}
+
+
+def periodic_runs(words):
+    """(start, length, period) of every run, by trying each period in turn."""
+    found = {}
+    for period in range(1, len(words) // 2 + 1):
+        same = [i >= period and words[i] == words[i - period] for i in range(len(words))] + [False]
+        for i in range(period, len(words)):
+            if same[i] and not (same[i - 1] and i > period):
+                start, length = i - period, same.index(False, i) - i + period
+                if length >= max(12, 2 * period):
+                    found.setdefault((start, length), period)
+    return sorted(((start, length, period) for (start, length), period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def without_repetitions(words):
+    gone = {i for start, length, period in periodic_runs(words) for i in range(start + period, start + length)}
+    return " ".join(word for i, word in enumerate(words) if i not in gone)
+
+
+def byte_token_digests(rows):
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    encoding = tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    found = {}
+    for doc, text in rows:
+        ids = encoding.encode_ordinary(text or "")
+        packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        found[doc] = (len(ids), sha256(packed).hexdigest(), digest(text or ""))
+    return found

@@ -48,7 +48,9 @@ def to_documents(spark):
 
 
 @pytest.fixture(scope="session")
-def corpus_dir(corpus, to_documents, tmp_path_factory) -> str:
+def corpus_dir(spark, corpus, to_documents, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("corpus"))
     to_documents(corpus).repartition(3).write.parquet(f"{folder}/documents.parquet")
+    items = [(i, text) for i, (_, text) in enumerate(corpus[15:40])]
+    spark.createDataFrame([*items, (None, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return folder

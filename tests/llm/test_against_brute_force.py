@@ -17,6 +17,9 @@ CASES = {
     queries.shared_line_removal: (brute_force.shared_lines_removed, ["n_lines", "n_dropped", "kept_sha256"]),
     queries.repeated_passage_removal: (brute_force.repeats_removed, ["n_words", "n_removed", "kept_sha256"]),
     queries.near_duplicates: (brute_force.near_copies, ["fingerprint", "component_id"]),
+    queries.target_sample: (lambda rows: brute_force.sampled(rows, [text for _, text in rows[15:40]]),
+                            ["n_features", "weight", "score", "rank"]),
+    queries.byte_token_digests: (brute_force.byte_token_digests, ["n_tokens", "ids_sha256", "decoded_sha256"]),
 }
 
 
