@@ -12,13 +12,15 @@ in its first half (the question) and in its second (the answer).
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiresignal.llm.texts import identified, map_batches, plain_words
+from hiresignal.llm.texts import LOWER, UPPER, identified, map_batches, plain_words
 
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 16
@@ -27,6 +29,8 @@ SHINGLE = 5
 OVERLAP, PART_OVERLAP = 0.8, 0.5
 # Items in one index at most; more are searched index after index, each small enough to broadcast.
 INDEX_ITEMS = 20_000
+# Sums that a search holds at once, one for each passage and block.
+SUMS = 1 << 20
 
 
 def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -35,18 +39,20 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """Weights of words in items, and their maxima in each block of items."""
+    """Weights of words in items, and their maxima in each block of items.
 
-    def __init__(self, items: list[tuple[object, list[bytes]]]):
+    ``found`` tells how many of the benchmark's ``n_items`` items hold each word; ``mean`` and ``longest`` are their
+    lengths.  With these, several indexes find the same as one of all items.
+    """
+
+    def __init__(self, items: list[tuple[object, list[bytes]]], found: dict[bytes, int], n_items: int, mean: float, longest: int):
         self.ids = [i for i, _ in items]
         self.words = [words for _, words in items]
-        self.longest = max(map(len, self.words))
-        found = Counter(word for words in self.words for word in set(words))
+        self.longest = longest
         self.terms = {word: i for i, word in enumerate(found)}
-        mean = sum(map(len, self.words)) / len(items)
         postings = []
         for item, words in enumerate(self.words):
-            weights = {self.terms[word]: np.log(1 + (len(items) - found[word] + 0.5) / (found[word] + 0.5))
+            weights = {self.terms[word]: np.log(1 + (n_items - found[word] + 0.5) / (found[word] + 0.5))
                        * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean)) for word, n in Counter(words).items()}
             whole = sum(weights.values())
             postings += [(term, item, weight / whole) for term, weight in weights.items()]
@@ -61,8 +67,16 @@ class BenchmarkIndex:
         self.block = blocks % self.n_blocks
         self.first_block = np.searchsorted(blocks // self.n_blocks, np.arange(len(found) + 1))
 
-    def search(self, passage: np.ndarray, term: np.ndarray) -> list[tuple[int, int, float]]:
-        """Passage, item and score of all that reach the threshold; each pair of passage and term is given once."""
+    def search(self, passage: np.ndarray, term: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Passage, item and score of all that reach the threshold; each pair of passage and term is given once, in order."""
+        start, at_once = 0, max(1, SUMS // self.n_blocks)
+        while start < len(passage):
+            end = int(np.searchsorted(passage, passage[start] + at_once))
+            yield from ((int(passage[start]) + p, item, score) for p, item, score in self.search_some(
+                passage[start:end] - passage[start], term[start:end]))
+            start = end
+
+    def search_some(self, passage: np.ndarray, term: np.ndarray) -> list[tuple[int, int, float]]:
         counts = np.diff(self.first_block)[term]
         at = ragged(self.first_block[term], counts)
         bounds = np.bincount(np.repeat(passage, counts) * self.n_blocks + self.block[at], self.block_max[at])
@@ -88,60 +102,86 @@ class BenchmarkIndex:
         return hits.mean(), hits[:half].mean(), hits[half:].mean() if len(hits) > 1 else hits.mean()
 
 
+    def find(self, texts: list[bytes]) -> Iterator[tuple[int, object, float, float, float]]:
+        """Place of the text, item id, score and overlaps for each confirmed hit."""
+        worded = [plain_words(text) for text in texts]
+        # Passages are twice as long as the longest item and start one such length apart: each item lies in one.
+        step, get = self.longest, self.terms.get
+        lengths = np.array([len(words) for words in worded], np.int64)
+        terms = np.fromiter((get(word, -1) for words in worded for word in words), np.int64, lengths.sum())
+        firsts = np.cumsum([0, *(lengths // step + 1)])
+        passage = np.repeat(firsts[:-1], lengths) + ragged(np.zeros(len(worded), np.int64), lengths) // step
+        known = terms >= 0
+        terms, passage = terms[known], passage[known]
+        # A word also belongs to the passage that began one step before, if there is one.
+        earlier = ~np.isin(passage, firsts)
+        keys = np.unique(np.concatenate([passage, passage[earlier] - 1]) * len(self.terms) + np.concatenate([terms, terms[earlier]]))
+        for passage, item, score in self.search(keys // len(self.terms), keys % len(self.terms)):
+            doc = int(np.searchsorted(firsts, passage, "right")) - 1
+            start = (passage - int(firsts[doc])) * step
+            overlap, question, answer = self.overlaps(item, worded[doc][start:start + 2 * step])
+            if overlap >= OVERLAP and min(question, answer) >= PART_OVERLAP:
+                yield doc, self.ids[item], score, float(question), float(answer)
+
+
+def benchmark_indexes(benchmark: DataFrame) -> list[Broadcast[BenchmarkIndex]]:
+    """The items in as many indexes as they need; word counts and lengths are those of all items together."""
+    items = benchmark.where("item_id is not null").select("item_id", F.coalesce("text", F.lit("")).alias("text"))
+    words = F.filter(F.split(F.translate("text", UPPER, LOWER), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda word: word != "")
+    worded = items.select("*", words.alias("words")).where(F.size("words") > 0)
+    sizes = worded.agg(F.count(F.lit(1)), F.avg(F.size("words")), F.max(F.size("words"))).first()
+    parts = -(-sizes[0] // INDEX_ITEMS)
+    worded = worded.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, parts))))
+    held = worded.select("part", F.explode(F.array_distinct("words")).alias("word"))
+    found = held.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    indexes = []
+    for part in range(parts):
+        own = sorted((row["item_id"], plain_words(row["text"].encode())) for row in worded.where(F.col("part") == part).collect())
+        counts = found.join(held.where(F.col("part") == part).select("word").distinct(), "word").collect()
+        if own:
+            index = BenchmarkIndex(own, {row["word"].encode(): row["n"] for row in counts}, *sizes)
+            indexes.append(benchmark.sparkSession.sparkContext.broadcast(index))
+    return indexes
+
+
+HITS = "doc_id long, text_id long, item_id long, score double, question double, answer double"
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, text_id, item_id, score, question_overlap and answer_overlap for each item in each document that holds it.
 
-    Items with a null id or without a word are left out; so are documents that hold none.  Items that share an
-    id are searched one by one, and the best hit is reported.
+    Items with a null id or without a word are left out; so are documents that hold none.  Items that share an id are
+    searched one by one, and the best hit is reported.  Documents that repeat both id and text have one row together.
     """
-    items = benchmark.where("item_id is not null").select("item_id", F.coalesce("text", F.lit("")).alias("text"))
-    parts = -(-items.count() // INDEX_ITEMS)
-    found = [hits_in(docs, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)) for part in range(parts)]
-    hits = found[0] if found else docs.sparkSession.createDataFrame([], HITS)
-    for more in found[1:]:
-        hits = hits.union(more)
+    hits = docs.sparkSession.createDataFrame([], HITS)
+    for shared in benchmark_indexes(benchmark):
+        def search(batch: pa.RecordBatch, shared=shared) -> pa.RecordBatch | None:
+            rows = [(batch["doc_id"][doc].as_py(), batch["text_id"][doc].as_py(), *hit)
+                    for doc, *hit in shared.value.find(batch["text"].to_pylist())]
+            if not rows:
+                return None
+            names = ["doc_id", "text_id", "item_id", "score", "question", "answer"]
+            return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.float64()] * 3)], names)
+
+        hits = hits.union(map_batches(identified(docs), search, HITS, rows=500))
     return hits.groupBy("doc_id", "text_id", "item_id").agg(
         F.max("score").alias("score"), F.max("question").alias("question_overlap"), F.max("answer").alias("answer_overlap"))
 
 
-HITS = "doc_id long, text_id long, item_id long, score double, question double, answer double"
-
+def holds_benchmark_item(text: Column, benchmark: DataFrame) -> Column:
+    """Whether a text holds an item, by the same search; false for a null text."""
+    def in_index(shared: Broadcast[BenchmarkIndex]) -> Column:
+        @F.arrow_udf("boolean")
+        def search(texts: pa.Array) -> pa.Array:
+            holds = np.zeros(len(texts), bool)
+            for start in range(0, len(texts), 500):
+                for doc, *_ in shared.value.find(texts.slice(start, 500).to_pylist()):
+                    holds[start + doc] = True
+            return pa.array(holds)
 
-def hits_in(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Confirmed hits of one index over all documents."""
-    worded = [(row["item_id"], words) for row in items.collect() if (words := plain_words(row["text"].encode()))]
-    if not worded:
-        return docs.sparkSession.createDataFrame([], HITS)
-    shared = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(sorted(worded)))
+        return search(F.coalesce(text, F.lit("")).cast("binary"))
 
-    def search(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        index = shared.value
-        texts = [plain_words(text) for text in batch["text"].to_pylist()]
-        # Passages are twice as long as the longest item and start one such length apart: each item lies in one.
-        step = index.longest
-        get = index.terms.get
-        lengths = np.array([len(words) for words in texts])
-        terms = np.fromiter((get(word, -1) for words in texts for word in words), np.int64, lengths.sum())
-        firsts = np.cumsum([0, *(lengths // step + 1)])
-        passage = np.repeat(firsts[:-1], lengths) + ragged(np.zeros(len(texts), np.int64), lengths) // step
-        known = terms >= 0
-        terms, passage = terms[known], passage[known]
-        # A word also belongs to the passage that began one step before, if there is one.
-        earlier = ~np.isin(passage, firsts)
-        keys = np.unique(np.concatenate([passage, passage[earlier] - 1]) * len(index.terms) + np.concatenate([terms, terms[earlier]]))
-        if not len(keys):
-            return None
-        rows = []
-        for passage, item, score in index.search(keys // len(index.terms), keys % len(index.terms)):
-            doc = int(np.searchsorted(firsts, passage, "right")) - 1
-            start = (passage - int(firsts[doc])) * step
-            overlap, question, answer = index.overlaps(item, texts[doc][start:start + 2 * step])
-            if overlap >= OVERLAP and min(question, answer) >= PART_OVERLAP:
-                rows.append((batch["doc_id"][doc].as_py(), batch["text_id"][doc].as_py(), index.ids[item], score,
-                             float(question), float(answer)))
-        if not rows:
-            return None
-        names = ["doc_id", "text_id", "item_id", "score", "question", "answer"]
-        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.float64()] * 3)], names)
-
-    return map_batches(identified(docs), search, HITS, rows=500)
+    held = F.lit(False)
+    for shared in benchmark_indexes(benchmark):
+        held = held | in_index(shared)
+    return held

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiresignal.llm.backoff_lm import score_texts
-from hiresignal.llm.bm25_decontamination import contaminated_documents
+from hiresignal.llm import bm25_decontamination
+from hiresignal.llm.bm25_decontamination import contaminated_documents, holds_benchmark_item
 from hiresignal.llm.block_repeats import remove_repeats
 from hiresignal.llm.covering_simhash import BITS, covering_masks, near_duplicate_groups
 from hiresignal.llm.html_mincut import extract_main_text, main_text, minimum_cut
@@ -183,6 +184,46 @@ def test_benchmark_items_are_found_in_long_texts(spark, to_documents):
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_search_is_that_of_every_item_in_every_passage(spark, to_documents, monkeypatch):
+    pick = random.Random(10)
+    words = lambda n: " ".join(pick.choices(["".join(pair) for pair in zip("abcdefghijklmnopqrst", "bcdefghijklmnopqrstu")], k=n))
+    items = [(i % 30, words(pick.randint(3, 25))) for i in range(35)]
+    rows = []
+    for i in range(300):
+        text = pick.choice(items)[1].split()
+        for _ in range(pick.randint(0, 6)):
+            text[pick.randrange(len(text))] = pick.choice(text)
+        rows.append((i, f"{words(pick.randint(0, 90))} {' '.join(text)}, {words(pick.randint(0, 60))}".upper() if i % 4 else words(i)))
+    texts = [text.split() for _, text in items]
+    mean = sum(map(len, texts)) / len(texts)
+    found = Counter(word for text in texts for word in set(text))
+    rare = {word: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for word, n in found.items()}
+    weight = lambda word, text: rare[word] * text.count(word) * 2.2 / (text.count(word) + 1.2 * (0.25 + 0.75 * len(text) / mean))
+    shingles = lambda text, size: [tuple(text[i:i + size]) for i in range(len(text) - size + 1)]
+    wanted, step = {}, max(map(len, texts))
+    for doc, document in rows:
+        document = document.lower().replace(",", "").split()
+        for start in range(0, len(document) + 1, step):
+            passage = document[start:start + 2 * step]
+            for (item, _), text in zip(items, texts):
+                score = sum(weight(word, text) for word in set(text) & set(passage)) / sum(weight(word, text) for word in set(text))
+                size = min(5, len(text))
+                hits = [shingle in set(shingles(passage, size)) for shingle in shingles(text, size)]
+                half = (len(hits) + 1) // 2
+                share = lambda part: sum(part) / len(part) if part else 1
+                if score >= 0.6 - 1e-9 and share(hits) >= 0.8 and min(share(hits[:half]), share(hits[half:])) >= 0.5:
+                    wanted[doc, item] = max(wanted.get((doc, item), 0), score)
+    assert len(wanted) > 40
+    docs, benchmark = to_documents(rows), spark.createDataFrame(items, "item_id long, text string")
+    for index_items, sums in ((20_000, 1 << 20), (10, 8)):
+        monkeypatch.setattr(bm25_decontamination, "INDEX_ITEMS", index_items)
+        monkeypatch.setattr(bm25_decontamination, "SUMS", sums)
+        hits = contaminated_documents(docs, benchmark).collect()
+        assert {(row["doc_id"], row["item_id"]): row["score"] for row in hits} == pytest.approx(wanted)
+        held = docs.where(holds_benchmark_item(F.col("text"), benchmark)).collect()
+        assert {row["doc_id"] for row in held} == {row["doc_id"] for row in hits}
+
+
 def test_empty_and_odd_rows(spark, to_documents):
     """Missing and repeated ids, repeated rows and empty tables."""
     rows = [(None, "a b c"), (None, None), (1, "a b c"), (1, "a b c"), (1, "d e f"), (2, None)]
