@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresignal.llm.bm25_decontamination import contaminated_documents
+from hiresignal.llm.bm25_decontamination import holds_benchmark_item
 from hiresignal.llm.covering_simhash import near_duplicate_groups
 from hiresignal.llm.line_dedup import keep_lines, repeated_line_bitmaps
 from hiresignal.llm.quality_ftrl import quality_score
@@ -33,7 +33,8 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that many of them share; n_chars is counted anew."""
     kept = keep_lines(docs, repeated_line_bitmaps(docs)).withColumnRenamed("kept", "text")
-    return restored(kept, docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    kept = restored(kept, docs)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +50,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    leaks = contaminated_documents(docs, read_corpus(spark, sf_dir, "benchmark"))
-    texts = with_others(docs)
-    return restored(texts.join(leaks, same_text(texts, leaks), "left_anti"), docs)
+    return docs.where(~holds_benchmark_item(F.col("text"), read_corpus(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
