@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         from hiresignal.plans.pipeline import run_full_refresh
 
-        for name, path in sorted(run_full_refresh(spark, args.input, args.warehouse).items()):
+        for name, path in sorted(run_full_refresh(spark, args.input, args.warehouse)[0].items()):
             print(f"{name}\t{path}")
     else:
         module, function = args.name.rsplit(".", 1)

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresignal.functions.common import ntz_literal
-from hiresignal.operators.staging import stage
 from hiresignal.plans.warehouse import (
-    ACTIVITY_COLUMNS, Warehouse, activity_defaults, calendar_days, member_key, source_id, warehouse_from_raw)
-from hiresignal.session import AS_OF
+    ACTIVITY_COLUMNS, Warehouse, activity_defaults, member_key, source_id, warehouse_from_raw)
 from hiresignal.sources.tables import read_table
 
 SURVEY_SOURCE = "stackoverflow_survey_silver"
@@ -52,24 +47,12 @@ def fact_developer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("date_key", "country_code", "technology_name", "developer_count", "avg_developer_salary")
 
 
-def run_developer_activity(wh: Warehouse, lookup: DataFrame, warehouse_dir: str, as_of: dt.datetime = AS_OF) -> None:
-    """Put the survey's rows into a written warehouse, in place of those of an earlier run, and their dates into its calendar.
-
-    All of them are dated 1 January, so only the fact's January partitions are rewritten.
-    """
-    spark = wh.spark
-    fact, calendar = f"{warehouse_dir}/gold/analysis_tech_activity", f"{warehouse_dir}/gold/dim_calendar"
-    rows = developer_activity(wh.silver.survey, lookup, wh.dim_country, wh.dim_technology)
-    values = activity_defaults(as_of) | {
+def developer_facts(wh: Warehouse, lookup: DataFrame) -> DataFrame:
+    """The survey's rows of the activity fact; all are dated 1 January."""
+    values = activity_defaults(wh.as_of) | {
         "id_activity": F.xxhash64(F.lit("survey"), "date_key", F.coalesce("id_country", F.lit(0)), F.col("id_country").isNull(),
                                   "id_technology"),
         "id_source": source_id(SURVEY_SOURCE), "developer_count": F.col("developer_count").cast("int"),
-        "avg_developer_salary": F.col("avg_developer_salary").cast("decimal(15,2)"), "created_at": ntz_literal(as_of)}
-    rows = rows.select(*(values.get(name, F.col(name)).alias(name) for name in ACTIVITY_COLUMNS))
-    others = spark.read.parquet(fact).where((F.col("month") == 1) & (F.col("id_source") != source_id(SURVEY_SOURCE)))
-    january = stage(others.unionByName(rows.withColumns({"year": F.year("date_key"), "month": F.lit(1)})), "january-activity")
-    (january.hint("rebalance", F.col("year")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(fact))
-    known = spark.read.parquet(calendar)
-    missing = rows.select("date_key").distinct().join(known, "date_key", "left_anti")
-    stage(calendar_days(missing), "missing-dates").write.mode("append").parquet(calendar)
+        "avg_developer_salary": F.col("avg_developer_salary").cast("decimal(15,2)")}
+    rows = developer_activity(wh.silver.survey, lookup, wh.dim_country, wh.dim_technology)
+    return rows.select(*(values.get(name, F.col(name)).alias(name) for name in ACTIVITY_COLUMNS))

@@ -49,7 +49,7 @@ def dim_data_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_search_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity rows of silver trends resolved to country and technology members."""
-    wh = warehouse_from_raw(spark, data_dir)
+    wh = warehouse_from_raw(spark, data_dir).prepare_dimensions("dim_country", "dim_technology")
     return wh.search_activity.select(
         "keyword", "country_code", "date_key", "technology_name", "member_country_code",
         "search_volume", "data_quality_score", "job_count", "github_stars", "github_forks",
@@ -58,7 +58,7 @@ def fact_search_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity rows of silver repositories resolved to technology members."""
-    wh = warehouse_from_raw(spark, data_dir)
+    wh = warehouse_from_raw(spark, data_dir).prepare_dimensions("dim_technology")
     return wh.repo_activity.select(
         "repo_id", "date_key", "id_country", "id_technology", "github_stars", "github_forks",
         "popularity_score", "data_quality_score", "job_count", "search_volume")
@@ -66,7 +66,7 @@ def fact_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_job_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """One job fact per silver posting with its dimension keys."""
-    wh = warehouse_from_raw(spark, data_dir)
+    wh = warehouse_from_raw(spark, data_dir).prepare_dimensions("dim_country", "dim_company", "dim_job_role")
     return wh.job_details.select("url", *W.JOB_COLUMNS)
 
 

@@ -8,14 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresignal.plans.pipeline import warehouse_root
+from hiresignal.plans.pipeline import job_store, warehouse_root
 from hiresignal.plans.postings import build_postings, postings_load
 from hiresignal.plans.postings_reports import SILVER_POSTINGS_SQL
 from hiresignal.plans.remote import remote_jobs_load
 from hiresignal.plans.remote_reports import SILVER_REMOTE_SQL
 from hiresignal.session import AS_OF
 from hiresignal.sources.pages import job_page_rows
-from hiresignal.sources.sinks import VersionedTable, insert_new_keys, write_snapshot
+from hiresignal.sources.keyed import KeyedTable, read_stored
+from hiresignal.sources.sinks import VersionedTable, write_snapshot
 from hiresignal.sources.tables import read_table
 
 LISTING_COLUMNS = ["source", "listing_id", "url", "job_title", "company", "location", "country_code", "technologies",
@@ -53,12 +54,12 @@ def run_postings_from_pages(spark: SparkSession, data_dir: str, warehouse_dir: s
     snapshot = write_snapshot(job_page_rows(read_table(spark, data_dir, "job_pages")), bronze)
     extracted = spark.read.parquet(f"{bronze}/snapshot_id={snapshot}")
     incoming = build_postings(extracted, read_table(spark, data_dir, "country_lookup"), as_of, ["scraped_at", "page_id"])
-    return insert_new_keys(VersionedTable(spark, f"{warehouse_dir}/silver/postings"), incoming, ["url"])
+    return KeyedTable(spark, f"{warehouse_dir}/silver/postings", ["url"]).insert_new(incoming)
 
 
 def postings_from_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver postings built from the crawled job pages alone."""
-    return spark.read.parquet(run_postings_from_pages(spark, data_dir, f"{warehouse_root(spark)}/pages-{uuid.uuid4().hex[:12]}"))
+    return read_stored(spark, run_postings_from_pages(spark, data_dir, job_store(spark, "postings-from-pages", data_dir)))
 
 
 # The combined listing table in DuckDB SQL.

@@ -13,7 +13,7 @@ from hiresignal.functions.common import nan_text_to_null, ntz_literal, stable_id
 from hiresignal.functions.country import location_country_codes as resolve_locations
 from hiresignal.operators.dedup import keep_earliest
 from hiresignal.session import AS_OF
-from hiresignal.sources.sinks import VersionedTable, insert_if_absent
+from hiresignal.sources.keyed import KeyedTable
 from hiresignal.sources.tables import read_table
 
 SILVER_COLUMNS = [
@@ -75,7 +75,6 @@ def location_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_postings_load(spark: SparkSession, data_dir: str, warehouse_dir: str,
                       as_of: dt.datetime = AS_OF) -> str:
     """Insert postings whose URL is not yet in the silver table; others stay as they are."""
-    table = VersionedTable(spark, f"{warehouse_dir}/silver/postings")
     incoming = build_postings(read_table(spark, data_dir, "job_postings"),
                               read_table(spark, data_dir, "country_lookup"), as_of)
-    return table.commit(insert_if_absent(table.read(incoming.schema), incoming, ["url"]))
+    return KeyedTable(spark, f"{warehouse_dir}/silver/postings", ["url"]).insert_new(incoming)

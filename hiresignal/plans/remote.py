@@ -12,7 +12,8 @@ from hiresignal.functions.common import ntz_literal
 from hiresignal.operators.dedup import keep_latest
 from hiresignal.session import AS_OF
 from hiresignal.sources import responses as R
-from hiresignal.sources.sinks import VersionedTable, upsert, write_snapshot
+from hiresignal.sources.keyed import KeyedTable
+from hiresignal.sources.sinks import write_snapshot
 from hiresignal.sources.tables import read_table
 
 VERSION_ORDER = ["fetched_at", "response_id", "position"]
@@ -73,34 +74,24 @@ def remote_jobs_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_remote(remote_feed_decode(spark, data_dir))
 
 
-def run_remote_jobs_load(spark: SparkSession, data_dir: str, warehouse_dir: str,
+def run_remote_jobs_load(spark: SparkSession, responses: DataFrame, warehouse_dir: str,
                          as_of: dt.datetime = AS_OF) -> dict[str, str]:
-    """Quarantine rejects, snapshot the bronze rows, upsert silver remote on job_id.
+    """Snapshot the bronze rows of the stored responses and upsert silver remote on job_id.
 
     The stored table keeps each row's version so that an older version
     arriving later (for example through the streaming job) never wins.  The
-    current silver rows are also written as plain Parquet for readers that
-    do not know about versions.
+    current silver rows are also written as plain Parquet, without versions.
     """
-    from hiresignal.plans.salary import quarantine
-
-    responses = read_table(spark, data_dir, "api_responses")
-    written = {"quarantine": quarantine(spark, responses, warehouse_dir, ["remote_jobs"])}
     listings = R.decode_remote_feed(responses)
-    written["bronze_snapshot"] = write_snapshot(listings, f"{warehouse_dir}/bronze/remote_jobs")
+    written = {"bronze_snapshot": write_snapshot(listings, f"{warehouse_dir}/bronze/remote_jobs")}
     latest = keep_latest(listings.where(F.col("id").isNotNull()), ["id"], VERSION_ORDER)
-    incoming = standardize(latest, as_of, keep_order=True)
-    table = VersionedTable(spark, f"{warehouse_dir}/silver/remote")
-    written["silver"] = table.commit(upsert(table.read(incoming.schema), incoming, ["job_id"],
-                                            order=["_version"]))
-    current = spark.read.parquet(written["silver"]).select(*SILVER_COLUMNS)
-    export = f"{warehouse_dir}/export/remote_jobs"
-    current.write.mode("overwrite").parquet(export)
-    written["export"] = export
+    table = KeyedTable(spark, f"{warehouse_dir}/silver/remote", ["job_id"])
+    written["silver"] = table.upsert(standardize(latest, as_of, keep_order=True), ["_version"])
+    written["export"] = f"{warehouse_dir}/export/remote_jobs"
+    table.read().select(*SILVER_COLUMNS).write.mode("overwrite").parquet(written["export"])
     return written
 
 
-
 def _feed_decode_sql() -> str:
     from hiresignal.plans.screening import SCREENED_RESPONSES_SQL
 

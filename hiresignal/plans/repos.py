@@ -12,7 +12,8 @@ from hiresignal.functions.common import ntz_literal
 from hiresignal.operators.dedup import keep_earliest, keep_latest
 from hiresignal.session import AS_OF
 from hiresignal.sources import responses as R
-from hiresignal.sources.sinks import VersionedTable, upsert, write_snapshot
+from hiresignal.sources.keyed import KeyedTable
+from hiresignal.sources.sinks import write_snapshot
 from hiresignal.sources.tables import read_table
 
 REPO_CAP = 500
@@ -95,15 +96,12 @@ def repo_cap_per_technology(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap_per_technology(repo_search_decode(spark, data_dir))
 
 
-def run_repo_search_load(spark: SparkSession, data_dir: str, warehouse_dir: str,
+def run_repo_search_load(spark: SparkSession, responses: DataFrame, warehouse_dir: str,
                          as_of: dt.datetime = AS_OF) -> dict[str, str]:
-    """Write a bronze snapshot of the sightings, then upsert silver repos on id."""
-    sightings = repo_search_decode(spark, data_dir)
-    snap = write_snapshot(sightings, f"{warehouse_dir}/bronze/repo_sightings")
-    table = VersionedTable(spark, f"{warehouse_dir}/silver/repos")
-    incoming = build_repos(sightings, as_of)
-    return {"bronze_snapshot": snap,
-            "silver": table.commit(upsert(table.read(incoming.schema), incoming, ["id"]))}
+    """Write a bronze snapshot of the stored responses' sightings, then upsert silver repos on id."""
+    sightings = R.decode_repo_search(responses)
+    return {"bronze_snapshot": write_snapshot(sightings, f"{warehouse_dir}/bronze/repo_sightings"),
+            "silver": KeyedTable(spark, f"{warehouse_dir}/silver/repos", ["id"]).upsert(build_repos(sightings, as_of))}
 
 
 def _decode_sql() -> str:

@@ -12,12 +12,13 @@ from hiresignal.functions.common import map_lookup, ntz_literal, stable_id
 from hiresignal.operators.dedup import keep_latest
 from hiresignal.session import AS_OF
 from hiresignal.sources import responses as R
-from hiresignal.sources.sinks import VersionedTable, insert_new_keys, upsert
+from hiresignal.sources.keyed import KeyedTable
 from hiresignal.sources.tables import read_table
 
 JOB_TITLE = "it-jobs"
 HISTORY_KEY = ["job_title", "country_code", "date"]
 HISTOGRAM_KEY = ["job_title", "country_code", "salary_range", "date"]
+HISTORY_COLUMNS = ["id", "date", "job_title", "country_code", "average_salary", "processed_at", "data_quality_score"]
 
 
 def month_start(key) -> F.Column:
@@ -76,28 +77,12 @@ def salary_histogram_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_salary_histogram(read_table(spark, data_dir, "api_responses"))
 
 
-def quarantine(spark: SparkSession, responses: DataFrame, warehouse_dir: str, sources: list[str]) -> str:
-    """Record rejected responses of the given sources once per response id."""
-    rejects = R.rejected(responses.where(F.col("source").isin(sources)))
-    return insert_new_keys(VersionedTable(spark, f"{warehouse_dir}/quarantine/responses"),
-                           rejects, ["response_id"])
+def run_salary_history_load(spark: SparkSession, responses: DataFrame, warehouse_dir: str, as_of: dt.datetime = AS_OF) -> str:
+    """Upsert the salary table from the stored responses; as all are decoded, incoming rows hold the latest values."""
+    return KeyedTable(spark, f"{warehouse_dir}/silver/salary", HISTORY_KEY).upsert(build_salary_history(responses, as_of))
 
 
-def run_salary_loads(spark: SparkSession, data_dir: str, warehouse_dir: str,
-                     as_of: dt.datetime = AS_OF) -> dict[str, str]:
-    """Quarantine rejects, then upsert the salary and histogram tables.
-
-    Each run decodes every landed response, so the incoming rows already
-    hold the latest value per key and replace the stored ones.
-    """
-    responses = read_table(spark, data_dir, "api_responses")
-    written = {"quarantine": quarantine(spark, responses, warehouse_dir,
-                                        ["salary_history", "salary_histogram"])}
-    history = VersionedTable(spark, f"{warehouse_dir}/silver/salary")
-    incoming = build_salary_history(responses, as_of)
-    written["salary"] = history.commit(upsert(history.read(incoming.schema), incoming, HISTORY_KEY))
-    histogram = VersionedTable(spark, f"{warehouse_dir}/silver/salary_histogram")
-    incoming_h = build_salary_histogram(responses, as_of)
-    written["salary_histogram"] = histogram.commit(
-        upsert(histogram.read(incoming_h.schema), incoming_h, HISTOGRAM_KEY))
-    return written
+def run_salary_histogram_load(spark: SparkSession, responses: DataFrame, warehouse_dir: str, as_of: dt.datetime = AS_OF) -> str:
+    """Upsert the histogram table from the stored responses, likewise."""
+    return KeyedTable(spark, f"{warehouse_dir}/silver/salary_histogram", HISTOGRAM_KEY).upsert(
+        build_salary_histogram(responses, as_of))

@@ -1,11 +1,13 @@
-"""Screening of landed API responses as a query and as a quarantine job."""
+"""Screening of landed API responses: as a query, and as the job that stores them for all decoders."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hiresignal.operators.staging import staged
 from hiresignal.sources import responses as R
-from hiresignal.sources.sinks import VersionedTable, insert_if_absent
+from hiresignal.sources.keyed import KeyedTable
 from hiresignal.sources.tables import read_table
 
 
@@ -14,14 +16,24 @@ def response_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.screening_result(read_table(spark, data_dir, "api_responses"))
 
 
-def run_response_screening(spark: SparkSession, data_dir: str, warehouse_dir: str) -> str:
-    """Write rejected responses with their reason to the quarantine table.
+def store_responses(spark: SparkSession, landed: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Screen responses that are new, store them with their parsed body, and return all that are stored.
 
-    Keyed on response_id, so rerunning adds nothing twice.
+    Rejected ones also go to the quarantine table.  Both tables are keyed on response_id, so a response is parsed
+    once, whatever is run again.  Only rejected responses keep their text; of the others the parsed body remains.
     """
-    table = VersionedTable(spark, f"{warehouse_dir}/quarantine/responses")
-    rejects = R.rejected(read_table(spark, data_dir, "api_responses"))
-    return table.commit(insert_if_absent(table.read(rejects.schema), rejects, ["response_id"]))
+    table = KeyedTable(spark, f"{warehouse_dir}/bronze/responses", ["response_id"])
+    screened = R.screen(table.unseen(landed)).withColumn("body", F.when(F.col("reject_reason").isNotNull(), F.col("body")))
+    with staged(screened, "screened-responses") as rows:
+        # In this order, a job stopped between the two quarantines the rest when it is run again.
+        KeyedTable(spark, f"{warehouse_dir}/quarantine/responses", ["response_id"]).insert_new(R.rejected(rows))
+        table.insert_new(rows)
+    return table.read()
+
+
+def stored_responses(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """All landed responses, screened and parsed, from the warehouse; those that it lacks are added first."""
+    return store_responses(spark, read_table(spark, data_dir, "api_responses"), warehouse_dir)
 
 
 # Screening in DuckDB SQL: every api_responses row with its reject_reason.

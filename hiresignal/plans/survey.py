@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hiresignal.functions import survey as fs
 from hiresignal.functions.common import nan_text_to_null, ntz_literal, stable_id
 from hiresignal.session import AS_OF
-from hiresignal.sources.sinks import VersionedTable, replace_partitions
+from hiresignal.sources.keyed import replace_values
 from hiresignal.sources.survey_csv import harmonize_records
 from hiresignal.sources.tables import read_table
 
@@ -78,9 +78,8 @@ def survey_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_survey_load(spark: SparkSession, data_dir: str, warehouse_dir: str,
                     as_of: dt.datetime = AS_OF) -> str:
     """Replace each loaded survey year's rows in the silver survey table."""
-    table = VersionedTable(spark, f"{warehouse_dir}/silver/survey")
     incoming = build_survey(read_table(spark, data_dir, "survey_responses"), as_of)
-    return table.commit(replace_partitions(table.read(incoming.schema), incoming, "survey_year"))
+    return replace_values(incoming, f"{warehouse_dir}/silver/survey", "survey_year")
 
 
 def survey_csv_harmonize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from hiresignal.functions.common import ntz_literal, stable_id
 from hiresignal.operators.dedup import keep_latest
 from hiresignal.operators.filters import drop_sparse_rows
 from hiresignal.session import AS_OF
-from hiresignal.sources.sinks import VersionedTable, upsert
+from hiresignal.sources.keyed import KeyedTable
 from hiresignal.sources.tables import read_table
 from hiresignal.sources.wide_frames import decode_search_frames
 
@@ -68,16 +68,9 @@ def run_trends_load(spark: SparkSession, data_dir: str, warehouse_dir: str,
     With arrival stored, the newest point wins whichever run or streaming
     batch brings it, and a rerun over the same input changes nothing.
     """
-    table = VersionedTable(spark, f"{warehouse_dir}/silver/trends")
     latest = keep_latest(prepare_points(read_table(spark, data_dir, "search_interest")), KEY, ["arrival"])
     incoming = with_arrival(latest, as_of)
-    return table.commit(upsert(table.read(incoming.schema), incoming, KEY, order=["arrival"]))
-
-
-def read_silver_trends(spark: SparkSession, warehouse_dir: str) -> DataFrame | None:
-    table = VersionedTable(spark, f"{warehouse_dir}/silver/trends")
-    df = table.read()
-    return None if df is None else df.select(*COLUMNS)
+    return KeyedTable(spark, f"{warehouse_dir}/silver/trends", KEY).upsert(incoming, ["arrival"])
 
 
 def search_interest_decode(spark: SparkSession, data_dir: str) -> DataFrame:

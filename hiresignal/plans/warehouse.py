@@ -204,10 +204,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, silver: SilverTables, as_of: dt.datetime = AS_OF):
         self.spark, self.silver, self.as_of = spark, silver, as_of
 
-    def prepare_dimensions(self) -> Warehouse:
-        """Stage the four data-derived dimensions concurrently."""
-        self.silver.prepare()
-        names = ["dim_country", "dim_technology", "dim_company", "dim_job_role"]
+    # The silver tables that each dimension is built from.
+    SOURCES = {"dim_country": ("trends", "salary", "postings"), "dim_technology": ("trends", "repos", "postings", "survey"),
+               "dim_company": ("postings",), "dim_job_role": ("survey", "postings")}
+
+    def prepare_dimensions(self, *names: str) -> Warehouse:
+        """Stage dimensions concurrently, after the silver tables that they need; without names, all four."""
+        names = names or tuple(self.SOURCES)
+        self.silver.prepare(tuple({table for name in names for table in self.SOURCES[name]}))
         with ThreadPoolExecutor(max_workers=len(names)) as pool:
             list(pool.map(lambda n: getattr(self, n), names))
         return self
@@ -370,7 +374,7 @@ def bridge(jobs: DataFrame, techs: DataFrame) -> DataFrame:
     t = _lookup(techs, "technology_name", "id_technology", "t")
     rows = jobs.join(t, member_key("primary_technology") == F.col("t_key"))
     return rows.select("url", "id_job", "id_technology", F.col("t_name").alias("technology_name"),
-                       F.lit(True).alias("is_primary")).dropDuplicates(["id_job", "id_technology"])
+                       F.lit(True).alias("is_primary"))
 
 
 def job_count_activity(jobs: DataFrame, links: DataFrame, countries: DataFrame,
@@ -408,20 +412,3 @@ def warehouse_counts_of(wh: Warehouse) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def write_warehouse(wh: Warehouse, warehouse_dir: str) -> dict[str, str]:
-    """Write the nine warehouse tables; facts are partitioned by year and month.
-
-    Each build replaces the tables, so a rebuild never duplicates rows.
-    """
-    written = {}
-    for name, df in wh.tables().items():
-        path = f"{warehouse_dir}/gold/{name}"
-        if name in ("analysis_tech_activity", "analysis_job_details"):
-            (df.withColumns({"year": F.year("date_key"), "month": F.month("date_key")})
-             .hint("rebalance", F.col("year"), F.col("month")).write.mode("overwrite").partitionBy("year", "month").parquet(path))
-        else:
-            df.write.mode("overwrite").parquet(path)
-        written[name] = path
-    return written

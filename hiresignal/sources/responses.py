@@ -3,7 +3,9 @@
 Every response body is parsed once into a VARIANT (``try_parse_json``) and
 fields are read with typed ``try_variant_get`` calls, all JVM-side.  A
 response is accepted or rejected with the first applicable reason; decoders
-only ever see accepted payloads.
+only ever see accepted payloads.  Screened responses can be stored with their
+payload: every function here takes landed and screened responses alike, and
+parses none a second time.
 """
 
 from __future__ import annotations
@@ -31,6 +33,14 @@ def _present(v: Column | str, path: str) -> Column:
     return F.try_variant_get(v, path, "variant").isNotNull()
 
 
+def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column that is computed once, however many later expressions use it.
+
+    Spark copies a column's expression into all places that use the column, but not the output of a generator.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def screen(responses: DataFrame) -> DataFrame:
     """Add ``payload`` (parsed body) and ``reject_reason`` to each response.
 
@@ -38,11 +48,15 @@ def screen(responses: DataFrame) -> DataFrame:
     html), 'bad_json' (missing, unparseable, or neither object nor array),
     'exception' (object with an 'exception' key), 'wrong_class' (salary
     feeds whose __CLASS__ lacks the expected marker).  NULL means accepted.
+    Responses that were screened before are returned as they are.
     """
-    # The parser ignores what follows a value.  A key after the body shows that nothing does.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit(',"end":true}')))
-    whole = F.size(F.map_keys(_vget(wrapped, "$", "map<string,variant>"))) == 2
-    payload = F.when(whole & _present(wrapped, "$.end"), _vget(wrapped, "$.body", "variant"))
+    if {"payload", "reject_reason"} <= set(responses.columns):
+        return responses
+    # The parser ignores what follows a value.  One more item after the body shows that nothing does.
+    parsed = _computed_once(responses, "_parsed", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",true]"))))
+    whole = _present("_parsed", "$[1]") & ~_present("_parsed", "$[2]")
+    responses = _computed_once(parsed, "payload", F.when(whole, _vget("_parsed", "$[0]", "variant"))).drop("_parsed")
+    payload = F.col("payload")
     is_object = payload.isNotNull() & F.col("body").rlike(r"^\s*\{")
     is_array = payload.isNotNull() & F.col("body").rlike(r"^\s*\[")
     klass = _vget(payload, "$.__CLASS__", "string")
@@ -57,7 +71,7 @@ def screen(responses: DataFrame) -> DataFrame:
         .when(is_object & _present(payload, "$.exception"), "exception")
         .when(wrong_class, "wrong_class")
     )
-    return responses.withColumn("payload", payload).withColumn("reject_reason", reason)
+    return responses.withColumn("reject_reason", reason)
 
 
 def screening_result(responses: DataFrame) -> DataFrame:

@@ -92,71 +92,51 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(current)
 
-    def commit(self, df: DataFrame) -> str:
-        """Write ``df`` as the next version and return its path."""
+    def next_path(self) -> str:
+        """Where the next version goes; numbers used by a stopped run are skipped."""
         versions = self._versions()
         number = (versions[-1][0] + 1) if versions else 1
         fs, root = _fs(self.spark, self.path)
-        # Skip numbers used by incomplete versions of a stopped run.
         while fs.exists(root.suffix(f"/{_VERSION_PREFIX}{number:06d}")):
             number += 1
-        target = f"{self.path}/{_VERSION_PREFIX}{number:06d}"
+        return f"{self.path}/{_VERSION_PREFIX}{number:06d}"
+
+    def commit(self, df: DataFrame) -> str:
+        """Write ``df`` as the next version and return its path."""
+        target = self.next_path()
         df.write.mode("errorifexists").parquet(target)
         return target
 
+    def publish(self, path: str) -> None:
+        """Let readers see a version that was written as several tables, all at once."""
+        fs, done = _fs(self.spark, f"{path}/_SUCCESS")
+        fs.create(done).close()
+
 
 def upsert(existing: DataFrame | None, incoming: DataFrame, keys: Sequence[str],
-           order: Sequence[str | Column] | None = None) -> DataFrame:
+           order: Sequence[str | Column] | None = None, gather: str | None = None) -> DataFrame:
     """Merge ``incoming`` into ``existing`` by key.
 
     Without ``order`` the incoming row replaces every non-key column of its
     key, NULLs included.  With ``order`` the row with the greater order wins
     whichever side it is on (ties go to the incoming row).  Implemented as a
     union and a hash aggregate, so it needs no join and tolerates hot keys.
+    ``gather`` may name one of the keys to shuffle by alone, for writers that
+    want equal values of it together.
     """
     incoming = incoming.withColumn("_side", F.lit(1))
     if existing is None:
         merged = incoming
     else:
         merged = existing.select(*incoming.columns[:-1]).withColumn("_side", F.lit(0)).unionByName(incoming)
+    if gather:
+        merged = merged.repartition(gather)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in (order or [])]
     rank = F.struct(*order_cols, F.col("_side")) if order_cols else F.col("_side")
     payload = F.struct(*[F.col(c) for c in merged.columns if c != "_side"])
     return merged.groupBy(*keys).agg(F.max_by(payload, rank).alias("_row")).select("_row.*")
 
 
-def insert_if_absent(existing: DataFrame | None, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep existing rows and append incoming rows whose key is unseen."""
-    if existing is None:
-        return incoming
-    existing = existing.select(*incoming.columns)
-    fresh = incoming.join(existing.select(*keys), list(keys), "left_anti")
-    return existing.unionByName(fresh.select(*incoming.columns))
-
-
-def replace_partitions(existing: DataFrame | None, incoming: DataFrame, partition_col: str) -> DataFrame:
-    """Replace every ``partition_col`` value present in ``incoming``."""
-    if existing is None:
-        return incoming
-    existing = existing.select(*incoming.columns)
-    kept = existing.join(incoming.select(partition_col).distinct(), partition_col, "left_anti")
-    return kept.select(*incoming.columns).unionByName(incoming)
-
-
-def upsert_table(table: VersionedTable, incoming: DataFrame, keys: Sequence[str],
-                 order: Sequence[str | Column] | None = None) -> str:
-    return table.commit(upsert(table.read(incoming.schema), incoming, keys, order))
-
-
-def insert_new_keys(table: VersionedTable, incoming: DataFrame, keys: Sequence[str]) -> str:
-    return table.commit(insert_if_absent(table.read(incoming.schema), incoming, keys))
-
-
-def append_quarantine(path: str, rejects: DataFrame) -> None:
-    """Append rejected rows to the quarantine table (one folder per reason)."""
-    rejects.write.mode("append").partitionBy("reject_reason").parquet(path)
-
-
 def conform_to_schema(df: DataFrame, target, defaults: dict | None = None) -> DataFrame:
     """Select the target's columns in its order, cast to its types.
 

@@ -21,7 +21,8 @@ from hiresignal.plans import trends as trends_plan
 from hiresignal.schemas import raw_schema
 from hiresignal.session import AS_OF
 from hiresignal.sources import responses as R
-from hiresignal.sources.sinks import VersionedTable, insert_if_absent, upsert
+from hiresignal.plans.screening import store_responses
+from hiresignal.sources.keyed import KeyedTable, read_stored
 from hiresignal.sources.tables import table_path
 
 REMOTE_COLUMNS = [
@@ -57,35 +58,21 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
 
 # --- screening -------------------------------------------------------------
 
-def screen_batch(spark: SparkSession, batch: DataFrame, store: str) -> None:
-    """Record screening results and quarantine rejects of one micro-batch."""
-    screened = R.screen(batch)
-    results = screened.select("response_id", "source", "reject_reason")
-    table = VersionedTable(spark, f"{store}/screened")
-    table.commit(insert_if_absent(table.read(results.schema), results, ["response_id"]))
-    rejects = R.rejected(batch)
-    quarantine = VersionedTable(spark, f"{store}/quarantine")
-    quarantine.commit(insert_if_absent(quarantine.read(rejects.schema), rejects, ["response_id"]))
-    accepted = screened.where(F.col("reject_reason").isNull()).drop("reject_reason", "payload")
-    feed = VersionedTable(spark, f"{store}/accepted")
-    feed.commit(insert_if_absent(feed.read(accepted.schema), accepted, ["response_id"]))
-
-
 def run_responses_stream_screen(spark: SparkSession, data_dir: str, store: str,
                                 files_per_batch: int | None = None) -> DataFrame:
     def handler(batch: DataFrame, batch_id: int) -> None:
-        screen_batch(spark, batch, store)
+        store_responses(spark, batch, store)
 
     _run(stream_table(spark, data_dir, "api_responses", files_per_batch), handler,
          f"{store}/_checkpoints/screen", "screen")
-    return VersionedTable(spark, f"{store}/screened").read()
+    return R.screening_result(read_stored(spark, f"{store}/bronze/responses"))
 
 
 def responses_stream_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen api_responses as a stream; returns the final screening table."""
-    from hiresignal.plans.pipeline import warehouse_root
+    from hiresignal.plans.pipeline import job_store
 
-    store = f"{warehouse_root(spark)}/stream-screen-{uuid.uuid4().hex[:12]}"
+    store = job_store(spark, "stream-screen", data_dir)
     return run_responses_stream_screen(spark, data_dir, store)
 
 
@@ -95,8 +82,7 @@ def trends_batch(spark: SparkSession, batch: DataFrame, store: str, as_of: dt.da
     """Upsert one batch of points: the higher arrival wins across batches."""
     latest = keep_latest(trends_plan.prepare_points(batch), trends_plan.KEY, ["arrival"])
     incoming = trends_plan.finish(latest, as_of, keep=["arrival"])
-    table = VersionedTable(spark, f"{store}/silver/trends")
-    table.commit(upsert(table.read(incoming.schema), incoming, trends_plan.KEY, order=["arrival"]))
+    KeyedTable(spark, f"{store}/silver/trends", trends_plan.KEY).upsert(incoming, ["arrival"])
 
 
 def run_trends_stream_upsert(spark: SparkSession, data_dir: str, store: str,
@@ -106,14 +92,14 @@ def run_trends_stream_upsert(spark: SparkSession, data_dir: str, store: str,
 
     _run(stream_table(spark, data_dir, "search_interest", files_per_batch), handler,
          f"{store}/_checkpoints/trends", "trends")
-    return VersionedTable(spark, f"{store}/silver/trends").read().select(*trends_plan.COLUMNS)
+    return read_stored(spark, f"{store}/silver/trends").select(*trends_plan.COLUMNS)
 
 
 def trends_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain silver trends from search_interest read as a stream; returns the table."""
-    from hiresignal.plans.pipeline import warehouse_root
+    from hiresignal.plans.pipeline import job_store
 
-    store = f"{warehouse_root(spark)}/stream-trends-{uuid.uuid4().hex[:12]}"
+    store = job_store(spark, "stream-trends", data_dir)
     return run_trends_stream_upsert(spark, data_dir, store)
 
 
@@ -121,14 +107,11 @@ def trends_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remote_batch(spark: SparkSession, batch: DataFrame, store: str, as_of: dt.datetime = AS_OF) -> None:
     """Quarantine rejects and upsert each job's newest version from one batch."""
-    rejects = R.rejected(batch)
-    quarantine = VersionedTable(spark, f"{store}/quarantine")
-    quarantine.commit(insert_if_absent(quarantine.read(rejects.schema), rejects, ["response_id"]))
+    KeyedTable(spark, f"{store}/quarantine/responses", ["response_id"]).insert_new(R.rejected(batch))
     listings = R.decode_remote_feed(batch).where(F.col("id").isNotNull())
     latest = keep_latest(listings, ["id"], remote_plan.VERSION_ORDER)
     incoming = remote_plan.standardize(latest, as_of, keep_order=True)
-    table = VersionedTable(spark, f"{store}/silver/remote")
-    table.commit(upsert(table.read(incoming.schema), incoming, ["job_id"], order=["_version"]))
+    KeyedTable(spark, f"{store}/silver/remote", ["job_id"]).upsert(incoming, ["_version"])
 
 
 def run_remote_jobs_stream_upsert(spark: SparkSession, data_dir: str, store: str,
@@ -138,12 +121,12 @@ def run_remote_jobs_stream_upsert(spark: SparkSession, data_dir: str, store: str
 
     _run(stream_table(spark, data_dir, "api_responses", files_per_batch), handler,
          f"{store}/_checkpoints/remote", "remote")
-    return VersionedTable(spark, f"{store}/silver/remote").read().select(*REMOTE_COLUMNS)
+    return read_stored(spark, f"{store}/silver/remote").select(*REMOTE_COLUMNS)
 
 
 def remote_jobs_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain silver remote jobs from api_responses read as a stream; returns the table."""
-    from hiresignal.plans.pipeline import warehouse_root
+    from hiresignal.plans.pipeline import job_store
 
-    store = f"{warehouse_root(spark)}/stream-remote-{uuid.uuid4().hex[:12]}"
+    store = job_store(spark, "stream-remote", data_dir)
     return run_remote_jobs_stream_upsert(spark, data_dir, store)

@@ -13,7 +13,8 @@ import pytest
 
 from hiresignal.plans import postings, remote, salary, survey, trends
 from hiresignal.sources import responses as R
-from hiresignal.sources.sinks import VersionedTable, upsert
+from hiresignal.sources.keyed import read_stored
+from hiresignal.sources.sinks import upsert
 from hiresignal.sources.tables import read_table
 
 SALARY_LABELS = {"Autriche": "AT", "Belgique": "BE", "Suisse": "CH", "Allemagne": "DE", "Espagne": "ES",
@@ -166,7 +167,7 @@ def test_upsert_newer_row_wins_even_with_null(spark):
 
 def test_reruns_leave_tables_unchanged(spark, small_dir, scratch_dir):
     def snapshot(name):
-        df = VersionedTable(spark, f"{scratch_dir}/silver/{name}").read()
+        df = read_stored(spark, f"{scratch_dir}/silver/{name}")
         return sorted(map(tuple, df.collect()), key=repr)
 
     trends.run_trends_load(spark, small_dir, scratch_dir)

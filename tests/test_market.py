@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from hiresignal.plans import listings
 from hiresignal.plans.crawl import job_page_extract
-from hiresignal.plans.developer_activity import SURVEY_SOURCE, developer_activity, run_developer_activity
+from hiresignal.plans.developer_activity import developer_activity
 from hiresignal.plans.interest_scale import rescaled, search_interest_rescale
-from hiresignal.plans.warehouse import source_id, warehouse_from_raw, write_warehouse
+from hiresignal.sources.keyed import read_stored
 from hiresignal.sources.tables import read_table
 
 POINTS = "keyword string, country string, date date, search_frequency long, fetched_at timestamp_ntz, arrival long"
@@ -88,31 +88,14 @@ def test_developers_count_once_for_each_technology(spark):
                      ("2023-01-01", None, "Python"): (2, 10.0)}
 
 
-def test_developer_activity_joins_a_written_warehouse_once(spark, odd_dir, scratch_dir):
-    wh = warehouse_from_raw(spark, odd_dir)
-    paths = write_warehouse(wh, scratch_dir)
-    fact, calendar = paths["analysis_tech_activity"], paths["dim_calendar"]
-    before = spark.read.parquet(fact).count()
-    lookup = read_table(spark, odd_dir, "country_lookup")
-    n = developer_activity(wh.silver.survey, lookup, wh.dim_country, wh.dim_technology).count()
-    for _ in range(2):
-        run_developer_activity(wh, lookup, scratch_dir)
-        stored = spark.read.parquet(fact)
-        assert stored.count() == before + n
-        assert stored.where(F.col("id_source") == source_id(SURVEY_SOURCE)).count() == n > 0
-        days = spark.read.parquet(calendar)
-        assert days.count() == days.select("date_key").distinct().count()
-        assert stored.join(days, "date_key", "left_anti").where("date_key is not null").isEmpty()
-
-
 def test_postings_from_pages_keep_the_first_page_of_each_url(spark, small_dir, scratch_dir):
     pages = defaultdict(list)
     for r in job_page_extract(spark, small_dir).collect():
         pages[r.url].append((r.scraped_at, r.page_id, r.location.strip()))
     path = listings.run_postings_from_pages(spark, small_dir, scratch_dir)
-    first = spark.read.parquet(path).collect()
+    first = read_stored(spark, path).collect()
     assert len(first) == len(pages)
     assert {r.url: r.location for r in first} == {
         url: None if min(rows)[2].lower() == "nan" else min(rows)[2] for url, rows in pages.items()}
-    again = spark.read.parquet(listings.run_postings_from_pages(spark, small_dir, scratch_dir)).collect()
+    again = read_stored(spark, listings.run_postings_from_pages(spark, small_dir, scratch_dir)).collect()
     assert sorted(again, key=lambda r: r.url) == sorted(first, key=lambda r: r.url)
