@@ -1,68 +1,65 @@
 """Load profiles: facet/value/count summaries of silver loads.
 
-Every facet is one grouped aggregate; the pieces are unioned, so a profile
-is a single plan with no driver-side loops.
+A load is read once: each row gives one (facet, value) pair per facet, and the
+counts of all pairs are stored.  They are few, and every part of a profile is
+taken from them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiresignal.functions.common import half_even_mean
-from hiresignal.operators.ranking import value_counts
+from hiresignal.operators.staging import stage
 from hiresignal.sources.tables import read_table
 
 
+def facet_counts(rows: DataFrame, quality: str | None = None, **facets: Column | str) -> DataFrame:
+    """facet, value, n and mean_quality for every value of every facet; facet 'all' has one null value."""
+    named = {"all": F.lit(None)} | {name: F.col(value) if isinstance(value, str) else value for name, value in facets.items()}
+    pairs = F.array(*(F.struct(F.lit(name).alias("facet"), value.cast("string").alias("value")) for name, value in named.items()))
+    score = F.col(quality) if quality else F.lit(None).cast("double")
+    counts = (rows.select(F.explode(pairs).alias("pair"), score.alias("score")).groupBy("pair.facet", "pair.value")
+              .agg(F.count(F.lit(1)).alias("n"), half_even_mean(F.when(F.col("facet") == "all", F.col("score"))).alias("mean_quality")))
+    return stage(counts, "facet-counts")
 
-def _no_value() -> F.Column:
-    return F.lit(None).cast("string").alias("value")
 
+def _whole(counts: DataFrame) -> DataFrame:
+    """The row of all rows; also there if there are none."""
+    rows = counts.where("facet = 'all'")
+    return rows.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.max("mean_quality").alias("mean_quality")).select(
+        F.lit("all").alias("facet"), F.lit(None).cast("string").alias("value"), "n", "mean_quality")
 
-def _facet(name: str, counts: DataFrame, top: int | None = None) -> DataFrame:
-    if top is not None:
-        counts = counts.orderBy(F.col("n").desc(), F.col("value").asc_nulls_last()).limit(top)
-    return counts.select(F.lit(name).alias("facet"), F.col("value").cast("string").alias("value"),
-                         F.col("n").cast("bigint").alias("n"))
 
+def _values(counts: DataFrame, facet: str, top: int | None = None, nulls: bool = False) -> DataFrame:
+    rows = counts.where((F.col("facet") == facet) & (F.lit(nulls) | F.col("value").isNotNull()))
+    return rows.orderBy(F.col("n").desc(), F.col("value").asc_nulls_last()).limit(top) if top else rows
 
-def _scalar(name: str, df: DataFrame, n: F.Column) -> DataFrame:
-    return df.agg(n.cast("bigint").alias("n")).select(F.lit(name).alias("facet"), _no_value(), "n")
 
+def _number(counts: DataFrame, facet: str, name: str, where: str = "value is not null") -> DataFrame:
+    """How many different values a facet has."""
+    return counts.where(F.col("facet") == facet).agg(F.count_if(F.expr(where)).alias("n")).select(
+        F.lit(name).alias("facet"), F.lit(None).cast("string").alias("value"), "n", F.lit(None).cast("double").alias("mean_quality"))
 
-def _all_row(silver: DataFrame) -> DataFrame:
-    return silver.agg(F.count(F.lit(1)).alias("n"),
-                      half_even_mean(F.col("data_quality_score")).alias("mean_quality")).select(
-        F.lit("all").alias("facet"), _no_value(), "n", "mean_quality")
 
-
-def _union(first: DataFrame, parts: list[DataFrame], with_quality: bool = True) -> DataFrame:
-    out = first
-    for p in parts:
-        if with_quality:
-            p = p.withColumn("mean_quality", F.lit(None).cast("double"))
-        out = out.unionByName(p)
+def _union(*parts: DataFrame) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
-def _distinct_text(df: DataFrame, col: str) -> F.Column:
-    c = F.col(col)
-    return F.count_distinct(F.when(c.isNotNull() & (c != ""), c))
-
-
 def profile_postings_of(silver: DataFrame, bronze: DataFrame) -> DataFrame:
-    band = (F.when(F.col("data_quality_score") >= 80, "high")
-            .when(F.col("data_quality_score") >= 60, "medium").otherwise("low"))
-    parts = [
-        _facet("country", value_counts(silver, [], "country_code"), 10),
-        _facet("technology", value_counts(silver, [], "primary_technology"), 10),
-        _facet("seniority", value_counts(silver, [], "job_type", skip_null=False)),
-        _facet("quality_band", value_counts(silver.where(F.col("data_quality_score").isNotNull()), [], band)),
-        _scalar("bronze_companies", bronze, _distinct_text(bronze, "company")),
-        _scalar("bronze_locations", bronze, _distinct_text(bronze, "location")),
-        _scalar("bronze_categories", bronze, _distinct_text(bronze, "category")),
-    ]
-    return _union(_all_row(silver), parts)
+    score = F.col("data_quality_score")
+    band = F.when(score >= 80, "high").when(score >= 60, "medium").when(score.isNotNull(), "low")
+    loaded = facet_counts(silver, "data_quality_score", country="country_code", technology="primary_technology",
+                          seniority="job_type", quality_band=band)
+    landed = facet_counts(bronze, company="company", location="location", category="category")
+    return _union(
+        _whole(loaded), _values(loaded, "country", 10), _values(loaded, "technology", 10), _values(loaded, "seniority", nulls=True),
+        _values(loaded, "quality_band"), _number(landed, "company", "bronze_companies", "value <> ''"),
+        _number(landed, "location", "bronze_locations", "value <> ''"), _number(landed, "category", "bronze_categories", "value <> ''"))
 
 
 def profile_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,27 +70,26 @@ def profile_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_repos_of(silver: DataFrame, sightings: DataFrame) -> DataFrame:
-    parts = [
-        _scalar("distinct_technologies", silver, F.count_distinct("technology_normalized")),
-        _facet("technology", value_counts(silver, [], "technology_normalized"), 10),
-        _facet("activity_level", value_counts(silver, [], "activity_level")),
-        _facet("bronze_technology", value_counts(sightings, [], "technology", skip_null=False)),
-    ]
-    return _union(_all_row(silver), parts)
+    loaded = facet_counts(silver, "data_quality_score", technology="technology_normalized", activity_level="activity_level")
+    seen = facet_counts(sightings, bronze_technology="technology")
+    return _union(_whole(loaded), _number(loaded, "technology", "distinct_technologies"), _values(loaded, "technology", 10),
+                  _values(loaded, "activity_level"), _values(seen, "bronze_technology", nulls=True))
 
 
 def profile_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of the repository load and its bronze sightings."""
     from hiresignal.plans.repos import build_repos, repo_search_decode
 
-    sightings = repo_search_decode(spark, data_dir)
+    sightings = stage(repo_search_decode(spark, data_dir), "repo-sightings")
     return profile_repos_of(build_repos(sightings), sightings)
 
 
 def profile_remote_of(silver: DataFrame) -> DataFrame:
-    return (_scalar("all", silver, F.count(F.lit(1)))
-            .unionByName(_scalar("with_salary", silver, F.count_if(F.col("has_salary_info"))))
-            .unionByName(_facet("country", value_counts(silver, [], "country_code"), 20)))
+    counts = facet_counts(silver, country="country_code", with_salary="has_salary_info")
+    paid = counts.where("facet = 'with_salary' and value = 'true'").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    return _union(_whole(counts).drop("mean_quality"),
+                  paid.select(F.lit("with_salary").alias("facet"), F.lit(None).cast("string").alias("value"), "n"),
+                  _values(counts, "country", 20).drop("mean_quality"))
 
 
 def profile_remote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,21 +12,13 @@ from pyspark.sql import functions as F
 
 from hiresignal.functions.common import empty_strings, half_even_mean
 from hiresignal.operators.filters import filter_by_params
+from hiresignal.operators.median import upper_medians
 from hiresignal.operators.paging import with_position
 from hiresignal.operators.staging import stage
 from hiresignal.operators.ranking import join_on_group, top_values, value_counts
 from hiresignal.plans.survey import survey_load
 
 
-def upper_median(c: str) -> F.Column:
-    """Upper middle value (index n div 2 of the ascending non-NULL values).
-
-    A descending discrete percentile returns exactly that element and never
-    interpolates (1, 2, 3, 4 gives 3).
-    """
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {c} DESC)")
-
-
 def _items(silver: DataFrame, group: list[str]) -> DataFrame:
     """(group..., item) rows: one per occurrence of a technology in a stack."""
     return silver.select(*group, F.explode("technologies_used").alias("item"))
@@ -37,13 +29,12 @@ def summary_of(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_responses"),
         F.array_sort(F.collect_set("survey_year")).alias("survey_years"),
         half_even_mean(F.col("salary_usd_cleaned")).alias("avg_salary"),
-        upper_median("salary_usd_cleaned").cast("decimal(15,2)").alias("median_salary"),
         F.count_distinct(F.struct("country_normalized")).alias("unique_countries"),
         F.count_distinct(F.struct("primary_role")).alias("unique_roles"),
         half_even_mean(F.col("data_quality_score")).alias("avg_quality"))
     techs = _items(silver, []).agg(F.count_distinct("item").alias("unique_technologies"))
-    out = join_on_group(stats, techs, [])
-    return out.select("total_responses", "survey_years", "avg_salary", "median_salary",
+    out = join_on_group(join_on_group(stats, techs, []), upper_medians(silver, [], "salary_usd_cleaned"), [])
+    return out.select("total_responses", "survey_years", "avg_salary", F.col("median").cast("decimal(15,2)").alias("median_salary"),
                       "unique_countries", "unique_roles", "unique_technologies", "avg_quality")
 
 
@@ -56,15 +47,15 @@ def role_stats_of(silver: DataFrame, limit: int = 20) -> DataFrame:
     rows = silver.where(F.col("primary_role").isNotNull())
     stats = rows.groupBy("primary_role").agg(
         F.count(F.lit(1)).alias("response_count"),
-        half_even_mean(F.col("salary_usd_cleaned")).alias("avg_salary"),
-        upper_median("salary_usd_cleaned").cast("decimal(15,2)").alias("median_salary"))
+        half_even_mean(F.col("salary_usd_cleaned")).alias("avg_salary"))
     top = stats.orderBy(F.col("response_count").desc(), F.col("primary_role").asc()).limit(limit)
     tech_counts = value_counts(_items(rows, ["primary_role"]), ["primary_role"], "item")
     techs = top_values(tech_counts, ["primary_role"], 5, "top_technologies")
     countries = top_values(value_counts(rows, ["primary_role"], "country_normalized"),
                            ["primary_role"], 5, "top_countries")
     out = join_on_group(join_on_group(top, techs, ["primary_role"]), countries, ["primary_role"])
-    return out.select("primary_role", "response_count", "avg_salary", "median_salary",
+    out = join_on_group(out, upper_medians(rows, ["primary_role"], "salary_usd_cleaned"), ["primary_role"])
+    return out.select("primary_role", "response_count", "avg_salary", F.col("median").cast("decimal(15,2)").alias("median_salary"),
                       F.coalesce("top_technologies", empty_strings()).alias("top_technologies"),
                       F.coalesce("top_countries", empty_strings()).alias("top_countries"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import datetime as dt
 import math
 import os
@@ -20,7 +21,7 @@ from hiresignal.plans import (
     gold_reports, listings, postings, postings_reports, profiles, remote, remote_reports, repos, repos_reports, run_log,
     salary_reports, screening, survey_reports, trends_reports)
 from hiresignal.plans import warehouse as W
-from hiresignal.plans.survey_reports import upper_median
+from hiresignal.operators import median
 
 TABLES = ["search_interest", "api_responses", "run_log", "survey_responses", "job_postings",
           "country_lookup"]
@@ -142,11 +143,18 @@ def test_trend_direction_examples(spark):
     assert out == {"a": "growing", "b": "declining", "c": "unknown"}
 
 
-def test_upper_median(spark):
-    df = spark.createDataFrame([(1,), (2,), (3,), (4,), (None,)], "x int")
-    assert df.agg(upper_median("x")).collect()[0][0] == 3
-    df = spark.createDataFrame([(5,)], "x int")
-    assert df.agg(upper_median("x")).collect()[0][0] == 5
+def test_upper_median_equals_that_of_a_sorted_list(spark, monkeypatch):
+    assert median.upper_medians(spark.createDataFrame([(1,), (2,), (3,), (4,), (None,)], "x int"), [], "x").first()[0] == 3
+    pick = random.Random(1)
+    groups = {"one": [5], "pair": [2, 1], "ties": [4] * 500 + [9] * 499, None: [pick.randint(0, 10**9) for _ in range(5000)],
+              "skewed": [int(pick.paretovariate(0.5)) % 10**12 for _ in range(20_001)]}
+    rows = [(name, value) for name, values in groups.items() for value in values] + [("none", None)]
+    df = spark.createDataFrame(rows, "name string, x long").repartition(5).cache()
+    wanted = {name: sorted(values)[len(values) // 2] for name, values in groups.items()}
+    # The last two leave out the middle from most ranges, so that whole groups are searched.
+    for margin, accuracy in ((5, 10_000), (5, 100), (0, 20), (-1, 10)):
+        monkeypatch.setattr(median, "MARGIN", margin)
+        assert {r.name: r.median for r in median.upper_medians(df, ["name"], "x", accuracy).collect()} == wanted
 
 
 def test_with_position_matches_row_number(spark):
