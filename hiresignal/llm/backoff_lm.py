@@ -7,6 +7,8 @@ text, as many as were seen together.  If no arc for the word leaves it, failure
 
 The automaton grows with the corpus and is never in one place.  Each chunk of documents fetches the counts of the
 n-grams that its texts pass through and walks that piece of the automaton, which gives what the whole would.
+
+Words are told apart by hashes of 64 bits, longer n-grams by 56, which take an eighth less to send.
 """
 
 from __future__ import annotations
@@ -24,6 +26,13 @@ ORDER = 3
 # Weight of the shorter n-gram, in occurrences.
 BACKOFF = 20.0
 END = b" end"  # no word holds a space
+SENT_BITS = np.uint64((1 << 64) - (1 << 8))
+
+
+def n_grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the n-grams of a size start, and their hashes."""
+    starts, hashes = words.windows(size)
+    return starts, hashes if size == 1 else hashes & SENT_BITS
 
 
 class BackoffAutomaton:
@@ -37,7 +46,7 @@ class BackoffAutomaton:
         n, order = len(words.hashes), len(self.counts)
         seen = np.zeros((order + 1, n), np.int64)  # how often the n-gram of each size that ends at each word was seen
         for size in range(1, order + 1):
-            starts, grams = words.windows(size)
+            starts, grams = n_grams(words, size)
             seen[size, starts + size - 1] = self.counts[size - 1][np.unique(grams, return_inverse=True)[1]]
         before = np.zeros_like(seen)  # the same for the n-grams that end just before each word of the same text
         before[:, 1:] = np.where(words.place[1:] > 0, seen[:, :-1], 0)
@@ -90,7 +99,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         words, learned = tokens(table), table["training"].to_numpy()
         rows = [(table["chunk"][0].as_py(), part, [], []) for part in range(parts)]
         for size in range(1, ORDER + 1):
-            starts, grams = words.windows(size)
+            starts, grams = n_grams(words, size)
             keys, which = np.unique(grams, return_inverse=True)
             counts = np.bincount(which, learned[words.row[starts]], len(keys)).astype(np.uint64)
             bounds = part_bounds(keys, parts)

@@ -38,13 +38,18 @@ BOILERPLATE_NAMES = {
     "consent", "disclaimer", "footer", "form", "header", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "pagination", "popup", "promo", "recommended", "related", "reply", "replies", "respond", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+TAG_START = re.compile("<[a-zA-Z/!?]")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Weights of the classifier, in favour of content.
 BIAS, WORD, MOST_WORDS, SENTENCE, HEADING, LINKED = -1.0, 0.08, 40, 0.7, 0.5, -4.0
+# The bias is for pages whose text stands in blocks of this many words or more; it falls with shorter ones.
+USUAL_WORDS = 20
 INSIDE_CONTENT, INSIDE_BOILERPLATE, NAMED_CONTENT = 4.0, -10.0, 1.5
 # Cost of parting two neighbours with the same parent; it falls with their distance in the tree.
 SMOOTHNESS = 1.5
+# What is left of that cost between a block of links and one without.
+UNLIKE = 0.3
 # An element holds the page's own text if the text outside all boilerplate is less than this share of what it holds.
 LITTLE_OUTSIDE = 0.1
 
@@ -80,6 +85,9 @@ class Block:
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
+    def link_share(self) -> float:
+        return min(1.0, self.linked / max(1, len(self.text())))
+
 
 class BlockReader(HTMLParser):
     """Reads a page into blocks of text."""
@@ -91,7 +99,8 @@ class BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self.unread = self.links = 0
         self.block: Block | None = None
-        self.feed(page)
+        unfinished = TAG_START.search(page, page.rfind(">") + 1)  # a tag that the page's end cuts short is not shown
+        self.feed(page[:unfinished.start()] if unfinished else page)
         self.close()
         find_wrappers(self.elements, self.blocks)
         for element in self.elements:
@@ -129,6 +138,10 @@ class BlockReader(HTMLParser):
             del self.open[depth:]
             self.links = 0
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """``<![`` and what follows up to ``>`` is a comment on a web page, whatever it says."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if self.unread:
             return
@@ -183,11 +196,22 @@ def find_wrappers(elements: list[Element], blocks: list[Block]) -> None:
             element.wraps, element = True, element.parent
 
 
-def content_leaning(block: Block) -> float:
+def usual_words(blocks: list[Block]) -> int:
+    """Half of the page's words outside boilerplate and links stand in blocks of at least this many words."""
+    sizes = sorted(block.text().count(" ") + 1 for block in blocks if block.element.lean >= 0 and block.link_share() < 0.5)
+    left = sum(sizes) / 2
+    for size in reversed(sizes):
+        left -= size
+        if left <= 0:
+            return size
+    return USUAL_WORDS
+
+
+def content_leaning(block: Block, bias: float = BIAS) -> float:
     """The classifier's log-odds that a block is content."""
     text = block.text()
     words = text.count(" ") + 1
-    return (BIAS + WORD * min(words, MOST_WORDS) + SENTENCE * text.endswith((".", "!", "?", ":", "…", "\""))
+    return (bias + WORD * min(words, MOST_WORDS) + SENTENCE * text.endswith((".", "!", "?", ":", "…", "\"", "”", "»"))
             + HEADING * (block.element.tag in ("h1", "h2", "h3")) + LINKED * block.linked / max(1, len(text))
             + block.element.lean)
 
@@ -250,14 +274,19 @@ def main_text(page: str) -> str:
     for i, block in enumerate(blocks):
         parent = block.element.parent
         for near in {i - 1, last.get(parent, i - 1)} - {-1}:  # the one before, and the one before under the same parent
-            edges.append((near, i, SMOOTHNESS / max(1, tree_distance(blocks[near].element, block.element) - 1)))
+            alike = 1 - (1 - UNLIKE) * abs(blocks[near].link_share() - block.link_share())
+            edges.append((near, i, SMOOTHNESS * alike / max(1, tree_distance(blocks[near].element, block.element) - 1)))
         last[parent] = i
-    kept = minimum_cut([content_leaning(block) for block in blocks], edges)
+    bias = BIAS * min(1.0, usual_words(blocks) / USUAL_WORDS)
+    kept = minimum_cut([content_leaning(block, bias) for block in blocks], edges)
     return "\n\n".join(block.text() for block, keep in zip(blocks, kept) if keep)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """page_id, url and text for every page; the text of a null or empty page is empty."""
+    """page_id, url and text for every page; the text of a null or empty page is empty.
+
+    Repeated rows each have their text; other columns are dropped.
+    """
     def extract(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [main_text(page) for page in batch["html"].to_pylist()]
         return pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})

@@ -26,7 +26,8 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Opening sentences of public license notices, which may be altered a little.
+# Opening sentences of public license notices, which may be altered a little.  Where licenses share most of a sentence,
+# each has its own, and the one with the most word pairs in a place is named.
 NOTICES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     "associated documentation files": "mit",
@@ -35,14 +36,27 @@ NOTICES = {
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
     "hereby granted": "isc",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU": "gpl",
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU Library General Public License": "lgpl",
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
     "This work is licensed under a Creative Commons Attribution": "cc-by",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike": "cc-by-sa",
+    "This work is licensed under a Creative Commons Attribution-Share Alike": "cc-by-sa",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives": "cc-by-nd",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial": "cc-by-nc",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-Share Alike": "cc-by-nc-sa",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives": "cc-by-nc-nd",
     "This is free and unencumbered software released into the public domain": "public-domain",
 }
 
 GRAM = 2
 # Diagonals at most this far apart are one copy of a notice.
 NEIGHBOURS = 2
+# Notices that start at most this many words apart stand in one place.
+SAME_PLACE = 4
 # Share of a notice's word pairs that must be found.
 NOTICE_SHARE = 0.75
 # Stands at the end of every text, so that texts without a hit keep a row.
@@ -129,8 +143,12 @@ def license_spans(docs: DataFrame) -> DataFrame:
     enough = share >= F.when(F.col("kind") == "notice", NOTICE_SHARE).otherwise(1.0)
     checked = map_batches(spans.where(enough), verified, "doc_id long, text_id long, template string, kind string, grams int, "
                           "first long, votes long")
-    return checked.where(enough).withColumn("share", share).select(
-        "doc_id", "text_id", "template", "kind", "first", "share")
+    # Notices in one place are rivals: most votes win, then the template that is found most fully.
+    place = Window.partitionBy("doc_id", "text_id", "kind").orderBy("first").rangeBetween(-SAME_PLACE, SAME_PLACE)
+    strength = F.struct("votes", "share")
+    return (checked.where(enough).withColumn("share", share)
+            .withColumn("wins", (F.col("kind") != "notice") | (strength == F.max(strength).over(place))).where("wins")
+            .select("doc_id", "text_id", "template", "kind", "first", "share"))
 
 
 def license_labels(docs: DataFrame) -> DataFrame:

@@ -65,6 +65,28 @@ def test_deep_nesting_keeps_short_headings():
     assert [main_text("<div>" * depth + body) for depth in (1, 29, 31, 60, 2000)] == [wanted] * 5
 
 
+SHORT = "The river runs to the sea over many miles of open land and it carries sand and stones on its way."
+
+
+@pytest.mark.parametrize("page, wanted", [
+    (f"<p>{SHORT}</p><p><a href=x>Read more here</a></p><p>{SHORT}</p>", [SHORT] * 2),
+    (f"<p>{SHORT}</p><p><a href=x>Read more</a></p>" * 6, [SHORT] * 6),
+    ("<p>“Are you there?”</p><p>“Yes.”</p><p>“Come in, then.”</p>", ["“Are you there?”", "“Yes.”", "“Come in, then.”"]),
+    ("<nav><a href=x>Home</a></nav><p>Copyright 2020</p>", []),
+])
+def test_short_articles_without_a_named_element(page, wanted):
+    assert main_text(page) == "\n\n".join(wanted)
+
+
+@pytest.mark.parametrize("page", ["<![foo[<p>{}</p>", "<![ if IE]><p>{}</p><![endif]>", "<p>{}</p><![CDATA[ x ]]>", "<![><p>{}</p>", "<p>{}</p><![foo[ bar", "<p>{}</p><a href="])
+def test_malformed_markup_costs_only_itself(page):
+    assert main_text(page.format(STORY)) == STORY
+
+
+def test_no_pages(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_every_page_keeps_its_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x"), (3, "v", "", "x"), (None, "w", "<p", "x")],
                                   "page_id long, url string, html string, text string")
@@ -140,6 +162,18 @@ def test_repeated_words_of_a_notice_are_no_notice(spark, to_documents):
     assert found == {0: ("", 0.0), 1: ("gpl", 1.0), 2: ("", 0.0), 3: ("gpl", 1.0)}
 
 
+def test_licenses_that_share_a_sentence_are_told_apart(spark, to_documents):
+    gnu = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by"
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    notices = {gnu.format("General Public License"): "gpl", gnu.format("Lesser General Public License"): "lgpl",
+               gnu.format("Affero General Public License"): "agpl", creative.format(""): "cc-by",
+               creative.format("-NonCommercial"): "cc-by-nc", creative.format("-ShareAlike"): "cc-by-sa",
+               creative.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+               f"{creative.format('-NonCommercial')} {gnu.format('Lesser General Public License')}": "cc-by-nc,lgpl"}
+    found = license_labels(to_documents(list(enumerate(notices)))).collect()
+    assert {row["doc_id"]: row["labels"] for row in found} == dict(enumerate(notices.values()))
+
+
 def test_books_are_not_rejected_for_their_length(spark, to_documents):
     pick = random.Random(2)
     words = [f"w{i}" for i in range(15_000)]
