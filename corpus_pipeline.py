@@ -45,7 +45,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     first = groups.groupBy(*group).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")).alias("first"))
     first = first.select("first.doc_id", "first.text_id")
     texts = with_others(docs)
-    return restored(texts.join(first, same_text(texts, first), "left_semi").dropDuplicates(["doc_id", "text_id"]), docs)
+    # Of rows that repeat both id and text, the one whose other columns come first.
+    left = texts.join(first, same_text(texts, first), "left_semi").groupBy("doc_id", "text_id").agg(
+        F.min_by(F.struct("text", "others"), F.to_json("others")).alias("row"))
+    return restored(left.select("row.*"), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
