@@ -37,8 +37,9 @@ def categorize_title(title: str | Column) -> Column:
     return last_regex_match(t, rules.TITLE_CATEGORIES, t)
 
 
-_SUFFIX_RE = (r"(?iU)\s+(?:" + "|".join(
-    s.rstrip(".").replace(".", r"\.") for s in rules.COMPANY_SUFFIXES) + r")\.?$")
+_LEGAL_FORM = r"\s+(?:" + "|".join(
+    s.rstrip(".").replace(".", r"\.") for s in rules.COMPANY_SUFFIXES) + r")\.?"
+_SUFFIX_RE = f"(?iU){_LEGAL_FORM}$"
 
 
 def clean_company(company: str | Column) -> Column:
@@ -46,6 +47,11 @@ def clean_company(company: str | Column) -> Column:
     return F.regexp_replace(strip_or_unknown(company), _SUFFIX_RE, "")
 
 
+def without_legal_forms(company: Column) -> Column:
+    """A company's name without the legal forms at its end, however many."""
+    return F.regexp_replace(strip(company), f"(?iU)(?:{_LEGAL_FORM})+$", "")
+
+
 def normalize_tech_list(technologies: str | Column) -> Column:
     """Comma items stripped, lower-cased, blanks dropped, aliased, de-duplicated.
 
