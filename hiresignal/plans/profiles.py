@@ -20,7 +20,7 @@ def facet_counts(rows: DataFrame, quality: str | None = None, **facets: Column |
     named = {"all": F.lit(None)} | {name: F.col(value) if isinstance(value, str) else value for name, value in facets.items()}
     pairs = F.array(*(F.struct(F.lit(name).alias("facet"), value.cast("string").alias("value")) for name, value in named.items()))
     score = F.col(quality) if quality else F.lit(None).cast("double")
-    counts = (rows.select(F.explode(pairs).alias("pair"), score.alias("score")).groupBy("pair.facet", "pair.value")
+    counts = (rows.select(F.inline(pairs), score.alias("score")).groupBy("facet", "value")
               .agg(F.count(F.lit(1)).alias("n"), half_even_mean(F.when(F.col("facet") == "all", F.col("score"))).alias("mean_quality")))
     return stage(counts, "facet-counts")
 
