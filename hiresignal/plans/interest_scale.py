@@ -7,7 +7,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresignal.operators.dedup import keep_latest
 from hiresignal.sources.tables import read_table
 
 # Stands for a reported 0, which is anything below half a point and has no logarithm.
@@ -23,10 +22,14 @@ def distinct_spans(points: DataFrame) -> DataFrame:
     """
     usable = points.where("keyword is not null and country is not null and date is not null and search_frequency >= 0")
     fetch = ["keyword", "country", "fetched_at"]
-    latest = keep_latest(usable.select(*fetch, "date", "arrival", "search_frequency"), [*fetch, "date"], ["arrival"])
-    log = F.log(F.when(F.col("search_frequency") == 0, F.lit(BELOW_ONE)).otherwise(F.col("search_frequency")))
-    series = latest.groupBy(*fetch).agg(F.array_sort(F.collect_list(
-        F.struct(F.unix_date("date").alias("day"), log.alias("log")))).alias("series"))
+    # A fetch has few points of a date, so nothing is gained by aggregating before the shuffle; it would take memory for every row.
+    landed = usable.select(*fetch, F.struct(F.unix_date("date").alias("day"), "arrival", "search_frequency").alias("point"))
+    series = landed.repartition(*fetch).groupBy(*fetch).agg(F.array_sort(F.collect_list("point")).alias("points"))
+    # Points are in order of day and arrival: the last of each day counts.
+    latest = F.filter("points", lambda point, i: ~F.get("points", i + 1)["day"].eqNullSafe(point["day"]))
+    value = lambda point: F.when(point["search_frequency"] == 0, F.lit(BELOW_ONE)).otherwise(point["search_frequency"])
+    series = series.select(*fetch, F.transform(latest, lambda point: F.struct(
+        point["day"].alias("day"), F.log(value(point)).alias("log"))).alias("series"))
     days = F.col("series.day")
     span = F.struct(F.array_min(days), F.array_max(days), F.size(days), F.xxhash64(days))
     means = (series.select("keyword", "country", span.alias("span"), F.inline("series"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hiresignal.plans import listings
 from hiresignal.plans.crawl import job_page_extract
 from hiresignal.plans.developer_activity import developer_activity
-from hiresignal.plans.interest_scale import rescaled, search_interest_rescale
+from hiresignal.plans.interest_scale import distinct_spans, rescaled, search_interest_rescale
 from hiresignal.sources.keyed import read_stored
 from hiresignal.sources.tables import read_table
 
@@ -99,3 +99,10 @@ def test_postings_from_pages_keep_the_first_page_of_each_url(spark, small_dir, s
         url: None if min(rows)[2].lower() == "nan" else min(rows)[2] for url, rows in pages.items()}
     again = read_stored(spark, listings.run_postings_from_pages(spark, small_dir, scratch_dir)).collect()
     assert sorted(again, key=lambda r: r.url) == sorted(first, key=lambda r: r.url)
+
+
+def test_points_are_not_aggregated_before_they_are_dealt_out(spark):
+    """An aggregate of single points, as many as there are rows, would take memory for each of them."""
+    plan = distinct_spans(spark.createDataFrame(fetch(1, 0, [10, 50]), POINTS))._jdf.queryExecution().sparkPlan().toString()
+    scan_side = plan[plan.rindex("REPARTITION_BY_COL"):]
+    assert "Aggregate" not in scan_side
