@@ -16,14 +16,14 @@ import mmap
 import tempfile
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
@@ -33,6 +33,7 @@ from hiresignal.llm.texts import identified, lists, map_batches
 MEMO_CHUNKS = 500_000
 # Words longer than this are not worth remembering.
 MEMO_LENGTH = 64
+ENCODED = "doc_id long, text_id long, ids array<int>"
 
 
 def byte_letters() -> list[str]:
@@ -184,8 +185,8 @@ class Encoder(dict):
 _encoders: dict[str, Encoder] = {}
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, frequent_words: Iterable[str] = ()) -> DataFrame:
-    """doc_id, text_id and the ids of each whole text.
+def encoding(spark: SparkSession, tokenizer_file: str, frequent_words: Iterable[str] = ()) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """Replaces the texts of a batch by their ids.
 
     The lexicon holds every word that has a token of its own, and ``frequent_words`` (lower case) beside
     them.  It only saves time: ids are the same with any lexicon.  Vocabulary and lexicon are broadcast;
@@ -194,7 +195,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, frequent_words: Iterable[
     vocabulary = Vocabulary.from_file(tokenizer_file)
     letters = byte_letters()
     words = {*vocabulary.whole_words(), *("".join(letters[b] for b in word.encode()) for word in frequent_words)}
-    shared = docs.sparkSession.sparkContext.broadcast(
+    shared = spark.sparkContext.broadcast(
         (vocabulary, compile_lexicon({word: vocabulary.merge(word) for word in words if word})))
     key = uuid.uuid4().hex
 
@@ -207,17 +208,14 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, frequent_words: Iterable[
         ids = lists(np.frombuffer(b"".join(packed), np.int32), [len(p) // 4 for p in packed])
         return pa.record_batch({"doc_id": batch["doc_id"], "text_id": batch["text_id"], "ids": ids})
 
-    return map_batches(identified(docs), encode, "doc_id long, text_id long, ids array<int>", rows=500)
+    return encode
 
 
-def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``encoded`` with a column ``decoded``: the tokens of ``ids``, joined by one space.
-
-    Null where an id is not in the vocabulary.
-    """
+def decoding(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """Adds the column ``decoded`` to a batch with ``ids``."""
     vocabulary = Vocabulary.from_file(tokenizer_file)
     names = {i: token for token, i in vocabulary.ids.items()} | {i: token for token, i in vocabulary.special.items()}
-    shared = encoded.sparkSession.sparkContext.broadcast([names.get(i) for i in range(max(names) + 1)])
+    shared = spark.sparkContext.broadcast([names.get(i) for i in range(max(names) + 1)])
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens = pa.array(shared.value, pa.string())
@@ -227,5 +225,24 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         text = pc.binary_join(spelled, " ")
         return pa.RecordBatch.from_arrays([*batch.columns, text], [*batch.schema.names, "decoded"])
 
+    return decode
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str, frequent_words: Iterable[str] = ()) -> DataFrame:
+    """doc_id, text_id and the ids of each whole text; ``frequent_words`` are as in ``encoding``."""
+    return map_batches(identified(docs), encoding(docs.sparkSession, tokenizer_file, frequent_words), ENCODED, rows=500)
+
+
+def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encoded`` with a column ``decoded``: the tokens of ``ids``, joined by one space.
+
+    Null where an id is not in the vocabulary.
+    """
     schema = StructType([*encoded.schema.fields, StructField("decoded", StringType())])
-    return map_batches(encoded, decode, schema, rows=500)
+    return map_batches(encoded, decoding(encoded.sparkSession, tokenizer_file), schema, rows=500)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """As ``decode_ids`` of ``encode_texts``, in one Python worker for each task instead of two."""
+    encode, decode = encoding(docs.sparkSession, tokenizer_file), decoding(docs.sparkSession, tokenizer_file)
+    return map_batches(identified(docs), lambda batch: decode(encode(batch)), f"{ENCODED}, decoded string", rows=500)

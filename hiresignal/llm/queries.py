@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hiresignal.llm.backoff_lm import score_texts
 from hiresignal.llm.block_repeats import remove_repeats
 from hiresignal.llm.bm25_decontamination import contaminated_documents
-from hiresignal.llm.bpe_lexicon import decode_ids, encode_texts
+from hiresignal.llm.bpe_lexicon import encode_and_decode
 from hiresignal.llm.byte_bpe import decode_bytes, encode_bytes
 from hiresignal.llm.covering_simhash import near_duplicate_groups
 from hiresignal.llm.html_mincut import extract_main_text
@@ -52,7 +52,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """Ids of every document, their number, and digests of them and of what they decode to."""
-    return decode_ids(encode_texts(docs, tokenizer_file()), tokenizer_file()).select(
+    return encode_and_decode(docs, tokenizer_file()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
         sha256("decoded").alias("decoded_sha256"), "ids")
 

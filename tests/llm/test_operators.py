@@ -13,13 +13,14 @@ from hiresignal.llm.backoff_lm import score_texts
 from hiresignal.llm import bm25_decontamination
 from hiresignal.llm.bm25_decontamination import contaminated_documents, holds_benchmark_item
 from hiresignal.llm.block_repeats import remove_repeats
+from hiresignal.llm.bpe_lexicon import decode_ids, encode_and_decode, encode_texts
 from hiresignal.llm.covering_simhash import BITS, covering_masks, near_duplicate_groups
 from hiresignal.llm.html_mincut import extract_main_text, main_text, minimum_cut
 from hiresignal.llm.license_diagonals import license_labels
 from hiresignal.llm.line_dedup import keep_lines, repeated_line_bitmaps
 from hiresignal.llm.quality_ftrl import quality_score, train_quality
 from hiresignal.llm.quality_ledger import passes, quality_ledger, rule_ablation, rule_mask
-from hiresignal.llm.queries import tokenized
+from hiresignal.llm.queries import tokenized, tokenizer_file
 
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
 <header><h2>My site</h2><a href=/>Home</a></header><nav><ul><li><a href=a>One</a><li><a href=b>Two</a></ul></nav>
@@ -270,3 +271,12 @@ def test_empty_and_odd_rows(spark, to_documents):
         assert keep_lines(docs, repeated_line_bitmaps(docs)).count() == n
         assert quality_ledger(docs).count() == n
         assert license_labels(docs).count() == docs.select("doc_id", F.coalesce("text", F.lit(""))).distinct().count()
+
+
+def test_encoding_and_decoding_take_one_worker(to_documents, corpus):
+    """Two steps in a row would each keep a Python worker for every task, and so twice the memory."""
+    docs = to_documents(corpus)
+    assert tokenized(docs)._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    both = encode_and_decode(docs, tokenizer_file()).collect()
+    apart = decode_ids(encode_texts(docs, tokenizer_file()), tokenizer_file()).collect()
+    assert sorted(both, key=repr) == sorted(apart, key=repr)
