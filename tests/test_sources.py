@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from hiresignal.functions.common import date_parts, parse_period
 from hiresignal.schemas import raw_schema
 from hiresignal.sources.responses import screening_result
-from hiresignal.sources.sinks import conform_to_schema, write_partitioned
+from hiresignal.sources.sinks import conform_to_schema, read_snapshot, write_partitioned, write_snapshot
 from hiresignal.sources.survey_csv import harmonize_records, land_survey_years
 from hiresignal.sources.tables import latest_snapshot, read_partitioned
 from hiresignal.sources.wide_frames import decode_search_frames
@@ -108,3 +108,10 @@ def test_one_partition_value_is_written_by_several_tasks(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert len(os.listdir(f"{scratch_dir}/t/year=2024")) > 4
+
+
+def test_a_snapshot_is_read_alone_even_if_it_has_no_rows(spark, scratch_dir):
+    rows = spark.range(3).selectExpr("id", "string(id) as text")
+    first, empty = (write_snapshot(part, f"{scratch_dir}/bronze") for part in (rows, rows.where("id > 9")))
+    assert read_snapshot(spark, f"{scratch_dir}/bronze", first, rows.schema).count() == 3
+    assert read_snapshot(spark, f"{scratch_dir}/bronze", empty, rows.schema).collect() == []
